@@ -1,0 +1,59 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` is a mergeable Misra-Gries summary: every task keeps at
+most ``k`` counters however many distinct items it sees, the per-task
+summaries are merged by one small aggregate, and an item's estimate is below
+its true count by at most the summed discards.  When a task's distinct items
+fit in ``k`` counters the result is exact.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: dict, k: int) -> tuple[dict, int]:
+    """Misra-Gries step: subtract the (k+1)-th largest count from all, drop non-positive."""
+    if len(counts) <= k:
+        return counts, 0
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {w: c - cut for w, c in counts.items() if c > cut}, cut
+
+
+def heavy_hitters(df: DataFrame, item: str, k: int = 50_000, top: int = 20) -> DataFrame:
+    """Estimated ``top`` most frequent values of ``item``: ``item, n_est``.
+
+    Memory per task is bounded by ``k`` counters.  ``n_est`` is the merged
+    counter plus half the total possible undercount, so its error is at most
+    half of what Misra-Gries discarded (zero when nothing was discarded).
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        dropped = 0
+        for pdf in batches:
+            for w, c in pdf[item].value_counts(dropna=True).items():
+                counts[w] = counts.get(w, 0) + int(c)
+            if len(counts) > 2 * k:
+                counts, cut = _reduce(counts, k)
+                dropped += cut
+        counts, cut = _reduce(counts, k)
+        dropped += cut
+        out = pd.DataFrame({item: list(counts.keys()), "n": list(counts.values()),
+                            "err": [0] * len(counts)})
+        out = pd.concat([out, pd.DataFrame({item: [None], "n": [0], "err": [dropped]})])
+        yield out
+
+    partial = df.select(item).mapInPandas(summarize, f"{item} string, n bigint, err bigint")
+    # The summaries (at most k rows per task) feed two aggregates; write them
+    # once to the shared checkpoint folder instead of running the pass twice.
+    partial = partial.checkpoint(eager=True)
+    total_err = partial.agg(F.coalesce(F.sum("err"), F.lit(0)).alias("e")).scalar()
+    merged = (partial.where(F.col(item).isNotNull()).groupBy(item)
+              .agg(F.sum("n").alias("n")))
+    return (merged.select(item, (F.col("n") + total_err / F.lit(2.0)).alias("n_est"))
+            .orderBy(F.col("n_est").desc(), F.col(item)).limit(top))

@@ -51,3 +51,21 @@ def test_job_matches_sql(spark, table_root, module, job, sql):
     mod = importlib.import_module(f"sluice.plans.{module}")
     df = getattr(mod, job)(spark, table_root)
     assert_same(df, duck(table_root), getattr(mod, sql))
+
+CASES_TEXT = [
+    ("text", "tokenize_lines", "TOKENIZE_LINES_SQL"),
+    ("text", "word_count_batch", "WORD_COUNT_BATCH_SQL"),
+    ("text", "word_count_running", "WORD_COUNT_RUNNING_SQL"),
+    ("text", "running_count_restart", "RUNNING_COUNT_RESTART_SQL"),
+    ("text", "reading_line_rejects", "READING_LINE_REJECTS_SQL"),
+    ("text", "load_reading_lines", "LOAD_READING_LINES_SQL"),
+    ("text", "line_stream_window_report", "LINE_STREAM_WINDOW_REPORT_SQL"),
+    ("text", "publish_keyed_lines", "PUBLISH_KEYED_LINES_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", CASES_TEXT, ids=[c[1] for c in CASES_TEXT])
+def test_text_job_matches_sql(spark, table_root, module, job, sql):
+    mod = importlib.import_module(f"sluice.plans.{module}")
+    df = getattr(mod, job)(spark, table_root)
+    assert_same(df, duck(table_root), getattr(mod, sql))
