@@ -69,3 +69,19 @@ def test_text_job_matches_sql(spark, table_root, module, job, sql):
     mod = importlib.import_module(f"sluice.plans.{module}")
     df = getattr(mod, job)(spark, table_root)
     assert_same(df, duck(table_root), getattr(mod, sql))
+
+CASES_MARKS = [
+    ("marks", "join_marks_full_history", "JOIN_MARKS_FULL_HISTORY_SQL"),
+    ("marks", "join_marks_tumbling", "JOIN_MARKS_TUMBLING_SQL"),
+    ("marks", "join_marks_interval", "JOIN_MARKS_INTERVAL_SQL"),
+    ("marks", "join_marks_interval_late", "JOIN_MARKS_INTERVAL_LATE_SQL"),
+    ("marks", "union_mark_streams", "UNION_MARK_STREAMS_SQL"),
+    ("marks", "connect_marks_co_map", "CONNECT_MARKS_CO_MAP_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", CASES_MARKS, ids=[c[1] for c in CASES_MARKS])
+def test_marks_job_matches_sql(spark, table_root, module, job, sql):
+    mod = importlib.import_module(f"sluice.plans.{module}")
+    df = getattr(mod, job)(spark, table_root)
+    assert_same(df, duck(table_root), getattr(mod, sql))
