@@ -85,3 +85,18 @@ def test_marks_job_matches_sql(spark, table_root, module, job, sql):
     mod = importlib.import_module(f"sluice.plans.{module}")
     df = getattr(mod, job)(spark, table_root)
     assert_same(df, duck(table_root), getattr(mod, sql))
+
+CASES_STEPS = [
+    ("steps", "step_topic_typed_table", "STEP_TOPIC_TYPED_TABLE_SQL"),
+    ("steps", "merge_test_steps", "MERGE_TEST_STEPS_SQL"),
+    ("steps", "merge_test_steps_sql", "MERGE_TEST_STEPS_SQL_SQL"),
+    ("steps", "step_pair_durations", "STEP_PAIR_DURATIONS_SQL"),
+    ("steps", "pad_steps_udtf", "PAD_STEPS_UDTF_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", CASES_STEPS, ids=[c[1] for c in CASES_STEPS])
+def test_steps_job_matches_sql(spark, table_root, module, job, sql):
+    mod = importlib.import_module(f"sluice.plans.{module}")
+    df = getattr(mod, job)(spark, table_root)
+    assert_same(df, duck(table_root), getattr(mod, sql))
