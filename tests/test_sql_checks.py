@@ -100,3 +100,21 @@ def test_steps_job_matches_sql(spark, table_root, module, job, sql):
     mod = importlib.import_module(f"sluice.plans.{module}")
     df = getattr(mod, job)(spark, table_root)
     assert_same(df, duck(table_root), getattr(mod, sql))
+
+CASES_CHANGES = [
+    ("changes", "change_feed_after_rows", "CHANGE_FEED_AFTER_ROWS_SQL"),
+    ("changes", "change_deletes_aside", "CHANGE_DELETES_ASIDE_SQL"),
+    ("changes", "change_current_rows", "CHANGE_CURRENT_ROWS_SQL"),
+    ("changes", "distinct_changed_serials", "DISTINCT_CHANGED_SERIALS_SQL"),
+    ("changes", "lookup_serial_details", "LOOKUP_SERIAL_DETAILS_SQL"),
+    ("changes", "explode_reply_results", "EXPLODE_REPLY_RESULTS_SQL"),
+    ("changes", "decode_reply_dates", "DECODE_REPLY_DATES_SQL"),
+    ("changes", "change_enrich_details", "CHANGE_ENRICH_DETAILS_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", CASES_CHANGES, ids=[c[1] for c in CASES_CHANGES])
+def test_changes_job_matches_sql(spark, table_root, module, job, sql):
+    mod = importlib.import_module(f"sluice.plans.{module}")
+    df = getattr(mod, job)(spark, table_root)
+    assert_same(df, duck(table_root), getattr(mod, sql))
