@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as J
 from sluice.functions.dates import odata_date
+from sluice.session import ship_package
 
 KEY_PREFIX = "00000000"
 
@@ -90,6 +91,8 @@ def lookup_fetched(keys: DataFrame, fetch: Fetch, key: str = "request_key",
                 time.sleep(backoff * (2 ** attempt))
         return last
 
+    ship_package(keys.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = [call(k) for k in pdf[key]]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.prefix import Scan, chunk_width, ordered_scan
+from sluice.session import ship_package
 
 
 def running_sum(df: DataFrame, key: str, value: str, order: str = "seq",
@@ -147,33 +148,41 @@ def running_top_n(df: DataFrame, key: str, value: str, n: int = 3, order: str =
     earlier chunks as a seed, and a pandas pass per ``(key, chunk)`` carries
     the n values through the chunk's rows.  Returns ``order, key, top``.
     """
+    ship_package(df.sparkSession)
     width = chunk_width(df, order, rows_per_chunk)
     rows = df.select(order, key, value).withColumn(
         "__chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
     chunk_top = (rows.groupBy(key, "__chunk")
                  .agg(F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("top")))
 
-    def seed_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__chunk")
-        seeds, acc = [], []
-        for top in pdf["top"]:
-            seeds.append(list(acc))
-            acc = _merge_top(acc + list(top), n)
-        return pd.DataFrame({key: pdf[key].values, "__chunk": pdf["__chunk"].values, "seed": seeds})
-
-    seeds = chunk_top.groupBy(key).applyInPandas(
-        seed_chunks, f"{key} string, __chunk bigint, seed array<int>")
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        seed = pdf["seed"].iloc[0]
-        acc = list(seed) if seed is not None else []
-        tops = []
-        for v in pdf[value].to_numpy():
-            acc = _merge_top(acc + [int(v)], n)
-            tops.append(acc)
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "top": tops})
-
-    seeded = rows.join(seeds, [key, "__chunk"], "left")
-    return seeded.groupBy(key, "__chunk").applyInPandas(
-        carry, f"{order} bigint, {key} string, top array<int>")
+    def seed_chunks(batches):
+        for pdf in batches:
+            keys_out, chunks_out, seeds_out = [], [], []
+            for k, chunks in zip(pdf[key], pdf["chunks"]):
+                acc: list = []
+                for c in sorted(chunks, key=lambda x: x["c"]):
+                    keys_out.append(k)
+                    chunks_out.append(c["c"])
+                    seeds_out.append(list(acc))
+                    acc = _merge_top(acc + list(c["top"]), n)
+            yield pd.DataFrame({key: keys_out, "__chunk": chunks_out, "seed": seeds_out})
+
+    per_key = chunk_top.groupBy(key).agg(
+        F.collect_list(F.struct(F.col("__chunk").alias("c"), F.col("top"))).alias("chunks"))
+    seeds = per_key.mapInPandas(seed_chunks, f"{key} string, __chunk bigint, seed array<int>")
+
+    def carry(batches):
+        current, acc = None, []
+        for pdf in batches:
+            tops = []
+            for k, c, seed, v in zip(pdf[key], pdf["__chunk"], pdf["seed"], pdf[value]):
+                if (k, c) != current:
+                    current = (k, c)
+                    acc = [int(x) for x in seed] if seed is not None else []
+                acc = _merge_top(acc + [int(v)], n)
+                tops.append(acc)
+            yield pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "top": tops})
+
+    seeded = (rows.join(seeds, [key, "__chunk"], "left")
+              .repartition(key, "__chunk").sortWithinPartitions(key, "__chunk", order))
+    return seeded.mapInPandas(carry, f"{order} bigint, {key} string, top array<int>")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import ship_package
+
 
 def _reduce(counts: dict, k: int) -> tuple[dict, int]:
     """Misra-Gries step: subtract the (k+1)-th largest count from all, drop non-positive."""
@@ -32,6 +34,8 @@ def heavy_hitters(df: DataFrame, item: str, k: int = 50_000, top: int = 20) -> D
     half of what Misra-Gries discarded (zero when nothing was discarded).
     """
 
+    ship_package(df.sparkSession)
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
         dropped = 0

@@ -61,3 +61,41 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of this application.
+
+    Operators that run Python on executors (pandas, Arrow or table
+    functions) call this first.  The package is zipped once into the shared
+    checkpoint folder and added with ``addPyFile``; a cluster that installs
+    the package on every node loses nothing by it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import hashlib
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs
+                   if f.endswith(".py"))
+    digest = hashlib.sha1()
+    for f in files:
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    target_dir = local_path(ensure_checkpoint_dir(spark))
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"sluice-{app}-{digest.hexdigest()[:12]}.zip")
+    if not os.path.exists(target):
+        tmp = f"{target}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(tmp, "w") as zf:
+            for f in files:
+                zf.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
+        os.replace(tmp, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
