@@ -74,3 +74,14 @@ def changed_serials(upserts: DataFrame) -> DataFrame:
     sn = F.col("e.after.Serial_Number")
     return (upserts.where(sn.isNotNull()).groupBy(sn.alias("serial_number"))
             .agg(F.count(F.lit(1)).alias("n_changes"), F.min("timestamp").alias("first_change")))
+
+
+def change_log(env: DataFrame, table: str) -> DataFrame:
+    """Changes shaped for a keyed merge: ``ID``, ``pos`` (commit position), ``op``, ``row``."""
+    mine = of_table(env, table).where(F.col("e.op").isin("c", "u", "d"))
+    row_id = F.when(F.col("e.op") == "d", F.col("e.before.ID")).otherwise(F.col("e.after.ID"))
+    pos = F.struct(F.col("e.source.change_lsn").alias("lsn"),
+                   F.col("e.source.event_serial_no").alias("esn"))
+    return mine.where(row_id.isNotNull()).select(row_id.alias("ID"), pos.alias("pos"),
+                                                 F.col("e.op").alias("op"),
+                                                 F.col("e.after").alias("row"))
