@@ -22,7 +22,7 @@ def by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
 
 def by_id(df: DataFrame, n: int, part: Column) -> DataFrame:
     """Exact placement: each row goes to partition ``part`` (taken modulo n, non-negative)."""
-    return df.repartitionById(n, F.pmod(part, F.lit(n)))
+    return df.repartitionById(n, F.pmod(part, F.lit(n)).cast("int"))
 
 
 def by_modulo(df: DataFrame, n: int, value: str) -> DataFrame:
