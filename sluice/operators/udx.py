@@ -170,17 +170,18 @@ def window_apply(df: DataFrame, key: str, time: str, size: str,
     grouped = df.groupBy(F.col(key).alias("__key"), w.start.alias("__start"),
                          w.end.alias("__end")).agg(rows)
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    columns = list(df.columns)
-
     names = out_schema.fieldNames()
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            lengths = pdf["__rows"].map(len).to_numpy()
+            flat = [r for cell in pdf["__rows"] for r in cell]
+            frame = pd.DataFrame.from_records(flat) if flat else pd.DataFrame()
+            ends = lengths.cumsum()
             out = []
-            for k, start, end, cell in zip(pdf["__key"], pdf["__start"], pdf["__end"],
-                                           pdf["__rows"]):
-                out.extend(tuple(r) for r in fn(k, start, end,
-                                                 pd.DataFrame(list(cell), columns=columns)))
+            for i, (k, start, end) in enumerate(zip(pdf["__key"], pdf["__start"], pdf["__end"])):
+                part = frame.iloc[ends[i] - lengths[i]:ends[i]]
+                out.extend(tuple(r) for r in fn(k, start, end, part))
             yield pd.DataFrame(out, columns=names)
 
     return grouped.mapInPandas(apply, out_schema)

@@ -235,3 +235,8 @@ def change_enrich_details(spark: SparkSession, root: str) -> DataFrame:
     table in batches of 100 with 3 retries.
     """
     return enrich_outputs(spark, root)["details"].select(*J.DETAIL_FIELDS)
+
+
+def change_enrich_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Created or updated rows whose lookup failed, with the reason (the enrichment's aside output)."""
+    return enrich_outputs(spark, root)["failed"]
