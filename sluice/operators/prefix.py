@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def chunk_width(df: DataFrame, chunk_on: str, rows_per_chunk: int | None = None)
     return max(1, math.ceil(span / chunks))
 
 
-def _chunk_aggregate(scan: Scan, order_struct: Column) -> Column:
+def _chunk_aggregate(scan: Scan, order_struct: Column, order_col: Column | None) -> Column:
     if scan.kind == "sum":
         return F.sum(scan.expr)
     if scan.kind == "count":
@@ -81,6 +81,11 @@ def _chunk_aggregate(scan: Scan, order_struct: Column) -> Column:
         return F.max(scan.expr)
     if scan.kind == "min":
         return F.min(scan.expr)
+    if order_col is not None and scan.kind in ("first", "previous"):
+        # One order column: min_by/max_by keep a fixed-width buffer, so the
+        # summary stays a hash partial aggregate instead of a sort.
+        pick = F.min_by if scan.kind == "first" else F.max_by
+        return F.struct(pick(order_col, order_col).alias("o"), pick(scan.expr, order_col).alias("v"))
     if scan.kind == "first":
         return F.min(F.struct(order_struct.alias("o"), scan.expr.alias("v")))
     if scan.kind == "previous":
@@ -98,7 +103,8 @@ def _prefix_over_chunks(scan: Scan, col: Column, w: Window) -> Column:
     raise ValueError(scan.kind)
 
 
-def _within_chunk(scan: Scan, order_struct: Column, w_ordered: Window) -> Column:
+def _within_chunk(scan: Scan, order_struct: Column, w_ordered: Window,
+                  order_col: Column | None = None) -> Column:
     frame = (w_ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
              if scan.inclusive else
              w_ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -110,11 +116,12 @@ def _within_chunk(scan: Scan, order_struct: Column, w_ordered: Window) -> Column
         return F.max(scan.expr).over(frame)
     if scan.kind == "min":
         return F.min(scan.expr).over(frame)
+    key = order_col if order_col is not None else order_struct
     if scan.kind == "first":
-        return F.first(F.struct(order_struct.alias("o"), scan.expr.alias("v"))).over(
+        return F.first(F.struct(key.alias("o"), scan.expr.alias("v"))).over(
             w_ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if scan.kind == "previous":
-        return F.lag(F.struct(order_struct.alias("o"), scan.expr.alias("v"))).over(w_ordered)
+        return F.lag(F.struct(key.alias("o"), scan.expr.alias("v"))).over(w_ordered)
     raise ValueError(scan.kind)
 
 
@@ -152,10 +159,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         width = chunk_width(df, chunk_on, rows_per_chunk)
     chunk_cols = list(chunk_prefix) + [_CHUNK]
     order_struct = F.struct(*[F.col(c) for c in order])
+    order_col = F.col(order[0]) if len(order) == 1 else None
 
     rows = df.withColumn(_CHUNK, F.floor(F.col(chunk_on) / F.lit(width)).cast("bigint"))
 
-    summary_aggs = [_chunk_aggregate(s, order_struct).alias(f"__c_{s.name}") for s in scans]
+    summary_aggs = [_chunk_aggregate(s, order_struct, order_col).alias(f"__c_{s.name}")
+                    for s in scans]
     summary = rows.groupBy(*(keys + chunk_cols)).agg(*summary_aggs)
     w_chunks = Window.partitionBy(*keys).orderBy(*chunk_cols).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -165,8 +174,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
           for s in scans])
 
     w_rows = Window.partitionBy(*(keys + chunk_cols)).orderBy(*order)
-    rows = rows.select("*", *[_within_chunk(s, order_struct, w_rows).alias(f"__w_{s.name}")
-                              for s in scans])
+    rows = rows.select("*", *[_within_chunk(s, order_struct, w_rows, order_col)
+                              .alias(f"__w_{s.name}") for s in scans])
     joined = rows.join(summary, on=keys + chunk_cols, how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
@@ -188,5 +197,3 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     specs = [Scan(n, kind, expr) for n, (kind, expr) in scans.items()]
     return ordered_scan(df, keys, order, specs)
 
-
-Combine = Callable[[Column, Column], Column]
