@@ -135,3 +135,20 @@ def test_change_merge_stream_equals_current_rows(spark, data_dir):
     drain(q)
     got = read_merged(spark, table)
     assert _rows(got) == _rows(changes.change_current_rows(spark, root).select(*got.columns))
+
+
+def test_lateness_tagger_stream_equals_table_for_any_batching(spark, data_dir):
+    from sluice.plans.lateness import classified_readings
+    from sluice.streaming.lateness import start_lateness_tagger
+    root = os.path.join(data_dir, "sf0.001")
+    df = read_table(spark, root, "readings").where(
+        F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("vc").isNotNull()).select(
+        "seq", "id", "ts", "vc")
+    src, sink, ck = new_dir("src"), new_dir("tagged"), new_dir("ck")
+    stage(df, src, 5, "seq")
+    drain(start_lateness_tagger(read_stream(spark, src, df.schema), sink, ck,
+                                trigger="availableNow"))
+    got = spark.read.parquet(sink).select("seq", "M", "class")
+    exp = classified_readings(spark, root).select("seq", "M", "class")
+    assert _rows(got) == _rows(exp)
+    assert got.where(F.col("class") != "on_time").count() > 0
