@@ -45,7 +45,9 @@ def _with_corrupt(fields: list[T.StructField]) -> T.StructType:
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-STEP_SCHEMA = _with_corrupt([T.StructField(f, T.StringType()) for f in STEP_FIELDS])
+# Test_GUID is parsed as a variant so one parse also tells whether it is a JSON string.
+STEP_SCHEMA = _with_corrupt([T.StructField(f, T.VariantType() if f == "Test_GUID" else T.StringType())
+                             for f in STEP_FIELDS])
 
 ROW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in ROW_FIELDS])
 
@@ -79,6 +81,11 @@ def is_json(text: Column, parsed: Column) -> Column:
     return text.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
 
 
-def field_is_string(text: Column, path: str) -> Column:
-    """True when the JSON value at ``path`` is a string (not a number, object or null)."""
-    return F.schema_of_variant(F.variant_get(F.try_parse_json(text), path, "variant")) == F.lit("STRING")
+def variant_text(v: Column) -> Column:
+    """A parsed JSON value as text: a string as is, any other value as its JSON text."""
+    return F.variant_get(v, "$", "string")
+
+
+def variant_is_string(v: Column) -> Column:
+    """True when a parsed JSON value is a string (not a number, object or null)."""
+    return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))

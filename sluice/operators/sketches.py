@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import ship_package
+from sluice.session import ensure_checkpoint_dir, ship_package
 
 
 def _reduce(counts: dict, k: int) -> tuple[dict, int]:
@@ -35,6 +35,7 @@ def heavy_hitters(df: DataFrame, item: str, k: int = 50_000, top: int = 20) -> D
     """
 
     ship_package(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
