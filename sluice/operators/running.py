@@ -152,8 +152,21 @@ def running_top_n(df: DataFrame, key: str, value: str, n: int = 3, order: str =
     width = chunk_width(df, order, rows_per_chunk)
     rows = df.select(order, key, value).withColumn(
         "__chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-    chunk_top = (rows.groupBy(key, "__chunk")
-                 .agg(F.slice(F.sort_array(F.collect_list(value), asc=False), 1, n).alias("top")))
+    def partial_top(batches):
+        # At most n values per (key, chunk) leave each task.
+        acc: dict = {}
+        for pdf in batches:
+            best = pdf.sort_values(value, ascending=False).groupby(
+                [key, "__chunk"], sort=False).head(n)
+            for (k, c), vals in best.groupby([key, "__chunk"], sort=False)[value]:
+                acc[(k, c)] = _merge_top(acc.get((k, c), []) + [int(v) for v in vals], n)
+        yield pd.DataFrame({key: [k for k, _ in acc], "__chunk": [c for _, c in acc],
+                            "top": list(acc.values())})
+
+    partial = rows.mapInPandas(partial_top, f"{key} string, __chunk bigint, top array<int>")
+    chunk_top = (partial.groupBy(key, "__chunk")
+                 .agg(F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, n)
+                      .alias("top")))
 
     def seed_chunks(batches):
         for pdf in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.session import ship_package
+from sluice.session import ship_package, spread_for_python
 
 
 def _py(v):
@@ -44,33 +44,49 @@ def _py(v):
 
 
 def row_function(fn: Callable[..., Any], return_type: T.DataType | str, *cols: str | Column) -> Column:
-    """A column computed by ``fn(*values)`` for each row, evaluated over Arrow batches."""
+    """A column computed by ``fn(*values)`` for each row.
 
+    Runs as an Arrow-optimised Python UDF: values arrive in Arrow batches and
+    reach ``fn`` as plain Python values (``int``, ``str``, ``None``, ...).
+    """
     from pyspark.sql import SparkSession
     ship_package(SparkSession.getActiveSession())
+    udf = F.udf(fn, return_type, useArrow=True)
+    return udf(*[F.col(c) if isinstance(c, str) else c for c in cols])
+
+
+def _out_schema(schema: T.StructType | str) -> T.StructType:
+    return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
-    @F.pandas_udf(return_type)
-    def apply(*series: pd.Series) -> pd.Series:
-        return pd.Series([fn(*[_py(v) for v in vals]) for vals in zip(*series)])
 
-    return apply(*[F.col(c) if isinstance(c, str) else c for c in cols])
+def _to_batch(rows: list, out_schema: T.StructType):
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(out_schema)
+    names = out_schema.fieldNames()
+    columns = list(zip(*rows)) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(col), type=arrow_schema.field(i).type) for i, col in enumerate(columns)],
+        schema=arrow_schema)
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[Sequence[Any]]],
              schema: T.StructType | str) -> DataFrame:
-    """Zero or more output rows per input row: ``fn(row_dict)`` yields tuples of ``schema``."""
+    """Zero or more output rows per input row: ``fn(row_dict)`` yields tuples of ``schema``.
+
+    Rows reach ``fn`` as dicts of plain Python values, an Arrow batch at a time.
+    """
     ship_package(df.sparkSession)
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    names = out_schema.fieldNames()
+    out_schema = _out_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches):
+        for batch in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
-                rows.extend(tuple(r) for r in fn({k: _py(v) for k, v in rec.items()}))
-            yield pd.DataFrame(rows, columns=names)
+            for row in batch.to_pylist():
+                rows.extend(tuple(r) for r in fn(row))
+            yield _to_batch(rows, out_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return spread_for_python(df).mapInArrow(run, out_schema)
 
 
 class Accumulator:
@@ -106,17 +122,14 @@ def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.Da
     key_fields = [f for f in df.schema.fields if f.name in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("__acc", T.BinaryType())])
 
-    def phase_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def phase_one(batches):
         partials: dict = {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                row = {k: _py(v) for k, v in rec.items()}
+        for batch in batches:
+            for row in batch.to_pylist():
                 k = tuple(_hashable(row[c]) for c in keys)
                 partials[k] = acc.add(partials[k] if k in partials else acc.create(), row)
-        if partials:
-            out = pd.DataFrame([list(_unhashable(x) for x in k) + [pickle.dumps(a)]
-                                for k, a in partials.items()], columns=keys + ["__acc"])
-            yield out
+        yield _to_batch([tuple(_unhashable(x) for x in k) + (pickle.dumps(a),)
+                         for k, a in partials.items()], partial_schema)
 
     result_dt = T._parse_datatype_string(result_type) if isinstance(result_type, str) else result_type
     out_schema = T.StructType(key_fields + [T.StructField(name, result_dt)])
@@ -134,7 +147,7 @@ def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.Da
             out[name] = results
             yield out
 
-    partial = df.mapInPandas(phase_one, partial_schema)
+    partial = spread_for_python(df).mapInArrow(phase_one, partial_schema)
     merged = partial.groupBy(*keys).agg(F.collect_list("__acc").alias("__accs"))
     return merged.mapInPandas(phase_two, out_schema)
 
@@ -234,12 +247,11 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], proc
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
         current, state = object(), None
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
-                row = {k: _py(v) for k, v in rec.items()}
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 if k != current:
                     current, state = k, KeyedState()
@@ -247,10 +259,10 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], proc
                         setup(state)
                 key = k[0] if len(k) == 1 else k
                 rows.extend(tuple(r) for r in process(key, row, state))
-            yield pd.DataFrame(rows, columns=names)
+            yield _to_batch(rows, out_schema)
 
     laid_out = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return laid_out.mapInPandas(run, out_schema)
+    return laid_out.mapInArrow(run, out_schema)
 
 
 def co_process(left: DataFrame, right: DataFrame, key: str, order: str,

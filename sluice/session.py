@@ -100,3 +100,16 @@ def ship_package(spark: SparkSession) -> None:
         os.replace(tmp, target)
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread_for_python(df):
+    """Round-robin a DataFrame over all task slots when it has fewer partitions than slots.
+
+    Python stages (pandas, Arrow) are CPU bound per row; a small input read as
+    one split would otherwise run them in a single task.  Large inputs
+    already have more splits than slots and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

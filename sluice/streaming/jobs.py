@@ -10,7 +10,7 @@ so a replayed batch replaces rather than adds).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,7 +124,87 @@ def start_archive(records: DataFrame, path: str, checkpoint: str,
     return write_archive(lines, path, checkpoint=checkpoint, trigger_seconds=trigger_seconds)
 
 
-def final_rows(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep the last row per key by ``order`` (reading back upsert-style sinks)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+def pending_step_pairs(key, row: dict, state):
+    """Keyed process: hold a test's unpaired step until its partner arrives, then emit both."""
+    from sluice.functions.json import STEP_FIELDS
+    fields = tuple(row[f] for f in STEP_FIELDS)
+    held = state.value("pending")
+    if held is None:
+        state.update("pending", list(fields))
+    else:
+        state.clear("pending")
+        yield tuple(held) + fields
+
+
+def pair_steps_stream(kept: DataFrame) -> DataFrame:
+    """Streaming merge of consecutive steps per test: the odd record waits in state.
+
+    ``kept`` is the stream of records that passed the merge's checks
+    (:func:`sluice.operators.steps.kept_steps`).
+    """
+    from sluice.functions.json import STEP_FIELDS
+    schema = ", ".join(f"{f} string" for f in STEP_FIELDS + [f"{x}2" for x in STEP_FIELDS])
+    return keyed_process_stream(kept, ["Test_GUID"], ["partition", "offset"],
+                                pending_step_pairs, schema)
+
+
+def start_step_merge(records: DataFrame, table: str, checkpoint: str,
+                     trigger: str | None = None) -> StreamingQuery:
+    """Read the step topic, drop headers, pair steps per test and append merged rows (with JSON)."""
+    from sluice.operators.steps import kept_steps, with_json
+    parts = kept_steps(records)
+    merged = with_json(pair_steps_stream(parts["kept"]))
+    writer = (merged.writeStream.format("parquet").option("path", table)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
+
+
+def start_line_load(lines: DataFrame, write, rejects: str, checkpoint: str,
+                    trigger_seconds: int = 3, trigger: str | None = None) -> StreamingQuery:
+    """Parse raw reading lines and append the good rows batch by batch through ``write``.
+
+    Bad lines go to the ``rejects`` folder with seq, line and reason; the job
+    never stops on them.  Batches are replay safe (see :mod:`sluice.sinks.jdbc`).
+    """
+    from sluice.functions.lines import bad_lines, good_lines, parse_lines
+    from sluice.sinks.jdbc import replay_safe
+
+    def load(batch: DataFrame) -> None:
+        parsed = parse_lines(batch).persist()
+        write(good_lines(parsed))
+        bad_lines(parsed).write.mode("append").parquet(rejects)
+        parsed.unpersist()
+
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(replay_safe(load, f"{checkpoint.rstrip('/')}/written")))
+    return _trigger(writer, trigger, trigger_seconds).start()
+
+
+def start_change_enrichment(records: DataFrame, replies: DataFrame, write, aside: str,
+                            checkpoint: str, table: str = "assy_stock_2h",
+                            trigger_seconds: int = 2, trigger: str | None = None) -> StreamingQuery:
+    """Enrich each created or updated row of the change stream and append its details.
+
+    Per micro-batch: envelopes of ``table`` are split into upserts and
+    deletes; upserts are looked up (``replies`` stands for the service) and
+    their typed detail rows appended through ``write``; deletes and failed
+    lookups go to ``aside`` with a reason.  Batches are replay safe.
+    """
+    from sluice.functions.json import DETAIL_FIELDS
+    from sluice.operators.changes import delete_rows, envelopes, split_changes
+    from sluice.plans.changes import enrich_changes
+    from sluice.sinks.jdbc import replay_safe
+
+    def run(batch: DataFrame) -> None:
+        parts = split_changes(envelopes(batch), table)
+        out = enrich_changes(parts["upserts"], replies)
+        write(out["details"].select(*DETAIL_FIELDS))
+        failed = out["failed"].select("partition", "offset", "request_key", "reason")
+        deletes = delete_rows(parts["deletes"]).select(
+            "partition", "offset", F.lit(None).cast("string").alias("request_key"),
+            F.lit("delete").alias("reason"))
+        failed.unionByName(deletes).write.mode("append").parquet(aside)
+
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(replay_safe(run, f"{checkpoint.rstrip('/')}/written")))
+    return _trigger(writer, trigger, trigger_seconds).start()

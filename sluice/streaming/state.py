@@ -31,6 +31,7 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
     """Streaming form of a keyed process; start it with ``writeStream`` in ``output_mode``."""
     ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
+    convert = {f.name: _converter(f.dataType) for f in df.schema.fields}
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     names = out_schema.fieldNames()
 
@@ -44,7 +45,8 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
         k = k[0] if len(k) == 1 else k
         rows = []
         for rec in pdf.to_dict("records"):
-            rows.extend(tuple(r) for r in process(k, {c: _py(v) for c, v in rec.items()}, ks))
+            row = {c: convert[c](v) for c, v in rec.items()}
+            rows.extend(tuple(r) for r in process(k, row, ks))
         state.update((json.dumps(ks.data),))
         yield pd.DataFrame(rows, columns=names)
 
@@ -52,6 +54,23 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str
         run, out_schema, STATE_SCHEMA, output_mode, GroupStateTimeout.NoTimeout)
 
 
+def _converter(dtype: T.DataType):
+    """pandas value -> plain Python value of the column's Spark type (ints stay ints)."""
+    integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+
+    def convert(v):
+        v = _py(v)
+        if v is None:
+            return None
+        if integral:
+            return int(v)
+        if hasattr(v, "to_pydatetime"):
+            return v.to_pydatetime()
+        return v
+
+    return convert
+
+
 def first_arrival(key, row: dict, state: KeyedState):
     """Keyed process keeping only the first arrival of each key (copies are dropped)."""
     if state.value("seen") is None:

@@ -152,3 +152,67 @@ def test_lateness_tagger_stream_equals_table_for_any_batching(spark, data_dir):
     exp = classified_readings(spark, root).select("seq", "M", "class")
     assert _rows(got) == _rows(exp)
     assert got.where(F.col("class") != "on_time").count() > 0
+
+
+def test_step_merge_stream_equals_table(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    records = read_table(spark, root, "step_records").withColumn(
+        "pos", F.col("offset") * 10 + F.col("partition"))
+    src, table, ck = new_dir("src"), new_dir("merged"), new_dir("ck")
+    stage(records, src, 3, "pos")
+    stream = read_stream(spark, src, records.schema).drop("pos")
+    drain(jobs.start_step_merge(stream, table, ck, trigger="availableNow"))
+    got = spark.read.parquet(table).drop("json")
+    assert _rows(got) == _rows(steps.merge_test_steps(spark, root))
+
+
+def test_line_window_report_stream_sets_bad_lines_aside(spark):
+    # Made-up raw lines in time order, with bad lines mixed in, then a far-future line.
+    lines = []
+    for i in range(200):
+        lines.append((2 * i, f"s{i % 3},{1_700_000_000 + i},{i % 40}"))
+        if i % 17 == 0:
+            lines.append((2 * i + 1, "id,ts,vc" if i % 2 else f"s1, {i},1"))
+    lines.append((10_000, "s0,1700100000,1"))
+    df = spark.createDataFrame(lines, "seq bigint, line string")
+    src, out, ck = new_dir("src"), new_dir("out"), new_dir("ck")
+    stage(df, src, 4, "seq")
+    report = text.line_window_report(read_stream(spark, src, df.schema))
+    q = (report.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+         .trigger(availableNow=True).start())
+    drain(q)
+    got = spark.read.parquet(out).where(F.col("window_start") < "2023-11-16")
+    exp = text.line_window_report(df).where(F.col("window_start") < "2023-11-16")
+    assert _rows(got) == _rows(exp.select(*got.columns))
+
+
+def test_line_load_is_replay_safe(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    lines = read_table(spark, root, "reading_lines")
+    src, table, rejects, ck = new_dir("src"), new_dir("table"), new_dir("rej"), new_dir("ck")
+    stage(lines, src, 3, "seq")
+
+    def write(df):
+        df.write.mode("append").parquet(table)
+
+    drain(jobs.start_line_load(read_stream(spark, src, lines.schema), write, rejects, ck,
+                               trigger="availableNow"))
+    # A replay of an already committed batch must add nothing.
+    from sluice.sinks.jdbc import replay_safe
+    replay_safe(write, f"{ck}/written")(spark.read.parquet(table), 0)
+    assert _rows(spark.read.parquet(table)) == _rows(text.load_reading_lines(spark, root))
+    assert _rows(spark.read.parquet(rejects)) == _rows(text.reading_line_rejects(spark, root))
+
+
+def test_change_enrichment_stream(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    records = read_table(spark, root, "change_records")
+    replies = read_table(spark, root, "lookup_replies")
+    src, table, aside, ck = new_dir("src"), new_dir("details"), new_dir("aside"), new_dir("ck")
+    stage(records, src, 3, "offset")
+    drain(jobs.start_change_enrichment(read_stream(spark, src, records.schema), replies,
+                                       lambda df: df.write.mode("append").parquet(table),
+                                       aside, ck, trigger="availableNow"))
+    assert _rows(spark.read.parquet(table)) == _rows(changes.change_enrich_details(spark, root))
+    reasons = {r["reason"] for r in spark.read.parquet(aside).collect()}
+    assert "delete" in reasons

@@ -67,3 +67,13 @@ def test_row_function_as_joined_pair_function(spark):
     got = [r[0] for r in pairs.select(
         udx.row_function(jobs.joined_pair_label, "string", "lt", "rt", "n")).collect()]
     assert got == ["gap=2 n=7", "gap=None n=2"]
+
+
+def test_user_functions_see_plain_python_values(spark):
+    df = spark.createDataFrame([(1, "s1", 11), (2, None, None), (3, "s2", -1)],
+                               "seq bigint, id string, vc int")
+    out = udx.flat_map(df, lambda r: [(r["seq"], repr(r["vc"]))], "seq bigint, text string")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "11"), (2, "None"), (3, "-1")]
+    band = [r[0] for r in df.orderBy("seq").select(
+        udx.row_function(lambda v: repr(v), "string", "vc")).collect()]
+    assert band == ["11", "None", "-1"]
