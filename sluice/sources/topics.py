@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from sluice.sources.tables import TOPIC_SCHEMA
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; copies of a record are identical, so any one is kept.
-
-    Streams bound the deduplication state with a watermark on ``timestamp``
-    when one is declared.
+def distinct_records(records: DataFrame, columns=("partition", "offset", "value", "timestamp")
+                     ) -> DataFrame:
+    """One row per ``(partition, offset)`` with ``columns``; copies of a record are identical.
+
+    On a table the copies collapse by ``distinct`` over the needed columns:
+    every column is a grouping key, so it is a hash aggregate combined
+    map-side (deduplicating on the two id columns alone would aggregate the
+    payload with ``first`` and fall back to sorting every record).  On a
+    stream the state is keyed by ``(partition, offset)`` only.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    if records.isStreaming:
+        return records.dropDuplicates(["partition", "offset"]).select(*columns)
+    return records.select(*columns).distinct()
 
 
 def value_text(value: Column | str = "value") -> Column:
