@@ -182,18 +182,3 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[_combine(s, F.col(f"__p_{s.name}"), F.col(f"__w_{s.name}")).alias(s.name)
           for s in scans])
     return out
-
-
-def arrival_max(df: DataFrame, value: Column | str, name: str = "M",
-                order: Sequence[str] = ("seq",), **kw) -> DataFrame:
-    """Largest ``value`` among rows that arrived strictly earlier, over all keys."""
-    value = F.col(value) if isinstance(value, str) else value
-    return ordered_scan(df, [], order, [Scan(name, "max", value, inclusive=False)], **kw)
-
-
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            **scans: tuple[str, Column | None]) -> DataFrame:
-    """Shorthand: ``running(df, ["id"], ["seq"], total=("sum", F.col("vc")))``."""
-    specs = [Scan(n, kind, expr) for n, (kind, expr) in scans.items()]
-    return ordered_scan(df, keys, order, specs)
-
