@@ -23,6 +23,7 @@ import pickle
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,22 +183,25 @@ def window_apply(df: DataFrame, key: str, time: str, size: str,
     rows = F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias("__rows")
     grouped = df.groupBy(F.col(key).alias("__key"), w.start.alias("__start"),
                          w.end.alias("__end")).agg(rows)
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    names = out_schema.fieldNames()
+    out_schema = _out_schema(schema)
+    columns = list(df.columns)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            lengths = pdf["__rows"].map(len).to_numpy()
-            flat = [r for cell in pdf["__rows"] for r in cell]
-            frame = pd.DataFrame.from_records(flat) if flat else pd.DataFrame()
-            ends = lengths.cumsum()
+    def apply(batches):
+        for batch in batches:
+            lists = batch.column("__rows")
+            flat = lists.flatten()
+            frame = pa.Table.from_arrays(flat.flatten(), names=columns).to_pandas()
+            offsets = lists.offsets.to_numpy()
+            keys_ = batch.column("__key").to_pylist()
+            starts = batch.column("__start").to_pylist()
+            ends_ = batch.column("__end").to_pylist()
             out = []
-            for i, (k, start, end) in enumerate(zip(pdf["__key"], pdf["__start"], pdf["__end"])):
-                part = frame.iloc[ends[i] - lengths[i]:ends[i]]
-                out.extend(tuple(r) for r in fn(k, start, end, part))
-            yield pd.DataFrame(out, columns=names)
+            for i, k in enumerate(keys_):
+                part = frame.iloc[offsets[i]:offsets[i + 1]]
+                out.extend(tuple(r) for r in fn(k, starts[i], ends_[i], part))
+            yield _to_batch(out, out_schema)
 
-    return grouped.mapInPandas(apply, out_schema)
+    return grouped.mapInArrow(apply, out_schema)
 
 
 class KeyedState:
