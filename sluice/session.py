@@ -89,7 +89,13 @@ def ship_package(spark: SparkSession) -> None:
     for f in files:
         with open(f, "rb") as fh:
             digest.update(f.encode() + fh.read())
-    target_dir = local_path(ensure_checkpoint_dir(spark))
+    root = ensure_checkpoint_dir(spark)
+    if "://" in root and not root.startswith("file:"):
+        # A code artifact for Spark's file server, not data: the driver builds
+        # it locally, as it would for --py-files.
+        target_dir = tempfile.mkdtemp(prefix="sluice-pyfiles-")
+    else:
+        target_dir = local_path(root)
     os.makedirs(target_dir, exist_ok=True)
     target = os.path.join(target_dir, f"sluice-{app}-{digest.hexdigest()[:12]}.zip")
     if not os.path.exists(target):
