@@ -18,7 +18,7 @@ from sluice.functions.text import tokens
 from sluice.operators.lateness import windowed_report
 from sluice.sinks.archive import write_archive
 from sluice.sources.topics import value_text
-from sluice.streaming.state import first_arrival, keyed_process_stream, running_count
+from sluice.streaming.state import keyed_process_stream, running_count
 
 CHECKPOINT_SECONDS = 5
 
@@ -76,13 +76,31 @@ def start_running_word_counts(lines: DataFrame, sink: str, checkpoint: str,
 
 def start_dedup(readings: DataFrame, sink: str, checkpoint: str,
                 trigger: str | None = None) -> StreamingQuery:
-    """Drop re-delivered readings (equal id, ts, vc), keeping each reading's first arrival."""
+    """Drop re-delivered readings (equal id, ts, vc), keeping each reading's first arrival.
+
+    A streaming aggregate per reading keeps the earliest ``(seq, ingest_time)``
+    and the first and latest micro-batch times it was seen in (the batch
+    time is ``current_timestamp()``, fixed per batch and kept in the offset
+    log, so a replay sees the same value).  In update mode a reading is new in
+    a batch exactly when both times are equal; only those rows are written,
+    to ``<sink>/batch=<id>``, replaced if the batch is replayed.  The state is
+    Spark's own (no Python per key).
+    """
     valid = readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull()
                            & F.col("vc").isNotNull())
-    out = keyed_process_stream(valid, ["id", "ts", "vc"], ["seq"], first_arrival,
-                               "seq bigint, id string, ts bigint, vc int, ingest_time timestamp")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    stamped = valid.withColumn("__batch_time", F.current_timestamp())
+    agg = (stamped.groupBy("id", "ts", "vc")
+           .agg(F.min(F.struct("seq", "ingest_time")).alias("first"),
+                F.min("__batch_time").alias("first_seen"), F.max("__batch_time").alias("last_seen")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+            F.col("first.seq").alias("seq"), "id", "ts", "vc",
+            F.col("first.ingest_time").alias("ingest_time"))
+        new.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 

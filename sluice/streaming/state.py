@@ -71,13 +71,6 @@ def _converter(dtype: T.DataType):
     return convert
 
 
-def first_arrival(key, row: dict, state: KeyedState):
-    """Keyed process keeping only the first arrival of each key (copies are dropped)."""
-    if state.value("seen") is None:
-        state.update("seen", True)
-        yield tuple(row[c] for c in ("seq", "id", "ts", "vc", "ingest_time"))
-
-
 def running_count(key, row: dict, state: KeyedState):
     """Keyed process emitting the key's running occurrence count with each row."""
     n = state.value("n", 0) + 1

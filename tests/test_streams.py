@@ -67,12 +67,14 @@ def test_running_word_counts_stream_equals_table(spark, data_dir):
 
 
 def test_dedup_stream_equals_table(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(data_dir, "odd")
     df = read_table(spark, root, "readings")
     src, out, ck = new_dir("src"), new_dir("out"), new_dir("ck")
-    stage(df, src, 3, "seq")
+    stage(df, src, 4, "seq", stop=2)
+    drain(jobs.start_dedup(read_stream(spark, src, df.schema), out, ck, trigger="availableNow"))
+    stage(df, src, 4, "seq", start=2)
     drain(jobs.start_dedup(read_stream(spark, src, df.schema), out, ck, trigger="availableNow"))
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(out).drop("batch")
     assert _rows(got) == _rows(R.dedup_redelivered_readings(spark, root).select(*got.columns))
 
 
