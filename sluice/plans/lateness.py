@@ -170,3 +170,30 @@ def late_window_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     late = (c.where(F.col("class") == L.TOO_LATE)
             .select("seq", "id", "ts", "vc", F.timestamp_seconds("ws").alias("window_start")))
     return {"main": window_revisions(c), "late": late}
+
+
+SENSOR_LEVEL_DAILY_SUMMARY_SQL = _CLASSIFIED + """
+SELECT id, DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, count(*) AS n,
+       count(*) FILTER (WHERE vc = -1) AS n_faults,
+       min(vc) FILTER (WHERE vc >= 0) AS min_vc, max(vc) FILTER (WHERE vc >= 0) AS max_vc,
+       avg(vc) FILTER (WHERE vc >= 0) AS mean_vc,
+       count(*) FILTER (WHERE class = 'too_late') AS n_too_late,
+       count(*) FILTER (WHERE class = 'too_late') / count(*) AS late_share
+FROM c GROUP BY 1, 2
+"""
+
+
+def sensor_level_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and UTC day of the reading's time: readings, faults (level -1), level range
+    and mean over non-fault readings, and how many readings (and what share) came too late."""
+    c = classified_readings(spark, root)
+    vc = F.col("vc")
+    ok = vc >= 0
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    too_late = F.col("class") == L.TOO_LATE
+    return (c.groupBy("id", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(vc == -1, 1)).alias("n_faults"),
+                 F.min(F.when(ok, vc)).alias("min_vc"), F.max(F.when(ok, vc)).alias("max_vc"),
+                 F.avg(F.when(ok, vc)).alias("mean_vc"),
+                 F.count(F.when(too_late, 1)).alias("n_too_late"))
+            .withColumn("late_share", F.col("n_too_late") / F.col("n")))

@@ -19,6 +19,7 @@ CASES = [
     ("lateness", "window_late_rows", "WINDOW_LATE_ROWS_SQL"),
     ("lateness", "late_rows_per_sensor", "LATE_ROWS_PER_SENSOR_SQL"),
     ("lateness", "late_window_revisions", "LATE_WINDOW_REVISIONS_SQL"),
+    ("lateness", "sensor_level_daily_summary", "SENSOR_LEVEL_DAILY_SUMMARY_SQL"),
     ("readings", "running_level_sum", "RUNNING_LEVEL_SUM_SQL"),
     ("readings", "running_level_max", "RUNNING_LEVEL_MAX_SQL"),
     ("readings", "running_level_max_row", "RUNNING_LEVEL_MAX_ROW_SQL"),
@@ -92,6 +93,7 @@ CASES_STEPS = [
     ("steps", "merge_test_steps_sql", "MERGE_TEST_STEPS_SQL_SQL"),
     ("steps", "step_pair_durations", "STEP_PAIR_DURATIONS_SQL"),
     ("steps", "pad_steps_udtf", "PAD_STEPS_UDTF_SQL"),
+    ("steps", "step_durations_per_definition", "STEP_DURATIONS_PER_DEFINITION_SQL"),
 ]
 
 
