@@ -3,7 +3,7 @@
 All are inner joins on a key that keep every combination.  Lateness follows
 a two-input watermark: for each row, ``M_left`` and ``M_right`` are the
 largest event times among earlier-arriving rows of each input (any key),
-and a row is judged against the smaller of the two.  Both come from one
+and a row is classified against the smaller of the two.  Both come from one
 chunked prefix scan over the union of the inputs in arrival order.
 
 The interval join never joins on the key alone: rows are bucketed by time,

@@ -4,7 +4,7 @@ The service is either a table of recorded replies (joined on the request
 key) or a fetch function called from the executors: each distinct key is
 requested once, with a timeout and bounded retries, by a pandas pass over
 the key partitions, so concurrency is bounded by the partition count.
-Replies are then judged: a good reply has status 200 and a JSON body whose
+Replies are then classified: a good reply has status 200 and a JSON body whose
 ``d.results`` is an array.
 """
 
@@ -104,7 +104,7 @@ def lookup_fetched(keys: DataFrame, fetch: Fetch, key: str = "request_key",
     return distinct.mapInPandas(run, f"{key} string, http_status int, body string")
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def classify_replies(replies: DataFrame) -> DataFrame:
     """Add ``results`` (the array, for good replies), ``n_results`` and ``error``.
 
     ``error`` is null for a good reply, ``no reply`` when the service had
@@ -125,9 +125,9 @@ def judge_replies(replies: DataFrame) -> DataFrame:
         "n_results", F.when(ok, F.col("n_results")))
 
 
-def explode_results(judged: DataFrame, key: str = "request_key") -> DataFrame:
+def explode_results(classified: DataFrame, key: str = "request_key") -> DataFrame:
     """One row per element of a good reply's ``d.results``: ``key, pos`` and the 27 text fields."""
-    return (judged.where(F.col("results").isNotNull())
+    return (classified.where(F.col("results").isNotNull())
             .select(key, F.posexplode("results").alias("pos", "r"))
             .select(key, F.col("pos").cast("int").alias("pos"),
                     *[F.col(f"r.{f}").alias(f) for f in J.DETAIL_FIELDS]))

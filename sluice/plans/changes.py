@@ -168,15 +168,15 @@ def _request_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_serial_details(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct changed serial looked up once: reply status, number of details, error."""
-    judged = LK.judge_replies(LK.lookup_recorded(_request_keys(spark, root), _replies(spark, root)))
-    return judged.select("request_key", "http_status", "n_results", "error")
+    classified = LK.classify_replies(LK.lookup_recorded(_request_keys(spark, root), _replies(spark, root)))
+    return classified.select("request_key", "http_status", "n_results", "error")
 
 
 def reply_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Reply bodies exploded into detail rows, and the aside output of unusable replies."""
-    judged = LK.judge_replies(_replies(spark, root))
-    return {"details": LK.explode_results(judged),
-            "aside": judged.where(F.col("error").isNotNull()).select("request_key", "http_status",
+    classified = LK.classify_replies(_replies(spark, root))
+    return {"details": LK.explode_results(classified),
+            "aside": classified.where(F.col("error").isNotNull()).select("request_key", "http_status",
                                                                       "error")}
 
 
@@ -197,7 +197,7 @@ def decode_reply_dates(spark: SparkSession, root: str) -> DataFrame:
 def enrich_changes(upserts: DataFrame, replies: DataFrame) -> dict[str, DataFrame]:
     """Enrich each created or updated row through the lookup replies.
 
-    Replies are judged and exploded once per key; each change then joins its
+    Replies are classified and exploded once per key; each change then joins its
     key's detail rows (at most one page of results).  A key changed very
     often is a skewed join key, which adaptive execution splits.  Returns
     ``details`` (27 typed columns plus the change's position) and
@@ -205,10 +205,10 @@ def enrich_changes(upserts: DataFrame, replies: DataFrame) -> dict[str, DataFram
     """
     keyed = upserts.select("partition", "offset",
                            LK.request_key(F.col("e.after.Serial_Number")).alias("request_key"))
-    judged = LK.judge_replies(replies)
-    details = LK.typed_details(LK.explode_results(judged))
+    classified = LK.classify_replies(replies)
+    details = LK.typed_details(LK.explode_results(classified))
     enriched = keyed.join(details, "request_key", "inner")
-    status = judged.select("request_key", "error")
+    status = classified.select("request_key", "error")
     failed = (keyed.join(status, "request_key", "left")
               .where(F.col("error").isNotNull() | F.col("request_key").isNull())
               .select("partition", "offset", "request_key",

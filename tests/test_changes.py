@@ -43,7 +43,7 @@ def test_fetched_lookup_requests_each_key_once_and_retries(spark):
 
     keys = spark.createDataFrame([("000000001",), ("000000001",), ("000000002",), ("000000003",)],
                                  "request_key string")
-    got = LK.judge_replies(LK.lookup_fetched(keys, fetch, retries=3, backoff=0.0))
+    got = LK.classify_replies(LK.lookup_fetched(keys, fetch, retries=3, backoff=0.0))
     rows = {r["request_key"]: (r["http_status"], r["n_results"], r["error"]) for r in got.collect()}
     assert rows == {"000000001": (200, 2, None), "000000002": (404, None, "http 404"),
                     "000000003": (200, 0, None)}
