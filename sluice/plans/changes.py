@@ -240,3 +240,27 @@ def change_enrich_details(spark: SparkSession, root: str) -> DataFrame:
 def change_enrich_failures(spark: SparkSession, root: str) -> DataFrame:
     """Created or updated rows whose lookup failed, with the reason (the enrichment's aside output)."""
     return enrich_outputs(spark, root)["failed"]
+
+
+CHANGE_RATE_PER_SERIES_SQL = _ENV + f"""
+, s AS (SELECT op, ts_ms, CASE WHEN op = 'd' THEN json_extract_string(t.txt, '$.before.Series')
+                              ELSE json_extract_string(t.txt, '$.after.Series') END AS series
+        FROM x JOIN t USING (p, o) WHERE tbl = '{TABLE}' AND op IN ('c', 'u', 'd'))
+SELECT series, to_timestamp(floor(ts_ms / 3600000) * 3600) AS hour,
+       count(*) FILTER (WHERE op = 'c') AS n_created, count(*) FILTER (WHERE op = 'u') AS n_updated,
+       count(*) FILTER (WHERE op = 'd') AS n_deleted
+FROM s GROUP BY 1, 2
+"""
+
+
+def change_rate_per_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per product series and hour of the change (envelope ``ts_ms``): created, updated and
+    deleted rows of the production table; a delete counts under the deleted row's series."""
+    env = C.of_table(_envelopes(spark, root), TABLE).where(F.col("e.op").isin("c", "u", "d"))
+    op = F.col("e.op")
+    series = F.when(op == "d", F.col("e.before.Series")).otherwise(F.col("e.after.Series"))
+    hour = F.timestamp_seconds(F.floor(F.col("e.ts_ms") / F.lit(3_600_000)) * F.lit(3600))
+    return (env.groupBy(series.alias("series"), hour.alias("hour"))
+            .agg(F.count(F.when(op == "c", 1)).alias("n_created"),
+                 F.count(F.when(op == "u", 1)).alias("n_updated"),
+                 F.count(F.when(op == "d", 1)).alias("n_deleted")))

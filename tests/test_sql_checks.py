@@ -112,6 +112,7 @@ CASES_CHANGES = [
     ("changes", "explode_reply_results", "EXPLODE_REPLY_RESULTS_SQL"),
     ("changes", "decode_reply_dates", "DECODE_REPLY_DATES_SQL"),
     ("changes", "change_enrich_details", "CHANGE_ENRICH_DETAILS_SQL"),
+    ("changes", "change_rate_per_series", "CHANGE_RATE_PER_SERIES_SQL"),
 ]
 
 
