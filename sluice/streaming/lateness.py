@@ -9,6 +9,10 @@ tagged rows to ``<sink>/batch=<id>``.  The carried maximum is a small log
 next to the checkpoint, keyed by batch id, so a replayed batch sees the same
 input state and overwrites its own output.
 
+The tagged rows carry everything the window jobs need:
+:func:`sluice.plans.lateness.window_revisions` over them gives the
+allowed-lateness revisions, and their ``too_late`` rows are the late output.
+
 Micro-batches must arrive in arrival order (every row of a batch arrived
 after every row of earlier batches), as with a file stream of ordered files
 or a single ordered topic partition.

@@ -150,10 +150,14 @@ def test_lateness_tagger_stream_equals_table_for_any_batching(spark, data_dir):
     stage(df, src, 5, "seq")
     drain(start_lateness_tagger(read_stream(spark, src, df.schema), sink, ck,
                                 trigger="availableNow"))
-    got = spark.read.parquet(sink).select("seq", "M", "class")
+    tagged = spark.read.parquet(sink)
+    got = tagged.select("seq", "M", "class")
     exp = classified_readings(spark, root).select("seq", "M", "class")
     assert _rows(got) == _rows(exp)
     assert got.where(F.col("class") != "on_time").count() > 0
+    # Revisions under allowed lateness follow from the tagged rows alone.
+    from sluice.plans.lateness import late_window_revisions, window_revisions
+    assert _rows(window_revisions(tagged.drop("batch"))) == _rows(late_window_revisions(spark, root))
 
 
 def test_step_merge_stream_equals_table(spark, data_dir):
