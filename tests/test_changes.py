@@ -25,12 +25,13 @@ def test_request_key_is_a_prefix_not_a_pad(spark):
         "000000001000000001", "00000000 12"]
 
 
-def test_fetched_lookup_requests_each_key_once_and_retries(spark):
+def test_fetched_lookup_requests_each_key_once_and_retries(spark, tmp_path):
     # A made-up service: one key fails twice with 500, one is unknown, one returns two results.
+    calls_dir = str(tmp_path)
+
     def fetch(key):
         import os
-        import tempfile
-        marker = os.path.join(tempfile.gettempdir(), f"sluice-test-{key}")
+        marker = os.path.join(calls_dir, f"calls-{key}")
         if key == "000000001":
             tries = int(open(marker).read()) if os.path.exists(marker) else 0
             open(marker, "w").write(str(tries + 1))
@@ -47,5 +48,6 @@ def test_fetched_lookup_requests_each_key_once_and_retries(spark):
     rows = {r["request_key"]: (r["http_status"], r["n_results"], r["error"]) for r in got.collect()}
     assert rows == {"000000001": (200, 2, None), "000000002": (404, None, "http 404"),
                     "000000003": (200, 0, None)}
+    assert open(f"{calls_dir}/calls-000000001").read() == "3"
     details = LK.explode_results(got).where(F.col("request_key") == "000000001")
     assert sorted(r["pos"] for r in details.collect()) == [0, 1]
