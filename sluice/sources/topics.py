@@ -17,15 +17,11 @@ def distinct_records(records: DataFrame, columns=("partition", "offset", "value"
                      ) -> DataFrame:
     """One row per ``(partition, offset)`` with ``columns``; copies of a record are identical.
 
-    On a table the copies collapse by ``distinct`` over the needed columns:
-    every column is a grouping key, so it is a hash aggregate combined
-    map-side (deduplicating on the two id columns alone would aggregate the
-    payload with ``first`` and fall back to sorting every record).  On a
-    stream the state is keyed by ``(partition, offset)`` only.
+    Deduplicates on the two narrow id columns (the payload rides along);
+    hashing or comparing whole payloads costs more than it saves when copies
+    are rare.  On a stream the state is keyed by ``(partition, offset)``.
     """
-    if records.isStreaming:
-        return records.dropDuplicates(["partition", "offset"]).select(*columns)
-    return records.select(*columns).distinct()
+    return records.select(*columns).dropDuplicates(["partition", "offset"])
 
 
 def value_text(value: Column | str = "value") -> Column:
