@@ -436,5 +436,16 @@ def first_arrivals(df: DataFrame, keys=("id", "ts", "vc"), order: str = "seq") -
 
 
 def dedup_redelivered_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Valid readings without re-delivered copies, each kept at its first arrival."""
-    return first_arrivals(_valid(spark, root, "seq", "id", "ts", "vc", "ingest_time"))
+    """Valid readings without re-delivered copies, each kept at its first arrival.
+
+    Runs on the readings read as a stream and writes the kept rows to a table
+    (:func:`sluice.streaming.jobs.start_dedup`), which is read back here.
+    :func:`first_arrivals` is the same on a table.
+    """
+    from sluice.session import scratch_path
+    from sluice.sources.tables import table_stream
+    from sluice.streaming import jobs
+    sink, checkpoint = scratch_path(spark, "dedup"), scratch_path(spark, "dedup-ck")
+    jobs.drain(jobs.start_dedup(table_stream(spark, root, "readings"), sink, checkpoint,
+                                trigger="availableNow"))
+    return spark.read.parquet(sink).select("seq", "id", "ts", "vc", "ingest_time")

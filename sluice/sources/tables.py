@@ -27,3 +27,18 @@ def valid_readings_condition() -> Column:
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Readings whose id, ts and vc are all non-null."""
     return readings.where(valid_readings_condition())
+
+
+def table_stream(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` (a file or a folder of files) read as a file stream.
+
+    New files landing there are picked up by later micro-batches.
+    """
+    base = root.rstrip("/")
+    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema).option("basePath", base)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # The character class makes the path a glob, which a file stream accepts for a single file.
+    return reader.parquet(f"{base}/{name}.parque[t]")
