@@ -149,10 +149,22 @@ def change_deletes_aside(spark: SparkSession, root: str) -> DataFrame:
 def change_current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current state of the production table: upserts applied, deletes removed, replays ignored.
 
-    :func:`sluice.sinks.tables.merge_by_key` applies the same changes to a
-    stored table batch by batch.
+    Reads the change topic as a stream and merges each micro-batch into a
+    target table keyed by ``ID`` (:func:`sluice.streaming.jobs.start_change_merge`);
+    the table's newest version is read back here.
+    :func:`sluice.operators.changes.current_rows` computes the same on a table.
     """
-    return C.current_rows(_envelopes(spark, root), TABLE)
+    from sluice.session import scratch_path
+    from sluice.sinks.tables import read_merged
+    from sluice.sources.tables import table_stream
+    from sluice.streaming import jobs
+    table, checkpoint = scratch_path(spark, "current-rows"), scratch_path(spark, "current-rows-ck")
+    jobs.drain(jobs.start_change_merge(table_stream(spark, root, "change_records"), table,
+                                       checkpoint, TABLE, trigger="availableNow"))
+    merged = read_merged(spark, table)
+    if merged is None:
+        return C.current_rows(_envelopes(spark, root), TABLE).limit(0)
+    return merged.select(*C.ROW_NAMES)
 
 
 def distinct_changed_serials(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ def with_bucket(lines: DataFrame) -> DataFrame:
 
 
 def write_archive(lines: DataFrame, path: str, max_records_per_file: int = RECORDS_PER_FILE,
-                  checkpoint: str | None = None, trigger_seconds: int = 10):
+                  checkpoint: str | None = None, trigger_seconds: int = 10,
+                  available_now: bool = False):
     """Write a ``line`` column as text under dated folders.
 
     A table is written once (append); a stream starts a query with a
@@ -32,10 +33,12 @@ def write_archive(lines: DataFrame, path: str, max_records_per_file: int = RECOR
     """
     out = with_bucket(lines.select("line"))
     if out.isStreaming:
-        return (out.writeStream.format("text").partitionBy("bucket")
-                .option("path", path).option("checkpointLocation", checkpoint)
-                .option("maxRecordsPerFile", str(max_records_per_file))
-                .trigger(processingTime=f"{trigger_seconds} seconds").start())
+        writer = (out.writeStream.format("text").partitionBy("bucket")
+                  .option("path", path).option("checkpointLocation", checkpoint)
+                  .option("maxRecordsPerFile", str(max_records_per_file)))
+        if available_now:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     (out.write.mode("append").partitionBy("bucket")
      .option("maxRecordsPerFile", str(max_records_per_file)).text(path))
     return None

@@ -136,10 +136,28 @@ def start_relay(records: DataFrame, checkpoint: str, target_path: str | None = N
 
 
 def start_archive(records: DataFrame, path: str, checkpoint: str,
-                  trigger_seconds: int = 10) -> StreamingQuery:
+                  trigger_seconds: int = 10, trigger: str | None = None) -> StreamingQuery:
     """Archive a topic's values as text lines in dated folders (see :mod:`sluice.sinks.archive`)."""
     lines = records.where(F.col("value").isNotNull()).select(value_text("value").alias("line"))
-    return write_archive(lines, path, checkpoint=checkpoint, trigger_seconds=trigger_seconds)
+    return write_archive(lines, path, checkpoint=checkpoint, trigger_seconds=trigger_seconds,
+                         available_now=trigger == "availableNow")
+
+
+def start_change_merge(records: DataFrame, table: str, checkpoint: str,
+                       source_table: str = "assy_stock_2h", trigger: str | None = None
+                       ) -> StreamingQuery:
+    """Merge the change stream of one table into a keyed target table, batch by batch.
+
+    Upserts and deletes are applied in commit order; re-delivered and older
+    changes change nothing; a restarted stream resumes after the last
+    committed batch (see :func:`sluice.sinks.tables.merge_by_key`).
+    """
+    from sluice.operators.changes import change_log, envelopes
+    from sluice.sinks.tables import merge_by_key
+    log = change_log(envelopes(records), source_table)
+    writer = (log.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(merge_by_key(records.sparkSession, table)))
+    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 
 def pending_step_pairs(key, row: dict, state):

@@ -136,7 +136,8 @@ def test_change_merge_stream_equals_current_rows(spark, data_dir):
          .trigger(availableNow=True).start())
     drain(q)
     got = read_merged(spark, table)
-    assert _rows(got) == _rows(changes.change_current_rows(spark, root).select(*got.columns))
+    table_form = C.current_rows(C.envelopes(records), changes.TABLE)
+    assert _rows(got) == _rows(table_form.select(*got.columns))
 
 
 def test_lateness_tagger_stream_equals_table_for_any_batching(spark, data_dir):
@@ -169,7 +170,7 @@ def test_step_merge_stream_equals_table(spark, data_dir):
     stream = read_stream(spark, src, records.schema).drop("pos")
     drain(jobs.start_step_merge(stream, table, ck, trigger="availableNow"))
     got = spark.read.parquet(table).drop("json")
-    assert _rows(got) == _rows(steps.merge_test_steps(spark, root))
+    assert _rows(got) == _rows(steps.merged_steps(spark, root)["merged"])
 
 
 def test_line_window_report_stream_sets_bad_lines_aside(spark):
