@@ -27,3 +27,22 @@ def utc_millis_timestamp(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss
     """Parse zone-less text in exactly ``pattern`` as UTC; other forms give null."""
     text = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
+
+
+# Time of day as an ISO 8601 duration: PThhHmmMssS.
+TIME_OF_DAY = "^PT([0-9]{1,2})H([0-9]{1,2})M([0-9]{1,2})S\\z"
+
+
+def odata_time_of_day(text: Column | str) -> Column:
+    """Seconds since midnight of ``PThhHmmMssS``; null for other text or an impossible time."""
+    text = F.col(text) if isinstance(text, str) else text
+    h, m, s = (F.regexp_extract(text, TIME_OF_DAY, i).try_cast("int") for i in (1, 2, 3))
+    ok = text.rlike(TIME_OF_DAY) & (h < 24) & (m < 60) & (s < 60)
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
+def odata_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
+    """UTC instant of a ``/Date(ms)/`` day plus a ``PThhHmmMssS`` time; null unless both decode."""
+    day = odata_date(date_text)
+    secs = F.unix_date(day).cast("bigint") * F.lit(86_400) + odata_time_of_day(time_text)
+    return F.timestamp_seconds(secs)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
-from sluice.functions.dates import odata_date
+from sluice.functions.dates import odata_date, odata_timestamp
 from sluice.session import ship_package
 
 KEY_PREFIX = "00000000"
@@ -137,3 +137,38 @@ def typed_details(details: DataFrame) -> DataFrame:
     """The four ``/Date(ms)/`` fields decoded to UTC dates; the other fields stay text."""
     return details.select(*[odata_date(F.col(f)).alias(f) if f in J.DATE_FIELDS else F.col(f)
                             for f in details.columns])
+
+
+def latest_field_values(classified: DataFrame, key: str = "request_key") -> DataFrame:
+    """Current value of each additional field of each serial number, across all replies.
+
+    A serial's results carry many items per field (``AdditionalField``, such
+    as a test voltage measured again after a repair).  The current value is
+    the item added last: by ``AdditemDate`` plus ``AdditemTime`` (items
+    whose add time does not decode rank below all others), then the later
+    reply, then the larger item ID.  Items without a serial number or field
+    name are left out.
+
+    One hash-partitioned aggregation on (serial, field) with a map-side
+    partial ``max_by``: a serial with very many items is reduced in each
+    task before the shuffle, so no group's rows are gathered in one place.
+    Returns the serial, field, value, item ID, add time, the reply's
+    request key and how many distinct items of that field the serial has.
+    """
+    items = (classified.where(F.col("results").isNotNull())
+             .select(key, "fetched_at", F.posexplode("results").alias("pos", "r"))
+             .where(F.col("r.SerialNumber").isNotNull() & F.col("r.AdditionalField").isNotNull())
+             .select(key, "fetched_at", "pos",
+                     F.col("r.SerialNumber").alias("SerialNumber"),
+                     F.col("r.AdditionalField").alias("AdditionalField"),
+                     F.col("r.AdditionalFieldData").alias("AdditionalFieldData"),
+                     F.col("r.UniqueAdditFieldID").alias("UniqueAdditFieldID"),
+                     odata_timestamp(F.col("r.AdditemDate"), F.col("r.AdditemTime")).alias("added_at")))
+    # Struct order: a null field sorts below any value, so undecoded times lose.
+    rank = F.struct("added_at", "fetched_at", "UniqueAdditFieldID", key, "pos", "AdditionalFieldData")
+    latest = F.struct("AdditionalFieldData", "UniqueAdditFieldID", "added_at", key)
+    return (items.groupBy("SerialNumber", "AdditionalField")
+            .agg(F.max_by(latest, rank).alias("v"),
+                 F.count_distinct("UniqueAdditFieldID").alias("n_items"))
+            .select("SerialNumber", "AdditionalField", "v.AdditionalFieldData", "v.UniqueAdditFieldID",
+                    "v.added_at", F.col(f"v.{key}").alias(key), "n_items"))

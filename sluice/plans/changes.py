@@ -206,6 +206,48 @@ def decode_reply_dates(spark: SparkSession, root: str) -> DataFrame:
                         F.col("EntryDateOfConfirmation").alias("confirmation_date"))
 
 
+_TIME = "'^PT([0-9]{1,2})H([0-9]{1,2})M([0-9]{1,2})S$'"
+
+
+def _time_of_day(expr: str) -> str:
+    h, m, s = (f"TRY_CAST(regexp_extract({expr}, {_TIME}, {i}) AS INTEGER)" for i in (1, 2, 3))
+    return (f"CASE WHEN regexp_full_match({expr}, {_TIME}) AND {h} < 24 AND {m} < 60 AND {s} < 60 "
+            f"THEN {h} * 3600 + {m} * 60 + {s} END")
+
+
+LOOKUP_DETAIL_CURRENT_SQL = f"""
+WITH g AS (SELECT request_key, fetched_at, json_extract({_BODY}, '$.d.results[*]') AS arr
+           FROM lookup_replies WHERE {_GOOD}),
+res AS (SELECT request_key, fetched_at, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos,
+               unnest(arr) AS r FROM g),
+it AS (SELECT request_key, fetched_at, pos, {', '.join(f'{_detail(f)} AS {f}' for f in (
+           'SerialNumber', 'AdditionalField', 'AdditionalFieldData', 'UniqueAdditFieldID',
+           'AdditemDate', 'AdditemTime'))} FROM res),
+t AS (SELECT *, to_timestamp(date_diff('day', DATE '1970-01-01', {_date('AdditemDate')}) * 86400
+                             + {_time_of_day('AdditemTime')}) AS added_at
+      FROM it WHERE SerialNumber IS NOT NULL AND AdditionalField IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (
+               PARTITION BY SerialNumber, AdditionalField
+               ORDER BY added_at DESC NULLS LAST, fetched_at DESC NULLS LAST,
+                        UniqueAdditFieldID DESC NULLS LAST, request_key DESC NULLS LAST, pos DESC,
+                        AdditionalFieldData DESC NULLS LAST) AS rn,
+               count(DISTINCT UniqueAdditFieldID) OVER (PARTITION BY SerialNumber, AdditionalField) AS n_items
+           FROM t)
+SELECT SerialNumber, AdditionalField, AdditionalFieldData, UniqueAdditFieldID, added_at, request_key,
+       n_items
+FROM ranked WHERE rn = 1
+"""
+
+
+def lookup_detail_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current value of every additional field of every serial number across all lookup replies.
+
+    The result is the serial's present state, e.g. the test voltage measured
+    last, with the item it came from and how many items of that field exist.
+    """
+    return LK.latest_field_values(LK.classify_replies(_replies(spark, root)))
+
+
 def enrich_changes(upserts: DataFrame, replies: DataFrame) -> dict[str, DataFrame]:
     """Enrich each created or updated row through the lookup replies.
 

@@ -51,3 +51,58 @@ def test_fetched_lookup_requests_each_key_once_and_retries(spark, tmp_path):
     assert open(f"{calls_dir}/calls-000000001").read() == "3"
     details = LK.explode_results(got).where(F.col("request_key") == "000000001")
     assert sorted(r["pos"] for r in details.collect()) == [0, 1]
+
+
+def test_odata_time_of_day_and_timestamp(spark):
+    from sluice.functions.dates import odata_time_of_day, odata_timestamp
+    rows = [("/Date(1736899200000)/", "PT08H15M22S"), ("/Date(1736899200000+0000)/", "PT23H59M59S"),
+            ("/Date(1736899200000)/", "PT24H00M00S"), ("/Date(1736899200000)/", "PT8H5M2S"),
+            ("", "PT01H00M00S"), ("/Date(1736899200000)/", None), ("/Date(1736899200000)/", "08:15:22")]
+    df = spark.createDataFrame(rows, "d string, t string")
+    got = df.select(odata_time_of_day("t").alias("s"), odata_timestamp("d", "t").alias("ts")).collect()
+    day = dt.datetime(2025, 1, 15)
+    assert [r.s for r in got] == [29722, 86399, None, 29102, 3600, None, None]
+    assert [r.ts for r in got] == [day + dt.timedelta(seconds=29722), day + dt.timedelta(seconds=86399),
+                                   None, day + dt.timedelta(seconds=29102), None, None, None]
+
+
+def _reply(key, fetched, status, items):
+    import json
+    body = json.dumps({"d": {"results": items}}) if isinstance(items, list) else items
+    return (key, status, body, dt.datetime(2026, 3, 1, *fetched))
+
+
+def _item(serial, field, value, item_id, day_ms, time_text):
+    return {"SerialNumber": serial, "AdditionalField": field, "AdditionalFieldData": value,
+            "UniqueAdditFieldID": item_id, "AdditemDate": f"/Date({day_ms})/" if day_ms else day_ms,
+            "AdditemTime": time_text}
+
+
+def test_latest_field_values_on_odd_replies(spark):
+    # Made-up replies: repeated items across replies, undecodable add times, a missing
+    # field name, a failed reply and a cut-off body.
+    d1, d2 = 1769990400000, 1770076800000  # 2026-02-02 and 2026-02-03, UTC midnight
+    replies = [
+        _reply("k1", (1, 0), 200, [_item("A", "VOLT", "230 V", "A1", d1, "PT10H00M00S"),
+                                   _item("A", "VOLT", "231 V", "A2", d1, "PT09H00M00S"),
+                                   _item("A", "LEAK", "1 g/a", "A3", None, "PT09H00M00S"),
+                                   _item("A", None, "x", "A4", d2, "PT01H00M00S")]),
+        # A later reply: A2 again with a new value, A5 with an impossible time.
+        _reply("k2", (2, 0), 200, [_item("A", "VOLT", "232 V", "A2", d1, "PT09H00M00S"),
+                                   _item("A", "VOLT", "299 V", "A5", d2, "PT25H00M00S"),
+                                   _item("A", "LEAK", "2 g/a", "A6", "", "PT09H00M00S")]),
+        _reply("k3", (3, 0), 500, "<html>error</html>"),
+        _reply("k4", (4, 0), 200, '{"d":{"results":[{"SerialNumber":"B"'),
+        _reply("k5", (5, 0), 200, [_item("B", "VOLT", "100 V", "B1", d2, "PT00H00M01S")]),
+    ]
+    df = spark.createDataFrame(replies, "request_key string, http_status int, body string, "
+                                        "fetched_at timestamp")
+    got = {(r.SerialNumber, r.AdditionalField): (r.AdditionalFieldData, r.UniqueAdditFieldID, r.request_key,
+                                                 r.n_items)
+           for r in LK.latest_field_values(LK.classify_replies(df)).collect()}
+    # A1 was added last (10:00); A5's time does not decode, so it ranks below every decoded item.
+    # A2 is seen twice but counts once (A1, A2, A5).
+    # Neither LEAK item has a decodable date: the later reply (k2) decides.
+    assert got == {("A", "VOLT"): ("230 V", "A1", "k1", 3),
+                   ("A", "LEAK"): ("2 g/a", "A6", "k2", 2),
+                   ("B", "VOLT"): ("100 V", "B1", "k5", 1)}

@@ -113,6 +113,7 @@ CASES_CHANGES = [
     ("changes", "decode_reply_dates", "DECODE_REPLY_DATES_SQL"),
     ("changes", "change_enrich_details", "CHANGE_ENRICH_DETAILS_SQL"),
     ("changes", "change_rate_per_series", "CHANGE_RATE_PER_SERIES_SQL"),
+    ("changes", "lookup_detail_current", "LOOKUP_DETAIL_CURRENT_SQL"),
 ]
 
 
