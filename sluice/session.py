@@ -55,55 +55,62 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can list a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+_SHIPPED: set[str] = set()
 
 
-_SHIPPED: set[str] = set()
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` on the folder's file system (local, HDFS, object store).
+
+    Goes through Hadoop's ``FileSystem`` so a shared folder named by a URI is
+    written where the executors can read it.  The bytes land in a unique
+    part file first and are renamed into place; if another writer got there
+    first, its copy is kept.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    part = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    if not fs.rename(part, target):
+        fs.delete(part, False)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of this application.
 
     Operators that run Python on executors (pandas, Arrow or table
-    functions) call this first.  The package is zipped once into the shared
-    checkpoint folder and added with ``addPyFile``; a cluster that installs
-    the package on every node loses nothing by it.
+    functions) call this first.  The package is zipped once, in memory, into
+    the shared checkpoint folder and added with ``addPyFile``; a cluster that
+    installs the package on every node loses nothing by it.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     import hashlib
+    import io
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     files = sorted(os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs
                    if f.endswith(".py"))
     digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    root = ensure_checkpoint_dir(spark)
-    if "://" in root and not root.startswith("file:"):
-        # A code artifact for Spark's file server, not data: the driver builds
-        # it locally, as it would for --py-files.
-        target_dir = tempfile.mkdtemp(prefix="sluice-pyfiles-")
-    else:
-        target_dir = local_path(root)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"sluice-{app}-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        tmp = f"{target}.{uuid.uuid4().hex}.part"
-        with zipfile.ZipFile(tmp, "w") as zf:
-            for f in files:
-                zf.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
-        os.replace(tmp, target)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for f in files:
+            with open(f, "rb") as fh:
+                content = fh.read()
+            digest.update(f.encode() + content)
+            zf.writestr(os.path.relpath(f, os.path.dirname(pkg_dir)), content)
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    target = f"{root}/sluice-{app}-{digest.hexdigest()[:12]}.zip"
+    write_shared_file(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
