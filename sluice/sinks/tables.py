@@ -58,6 +58,11 @@ def _log(spark: SparkSession, log: str, entry: int) -> None:
     spark.createDataFrame([(entry,)], "id bigint").write.mode("append").parquet(log)
 
 
+def log_version(spark: SparkSession, path: str, version: int) -> None:
+    """Mark ``<path>/version=<version>`` as complete, after it was written."""
+    _log(spark, f"{path.rstrip('/')}/_versions", version)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the newest committed version (older than ``before`` when given)."""
     done = [v for v in _logged(spark, f"{path.rstrip('/')}/_versions")
@@ -77,7 +82,7 @@ def merge_by_key(spark: SparkSession, path: str, key: str = "ID"):
         current = spark.read.parquet(previous) if previous else None
         target = f"{path.rstrip('/')}/version={batch_id}"
         apply_changes(current, batch, key).write.mode("overwrite").parquet(target)
-        _log(spark, f"{path.rstrip('/')}/_versions", batch_id)
+        log_version(spark, path, batch_id)
 
     return run
 

@@ -18,7 +18,9 @@ from sluice.functions.text import tokens
 from sluice.operators.lateness import windowed_report
 from sluice.sinks.archive import write_archive
 from sluice.sources.topics import value_text
-from sluice.streaming.state import keyed_process_stream, running_count
+from sluice.operators.prefix import Scan, ordered_scan
+from sluice.sinks.tables import latest_version, log_version
+from sluice.streaming.state import keyed_process_stream
 
 CHECKPOINT_SECONDS = 5
 
@@ -66,11 +68,37 @@ def latest_word_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_running_word_counts(lines: DataFrame, sink: str, checkpoint: str,
                               trigger: str | None = None) -> StreamingQuery:
-    """Per word occurrence, in arrival order, how often the word has been seen so far."""
-    out = keyed_process_stream(tokens(lines), ["word"], ["seq", "pos"], running_count,
-                               "seq bigint, pos int, word string, n bigint")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    """Per word occurrence, in arrival order, how often the word has been seen so far.
+
+    Each micro-batch numbers its occurrences per word in ``(seq, pos)``
+    order with the chunked prefix scan (a frequent word is split across
+    tasks, no Python per row) and adds the word's total from earlier
+    batches.  Totals are a per-word table kept in versions under
+    ``<checkpoint>/totals``: one version per batch, combined map-side from
+    the previous version and the batch's counts.  Rows go to
+    ``<sink>/batch=<id>``.  A replayed batch reads the version before it
+    and overwrites its own folder and version, so every occurrence is
+    written once, with the same count.
+    """
+    totals = f"{checkpoint.rstrip('/')}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tok = tokens(batch)
+        previous = latest_version(spark, totals, before=batch_id)
+        scanned = ordered_scan(tok, ["word"], ["seq", "pos"], [Scan("n", "count")])
+        counts = tok.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        if previous:
+            before = spark.read.parquet(previous)
+            scanned = (scanned.join(before.withColumnRenamed("n", "before"), "word", "left")
+                       .withColumn("n", F.col("n") + F.coalesce(F.col("before"), F.lit(0))))
+            counts = before.unionByName(counts).groupBy("word").agg(F.sum("n").alias("n"))
+        scanned.select("seq", "pos", "word", "n").write.mode("overwrite").parquet(
+            f"{sink.rstrip('/')}/batch={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{totals}/version={batch_id}")
+        log_version(spark, totals, batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 

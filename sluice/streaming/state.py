@@ -70,9 +70,3 @@ def _converter(dtype: T.DataType):
 
     return convert
 
-
-def running_count(key, row: dict, state: KeyedState):
-    """Keyed process emitting the key's running occurrence count with each row."""
-    n = state.value("n", 0) + 1
-    state.update("n", n)
-    yield (row["seq"], row["pos"], row["word"], n)

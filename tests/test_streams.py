@@ -56,14 +56,20 @@ def test_word_counts_survive_restart(spark, data_dir):
     assert got == _rows(text.word_count_batch(spark, root))
 
 
-def test_running_word_counts_stream_equals_table(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+def test_running_word_counts_stream_equals_table_across_restart(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
     lines = read_table(spark, root, "word_lines")
     src, out, ck = new_dir("src"), new_dir("out"), new_dir("ck")
-    stage(lines, src, 3, "seq")
+    stage(lines, src, 3, "seq", stop=1)
+    drain(jobs.start_running_word_counts(read_stream(spark, src, lines.schema), out, ck,
+                                         trigger="availableNow"))
+    stage(lines, src, 3, "seq", start=1)
     drain(jobs.start_running_word_counts(read_stream(spark, src, lines.schema), out, ck,
                                          trigger="availableNow"))
-    assert _rows(spark.read.parquet(out)) == _rows(text.word_count_running(spark, root))
+    got = spark.read.parquet(out)
+    assert got.select("batch").distinct().count() == 3
+    table = text.running_word_counts(text.tokens(lines.select("seq", "line")))
+    assert _rows(got.select("seq", "pos", "word", "n")) == _rows(table)
 
 
 def test_dedup_stream_equals_table(spark, data_dir):
