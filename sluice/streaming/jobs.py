@@ -20,7 +20,6 @@ from sluice.sinks.archive import write_archive
 from sluice.sources.topics import value_text
 from sluice.operators.prefix import Scan, ordered_scan
 from sluice.sinks.tables import latest_version, log_version
-from sluice.streaming.state import keyed_process_stream
 
 CHECKPOINT_SECONDS = 5
 
@@ -188,38 +187,37 @@ def start_change_merge(records: DataFrame, table: str, checkpoint: str,
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 
-def pending_step_pairs(key, row: dict, state):
-    """Keyed process: hold a test's unpaired step until its partner arrives, then emit both."""
-    from sluice.functions.json import STEP_FIELDS
-    fields = tuple(row[f] for f in STEP_FIELDS)
-    held = state.value("pending")
-    if held is None:
-        state.update("pending", list(fields))
-    else:
-        state.clear("pending")
-        yield tuple(held) + fields
-
-
-def pair_steps_stream(kept: DataFrame) -> DataFrame:
-    """Streaming merge of consecutive steps per test: the odd record waits in state.
-
-    ``kept`` is the stream of records that passed the merge's checks
-    (:func:`sluice.operators.steps.kept_steps`).
-    """
-    from sluice.functions.json import STEP_FIELDS
-    schema = ", ".join(f"{f} string" for f in STEP_FIELDS + [f"{x}2" for x in STEP_FIELDS])
-    return keyed_process_stream(kept, ["Test_GUID"], ["partition", "offset"],
-                                pending_step_pairs, schema)
-
-
 def start_step_merge(records: DataFrame, table: str, checkpoint: str,
                      trigger: str | None = None) -> StreamingQuery:
-    """Read the step topic, drop headers, pair steps per test and append merged rows (with JSON)."""
-    from sluice.operators.steps import kept_steps, with_json
-    parts = kept_steps(records)
-    merged = with_json(pair_steps_stream(parts["kept"]))
-    writer = (merged.writeStream.format("parquet").option("path", table)
-              .option("checkpointLocation", checkpoint))
+    """Read the step topic, drop headers, pair steps per test and write merged rows (with JSON).
+
+    Each test's unpaired record is held until its partner arrives.  The held
+    records are a table kept in versions under ``<checkpoint>/held`` (at
+    most one record per test).  Each micro-batch pairs the held records,
+    then its own kept records in ``(partition, offset)`` order, with the
+    chunked numbering, so a test with very many records is still spread
+    out.  Merged rows go to ``<table>/batch=<id>``.  A replayed batch reads
+    the version before it and overwrites its own folder and version.
+    """
+    from pyspark import StorageLevel
+    from sluice.operators.steps import kept_steps, pair_steps_holding, with_json
+    held_path = f"{checkpoint.rstrip('/')}/held"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = latest_version(spark, held_path, before=batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out = pair_steps_holding(batch, spark.read.parquet(previous) if previous else None)
+            with_json(out["merged"]).write.mode("overwrite").parquet(
+                f"{table.rstrip('/')}/batch={batch_id}")
+            out["held"].write.mode("overwrite").parquet(f"{held_path}/version={batch_id}")
+        finally:
+            batch.unpersist()
+        log_version(spark, held_path, batch_id)
+
+    writer = (kept_steps(records)["kept"].writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 

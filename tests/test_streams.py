@@ -175,7 +175,8 @@ def test_step_merge_stream_equals_table(spark, data_dir):
     stage(records, src, 3, "pos")
     stream = read_stream(spark, src, records.schema).drop("pos")
     drain(jobs.start_step_merge(stream, table, ck, trigger="availableNow"))
-    got = spark.read.parquet(table).drop("json")
+    got = spark.read.parquet(table).drop("json", "batch")
+    assert got.count() > 0
     assert _rows(got) == _rows(steps.merged_steps(spark, root)["merged"])
 
 
@@ -229,3 +230,24 @@ def test_change_enrichment_stream(spark, data_dir):
     assert _rows(spark.read.parquet(table)) == _rows(changes.change_enrich_details(spark, root))
     reasons = {r["reason"] for r in spark.read.parquet(aside).collect()}
     assert "delete" in reasons
+
+
+def test_pairing_in_batches_equals_pairing_at_once(spark):
+    import random
+    from sluice.functions.json import STEP_FIELDS
+    from sluice.operators.steps import pair_steps, pair_steps_holding
+    # Made-up step records of five tests in one partition, arriving in three batches.
+    rng = random.Random(7)
+    rows = [(0, off, rng.choice("ABCDE"), f"step{off}", None, "op", "d", "t", f"ts{off}")
+            for off in range(60)]
+    schema = "partition int, offset bigint, " + ", ".join(
+        f"{f} string" for f in ["Test_GUID"] + [f for f in STEP_FIELDS if f != "Test_GUID"])
+    cols = ["partition", "offset", *STEP_FIELDS]
+    df = spark.createDataFrame(rows, schema).select(*cols)
+    held, got = None, Counter()
+    for lo, hi in [(0, 17), (17, 18), (18, 60)]:
+        out = pair_steps_holding(df.where((F.col("offset") >= lo) & (F.col("offset") < hi)), held)
+        got += _rows(out["merged"])
+        held = spark.createDataFrame(out["held"].collect(), out["held"].schema)
+        assert held.groupBy("Test_GUID").count().where("count > 1").count() == 0
+    assert got == _rows(pair_steps(df))
