@@ -13,8 +13,10 @@ def build_session(app_name: str = "sluice", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with adaptive execution, skew-join splitting and UTC time.
 
-    On a cluster the master and most settings come from the launcher; these
-    defaults only fill gaps.
+    Stream state (deduplication keys, running totals) lives in RocksDB, which
+    keeps it on local disk and checkpoints it incrementally, so state larger
+    than executor memory does not fail a query.  On a cluster the master and
+    most settings come from the launcher; these defaults only fill gaps.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +29,8 @@ def build_session(app_name: str = "sluice", master: str | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
