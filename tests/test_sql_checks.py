@@ -94,6 +94,7 @@ CASES_STEPS = [
     ("steps", "step_pair_durations", "STEP_PAIR_DURATIONS_SQL"),
     ("steps", "pad_steps_udtf", "PAD_STEPS_UDTF_SQL"),
     ("steps", "step_durations_per_definition", "STEP_DURATIONS_PER_DEFINITION_SQL"),
+    ("steps", "unpaired_test_steps", "UNPAIRED_TEST_STEPS_SQL"),
 ]
 
 
