@@ -251,3 +251,17 @@ def test_pairing_in_batches_equals_pairing_at_once(spark):
         held = spark.createDataFrame(out["held"].collect(), out["held"].schema)
         assert held.groupBy("Test_GUID").count().where("count > 1").count() == 0
     assert got == _rows(pair_steps(df))
+
+
+def test_every_kept_step_is_merged_or_waiting(spark, data_dir):
+    from sluice.operators.steps import kept_steps, pair_steps, unpaired_steps
+    records = read_table(spark, os.path.join(data_dir, "odd"), "step_records")
+    kept = kept_steps(records)["kept"]
+    per_test = Counter({r[0]: r[1] for r in kept.groupBy("Test_GUID").count().collect()})
+    merged = Counter(r[0] for r in pair_steps(kept).select("Test_GUID").collect())
+    waiting = unpaired_steps(kept).collect()
+    assert all(per_test[w.Test_GUID] == w.n_steps for w in waiting)
+    assert per_test == merged + merged + Counter(w.Test_GUID for w in waiting)
+    last = {r.Test_GUID: (r.pos.partition, r.pos.offset) for r in kept.groupBy("Test_GUID").agg(
+        F.max(F.struct("partition", "offset")).alias("pos")).collect()}
+    assert all(last[w.Test_GUID] == (w.partition, w.offset) for w in waiting)
