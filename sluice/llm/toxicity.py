@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from heapq import nsmallest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +24,32 @@ from sluice.llm.common import annotated, sampled
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
-STEM = 4  # letters of a word start that count as a feature of their own
+STEMS = range(3, 8)  # a word's first letters count as features of their own, in these lengths
 BASE = -10.0  # log-odds of a sentence before its words count
 PRIOR = float(1 / (1 + np.exp(-BASE)))  # chance of a document without any evidence
 
 
 @dataclass
 class Model:
-    """Weights of whole words and of word starts of ``STEM`` letters."""
+    """Weights of whole words and of word starts."""
 
     words: dict[str, float]
     stems: dict[str, float]
 
+    def starts(self, words: set[str]) -> set[str]:
+        """Word starts in ``words`` that have a weight."""
+        return {s for n in {len(s) for s in self.stems} for s in {w[:n] for w in words if len(w) > n} & self.stems.keys()}
+
     def sentence(self, text: str) -> float:
         found = set(WORD.findall(text.lower()))
-        odds = BASE + sum(self.words.get(w, 0.0) for w in found) + sum(
-            self.stems.get(s, 0.0) for s in {w[:STEM] for w in found if len(w) > STEM})
+        odds = BASE + sum(self.words.get(w, 0.0) for w in found) + sum(map(self.stems.get, self.starts(found)))
         return 1 / (1 + np.exp(-odds))
 
     def document(self, text: str | None, report: float = 0.5) -> tuple[float, list[dict]]:
         """The document's score and the spans of sentences that score at least ``report``."""
         text = text or ""
         found = set(WORD.findall(text.lower()))
-        if found.isdisjoint(self.words) and {w[:STEM] for w in found}.isdisjoint(self.stems):
+        if found.isdisjoint(self.words) and not self.starts(found):
             return PRIOR, []
         clean, spans = 1 - PRIOR, []
         for m in SENTENCE.finditer(text):
@@ -58,7 +63,7 @@ class Model:
 
 def _features(sentence: str) -> set[tuple[str, bool]]:
     words = set(WORD.findall(sentence.lower()))
-    return {(w, False) for w in words} | {(w[:STEM], True) for w in words if len(w) > STEM}
+    return {(w, False) for w in words} | {(w[:n], True) for w in words for n in STEMS if len(w) > n}
 
 
 def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.3, penalty: float = 5e-6) -> Model:
@@ -70,7 +75,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.
         seen[int(label)].update(set().union(*bag))
     share = max(1.0, labels.sum()) / max(1.0, len(labels) - labels.sum())
     # Only what toxic documents have clearly more often can raise a sentence.
-    names = sorted(f for f, n in seen[1].items() if n >= 3 and n > 4 * share * seen[0][f])
+    names = sorted(f for f, n in seen[1].items() if n >= 3 and n > 25 * share * seen[0][f])
     if not names:
         return Model({}, {})
     index = {f: i for i, f in enumerate(names)}
@@ -98,6 +103,23 @@ def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.
     return Model({w: x for (w, stem), x in kept.items() if not stem}, {w: x for (w, stem), x in kept.items() if stem})
 
 
+def without_copies(texts: list[str]) -> list[int]:
+    """Places of the texts that aren't near copies of earlier ones.
+
+    Copies would lend weight to whatever words they share.  Texts count as
+    copies if they have the same two least-hashed long words under one of three hashes.
+    """
+    seen: set[tuple] = set()
+    kept = []
+    for i, text in enumerate(texts):
+        words = [w.encode() for w in set(WORD.findall(text.lower())) if len(w) > 6]
+        keys = {(salt, *nsmallest(2, (crc32(w, salt) for w in words))) for salt in (1, 2, 3)}
+        if seen.isdisjoint(keys):
+            kept.append(i)
+        seen |= keys
+    return kept
+
+
 def train(docs: DataFrame, labels: DataFrame, at_most: int = 12_000) -> Model:
     """Fit on about ``at_most`` labelled documents.
 
@@ -108,10 +130,8 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = 12_000) -> Model:
     chosen = F.broadcast(sampled(known, "doc_id", at_most))  # never more than the sample
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
     texts = [t or "" for t in rows["text"].to_pylist()]
-    # Copies would lend their weight to whatever words they share.
-    unique = {" ".join(sorted(set(WORD.findall(t.lower())))[:12]): i for i, t in enumerate(texts)}
-    toxic = rows["toxic"].to_pylist()
-    return fit([texts[i] for i in unique.values()], [toxic[i] for i in unique.values()])
+    toxic, unique = rows["toxic"].to_pylist(), without_copies(texts)
+    return fit([texts[i] for i in unique], [toxic[i] for i in unique])
 
 
 def score(docs: DataFrame, model: Model, report: float = 0.5, keep: list[str] | None = None) -> DataFrame:
