@@ -142,7 +142,8 @@ def slots(pages: DataFrame) -> DataFrame:
 
     parts = map_arrow(pages.select("host", "page_id", "html"), scan,
                       "host string, name string, pages bigint, times bigint, vector bigint, place bigint, letters bigint")
-    tags = parts.groupBy("host", "name").agg(*(F.sum(c).alias(c) for c in ("pages", "times", "vector", "place", "letters")))
+    tags = written(parts.groupBy("host", "name").agg(
+        *(F.sum(c).alias(c) for c in ("pages", "times", "vector", "place", "letters"))), "page-elements")
     body = tags.where("name = 'body' or name like 'body.%'").groupBy("host").agg(
         F.max("pages").alias("all_pages"), F.max("letters").alias("all_letters"))
     # A valid class: the same occurrence vector, once on each page of the host.

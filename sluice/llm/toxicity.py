@@ -69,27 +69,29 @@ def _features(sentence: str) -> set[tuple[str, bool]]:
 def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.3, penalty: float = 5e-6) -> Model:
     """Fit the noisy-or of sentence scores to document labels by gradient descent."""
     labels = np.array(labels, float)
-    bags = [[_features(s) for s in SENTENCE.findall(t.lower())] for t in texts]
-    seen = (Counter(), Counter())
-    for bag, label in zip(bags, labels):
-        seen[int(label)].update(set().union(*bag))
+    toxic = Counter(f for t, y in zip(texts, labels) if y for f in _features(t))
+    seen = {f: [n, 0] for f, n in toxic.items() if n >= 3}
+    for text, label in zip(texts, labels):
+        if not label:
+            for f in _features(text) & seen.keys():
+                seen[f][1] += 1
     share = max(1.0, labels.sum()) / max(1.0, len(labels) - labels.sum())
     # Only what toxic documents have clearly more often can raise a sentence.
-    names = sorted(f for f, n in seen[1].items() if n >= 3 and n > 25 * share * seen[0][f])
+    names = sorted(f for f, (n, clean) in seen.items() if n > 25 * share * clean)
     if not names:
         return Model({}, {})
     index = {f: i for i, f in enumerate(names)}
     cells, sentence, doc = [], [], []
-    for d, bag in enumerate(bags):
-        for features in bag:
-            if hits := [index[f] for f in features if f in index]:
+    for d, text in enumerate(texts):
+        for part in SENTENCE.findall(text):
+            if hits := [index[f] for f in _features(part) if f in index]:
                 cells += hits
                 sentence += [len(doc)] * len(hits)
                 doc.append(d)
     cells, sentence, doc = np.array(cells), np.array(sentence), np.array(doc)
     # Words that many toxic and hardly any clean documents hold start with full weight, as the
     # noisy-or alone would rest on one of several words that mostly come together.
-    weights = np.array([9.0 * (seen[1][f] >= 10 and seen[1][f] > 50 * share * seen[0][f]) for f in names])
+    weights = np.array([9.0 * (seen[f][0] >= 10 and seen[f][0] > 50 * share * seen[f][1]) for f in names])
     squares = np.full(len(names), 1e-8)
     for _ in range(rounds):
         score = 1 / (1 + np.exp(-BASE - np.bincount(sentence, weights[cells], len(doc))))
@@ -120,7 +122,7 @@ def without_copies(texts: list[str]) -> list[int]:
     return kept
 
 
-def train(docs: DataFrame, labels: DataFrame, at_most: int = 12_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, at_most: int = 8_000) -> Model:
     """Fit on about ``at_most`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Rows without a label or
