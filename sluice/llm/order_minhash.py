@@ -91,7 +91,7 @@ def with_next(df: DataFrame, id_column: str, columns: list[str], ties: str) -> D
     borrowers = {top: tops[(n + 1) % len(tops)][0] for n, (_, top) in enumerate(tops)}
     lent = F.lit(None).cast("int")
     if borrowers:
-        lent = F.create_map(*(F.lit(x) for pair in borrowers.items() for x in pair))[ranked]
+        lent = F.create_map(*(x for top, part in borrowers.items() for x in (F.lit(top).cast("bigint"), F.lit(part))))[ranked]
     dealt = df.withColumn("__part", group(0, len(cuts))).withColumn("__to", F.explode(F.array_compact(F.array(
         F.struct(F.lit(False).alias("lent"), F.col("__part").alias("part")),
         F.when(lent.isNotNull(), F.struct(F.lit(True).alias("lent"), lent.alias("part"))))))) \
