@@ -48,6 +48,13 @@ def sampled(df: DataFrame, column: str, at_most: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(column), F.lit("sample")), F.lit(1_000_000)) < share)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that Python holds few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def annotated(df: DataFrame, inputs: list[str], compute: Callable[..., list[pa.Array]], outputs: str,
               keep: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` with new columns that Python computes from ``inputs``, a batch at a time.
@@ -63,7 +70,7 @@ def annotated(df: DataFrame, inputs: list[str], compute: Callable[..., list[pa.A
     rows = df.select(row, *(F.col(f"`{c}`").alias(f"in{i}") for i, c in enumerate(inputs)))
 
     def scan(batches):
-        for batch in batches:
+        for batch in slices(batches):
             values = compute(*(batch[i + 1].to_pylist() for i in range(len(inputs))))
             yield pa.RecordBatch.from_arrays([batch[0], *values], ["row", *new.names])
 

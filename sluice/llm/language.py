@@ -66,6 +66,7 @@ class Model:
 
     def forget(self) -> None:
         self.grams, self.rows, self.bits = Grams(self.counts), {}, np.zeros((0, len(self.languages)))
+        self.costs = self.bits
 
     def learn(self, words: list[str]) -> None:
         """Add the code lengths of new words."""
@@ -76,7 +77,9 @@ class Model:
             places += [self.grams[data[max(0, i - ORDER):i + 1]] for i in range(1, len(data))]
             self.rows[word] = n
         if words:
-            self.bits = np.concatenate([self.bits, np.add.reduceat(np.array(self.grams.costs)[places], starts)])
+            if new := self.grams.costs[len(self.costs):]:
+                self.costs = np.concatenate([self.costs, new])
+            self.bits = np.concatenate([self.bits, np.add.reduceat(self.costs[places], starts)])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.common import map_arrow, written
+from sluice.llm.common import map_arrow, slices, written
 from sluice.llm.vocabulary import WORDS, Memory, byte_characters
 
 SIMPLE = "ɏ"  # up to here characters have one form and lower-case one by one
@@ -70,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer: WordTokenizer, size: int, end_id: i
     last = np.array([end_id], "<u4").tobytes()
 
     def scan(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = shared.value.encode(text or "") + last

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from sluice.llm.common import map_arrow, written
+from sluice.llm.common import map_arrow, slices, written
 
 GRAM = 32
 SHALLOW = 16
@@ -236,7 +236,7 @@ def repeated_runs(docs: DataFrame, length: int, group_runs: int = GROUP_RUNS) ->
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scan(batches):
-        for batch in batches:
+        for batch in slices(batches, 2500):
             texts = [x or b"" for x in batch["_bytes"].to_pylist()]
             runs = runs_of(batch["_id"].to_numpy(), batch["_text"].to_numpy(), texts, length)
             bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int64)
@@ -284,7 +284,7 @@ def windows_repeated(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame
     """Spans found by comparing the bytes of different runs that share an anchor."""
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches, 1000):
             out = []
             for key, text, data, needed in zip(*(batch[c].to_pylist() for c in ("_id", "_text", "_bytes", "needed"))):
                 for r in needed:
@@ -358,7 +358,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     names = [c for c in docs.columns if c not in ("kept", "removed")]
 
     def take_out(batches):
-        for batch in batches:
+        for batch in slices(batches, 1000):
             kept, removed = [], []
             for data, spans in zip(batch["_bytes"].to_pylist(), batch["_spans"].to_pylist()):
                 merged: list[dict] = []
