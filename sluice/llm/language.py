@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W\d_]+")
 ORDER = 4
 ALL = -1  # in a context's counts: all bytes that followed
 UNKNOWN = "und"
-REMEMBERED = 400_000  # words whose code lengths a worker keeps
+REMEMBERED = 300_000  # words whose code lengths a worker keeps
 
 
 class Grams(dict):

@@ -14,7 +14,7 @@ import re
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Unicode's white space, spelt out because libraries differ on the control characters 1C to 1F.
 SPACE = r"\t-\r \x85\xa0  -     　"
-REMEMBERED = 400_000  # parts whose results a worker keeps
+REMEMBERED = 300_000  # parts whose results a worker keeps
 
 
 class Memory(dict):
