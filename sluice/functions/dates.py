@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 ODATA_DATE = "^/Date\\((-?[0-9]{1,18})(\\+[0-9]{4})?\\)/\\z"
 
 _MS_PER_DAY = 86_400_000
-# Epoch milliseconds of 0001-01-01 and 9999-12-31, the range of a Spark date.
-_MIN_MS, _MAX_MS = -62_135_596_800_000, 253_402_214_400_000
+# First and last epoch millisecond of the years 1 to 9999, the range of a Spark date.
+_MIN_MS, _MAX_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def odata_date(text: Column | str) -> Column:

@@ -71,14 +71,26 @@ def parse(text: Column, schema: T.StructType) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object."""
-    return (text.isNotNull() & F.json_object_keys(text).isNotNull()
-            & parsed.getField(CORRUPT).isNull())
+    """True when ``text`` is one well-formed JSON object, with nothing before or after it.
+
+    The lenient reader behind ``from_json`` takes single quotes and stops at the
+    end of the first value.  As the only element of an array, the text has to
+    be strict JSON as a whole.
+    """
+    return (_only_value(text).startswith("OBJECT") & parsed.getField(CORRUPT).isNull())
+
+
+def _only_value(text: Column) -> Column:
+    """Type of the single strict JSON value in ``text``; empty text if there is none or more than one."""
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(values, "$[1]", "variant")
+    kind = F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant"))
+    return F.when(second.isNull(), F.coalesce(kind, F.lit(""))).otherwise(F.lit(""))
 
 
 def is_json(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed without error under the schema."""
-    return text.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return (_only_value(text) != "") & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
 
 
 def variant_text(v: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.session import ship_package, spread_for_python
+from sluice.session import ship_package
 
 
 def _py(v):
@@ -87,7 +87,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[Sequence[Any]]],
                 rows.extend(tuple(r) for r in fn(row))
             yield _to_batch(rows, out_schema)
 
-    return spread_for_python(df).mapInArrow(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 class Accumulator:
@@ -148,7 +148,7 @@ def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.Da
             out[name] = results
             yield out
 
-    partial = spread_for_python(df).mapInArrow(phase_one, partial_schema)
+    partial = df.mapInArrow(phase_one, partial_schema)
     merged = partial.groupBy(*keys).agg(F.collect_list("__acc").alias("__accs"))
     return merged.mapInPandas(phase_two, out_schema)
 

@@ -39,14 +39,21 @@ def build_session(app_name: str = "sluice", master: str | None = None,
     return spark
 
 
+def runs_locally(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there.  Only when nothing is set (a local
-    test run) is a fresh private folder created and registered.
+    A cluster must name a shared folder there.  Only a local session gets a
+    fresh private folder when nothing is set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not runs_locally(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="sluice-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -118,15 +125,3 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
-
-def spread_for_python(df):
-    """Round-robin a DataFrame over all task slots when it has fewer partitions than slots.
-
-    Python stages (pandas, Arrow) are CPU bound per row; a small input read as
-    one split would otherwise run them in a single task.  Large inputs
-    already have more splits than slots and pass through unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

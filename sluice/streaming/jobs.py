@@ -132,7 +132,7 @@ def start_dedup(readings: DataFrame, sink: str, checkpoint: str,
 
 
 def start_relay(records: DataFrame, checkpoint: str, target_path: str | None = None,
-                kafka: dict[str, str] | None = None, delay: str = "3 seconds",
+                kafka: dict[str, str] | None = None,
                 trigger: str | None = None) -> StreamingQuery:
     """Copy a topic so every record arrives exactly once, across restarts.
 
@@ -143,8 +143,8 @@ def start_relay(records: DataFrame, checkpoint: str, target_path: str | None = N
     at-least-once, so each record carries its source position as key for
     readers to deduplicate on.
     """
-    out = (records.withWatermark("timestamp", delay)
-           .dropDuplicates(["partition", "offset"])
+    # No watermark: it would drop records that arrive late instead of copying them.
+    out = (records.dropDuplicates(["partition", "offset"])
            .where(F.col("value").isNotNull())
            .select(F.col("partition").alias("source_partition"),
                    F.col("offset").alias("source_offset"), value_text("value").alias("value")))
@@ -307,8 +307,11 @@ def start_line_window_tagger(lines: DataFrame, tagged: str, rejects: str, checkp
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 
-def drain(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its error, or stop it after the timeout."""
+def drain(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes, and raise its error.
+
+    With ``timeout_seconds`` a query that takes longer is stopped.
+    """
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()

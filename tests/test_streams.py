@@ -116,7 +116,7 @@ def test_relay_exactly_once_across_restart(spark, data_dir):
                            trigger="availableNow"))
     got = spark.read.parquet(target)
     assert got.count() == got.select("source_partition", "source_offset").distinct().count()
-    assert _rows(got) == _rows(steps.topic_relay_exactly_once(spark, root))
+    assert _rows(got) == _rows(steps.relay_records(read_table(spark, root, "step_records")))
 
 
 def test_archive_stream_round_trip(spark, data_dir):

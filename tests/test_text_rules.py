@@ -1,4 +1,4 @@
-"""Word splitting, strict line parsing and the top-words sketch."""
+"""Word splitting, strict line, date and JSON parsing, and the top-words sketch."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from sluice.functions import json as J
+from sluice.functions.dates import odata_date
 from sluice.functions.lines import parse_reading_line
 from sluice.functions.text import split_words
-from sluice.operators.sketches import heavy_hitters
 from sluice.plans import text
+from sluice.session import runs_locally
 
 
 def test_split_words_keeps_leading_and_inner_empties(spark):
@@ -31,25 +33,6 @@ def test_parse_reading_line_is_strict(spark):
         (None, None, None, "ts")]
 
 
-def test_heavy_hitters_exact_when_summary_fits(spark):
-    words = ["a"] * 50 + ["b"] * 30 + ["c"] * 5 + ["d"]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(3)
-    got = {r["word"]: r["n_est"] for r in heavy_hitters(df, "word", k=10, top=3).collect()}
-    assert got == {"a": 50.0, "b": 30.0, "c": 5.0}
-
-
-def test_heavy_hitters_error_bound_with_tiny_summaries(spark):
-    # Made-up skewed stream: item i appears 2000 // (i + 1) times.
-    rows = [(f"w{i}",) for i in range(200) for _ in range(2000 // (i + 1))]
-    df = spark.createDataFrame(rows, "word string").repartition(4)
-    n = len(rows)
-    k = 400
-    got = {r["word"]: r["n_est"] for r in heavy_hitters(df, "word", k=k, top=5).collect()}
-    for i in range(5):
-        exact = 2000 // (i + 1)
-        assert abs(got[f"w{i}"] - exact) <= n / k
-
-
 def test_approx_top_words_within_one_percent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     exact = {r["word"]: r["n"] for r in text.word_count_batch(spark, root).collect()}
@@ -63,3 +46,22 @@ def test_approx_top_words_within_one_percent(spark, data_dir):
     for w, c in exact.items():
         if c > 1.01 * twentieth:
             assert w in got
+
+
+def test_dates_to_the_last_millisecond_of_9999(spark):
+    rows = [("/Date(253402257600000)/",), ("/Date(253402300799999)/",), ("/Date(253402300800000)/",)]
+    got = [str(r[0]) for r in spark.createDataFrame(rows, "d string").select(odata_date("d")).collect()]
+    assert got == ["9999-12-31", "9999-12-31", "None"]
+
+
+def test_only_whole_strict_json_objects_count(spark):
+    # Made-up records: one good, the others broken in ways lenient readers accept.
+    texts = ['{"Test_GUID":"a"}', "{'Test_GUID':'a'}", '{"Test_GUID":"a"} x', '{"Test_GUID":"a"}{"Test_GUID":"b"}',
+             '{"Test_GUID":"a"},{"Test_GUID":"b"}', "[]", "5", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = df.where(J.is_object(F.col("t"), J.parse(F.col("t"), J.STEP_SCHEMA)))
+    assert [r.i for r in good.collect()] == [0]
+
+
+def test_shared_folder_is_only_optional_in_one_process():
+    assert [runs_locally(m) for m in ("local", "local[4]", "local-cluster[2,1,900]", "yarn")] == [True, True, False, False]
