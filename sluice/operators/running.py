@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.prefix import Scan, chunk_width, ordered_scan
-from sluice.session import ship_package
 
 
 def running_sum(df: DataFrame, key: str, value: str, order: str = "seq",
@@ -112,11 +110,12 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, order: str =
     ``time`` must not decrease along ``order``.  Adds ``session`` (1-based per
     key).  A gap of exactly ``gap_seconds`` stays in the session.
     """
-    prev = ordered_scan(df, [key], [order], [Scan("__prev_time", "previous", F.col(time))])
+    width = chunk_width(df, order)  # measured once; the second scan's input is the whole first scan
+    prev = ordered_scan(df, [key], [order], [Scan("__prev_time", "previous", F.col(time))], width=width)
     gap = F.col(time).cast("double") - F.col("__prev_time").cast("double")
     starts = prev.withColumn(
         "__new", F.when(F.col("__prev_time").isNull() | (gap > F.lit(gap_seconds)), 1).otherwise(0))
-    numbered = ordered_scan(starts, [key], [order], [Scan("session", "sum", F.col("__new"))])
+    numbered = ordered_scan(starts, [key], [order], [Scan("session", "sum", F.col("__new"))], width=width)
     return numbered.drop("__prev_time", "__new")
 
 
@@ -135,67 +134,46 @@ def global_window(df: DataFrame, key: str, order: str, trigger: Column | int,
     return agg.where(fires)
 
 
-def _merge_top(values, n):
-    return sorted(values, reverse=True)[:n]
+def _running_maxima(df: DataFrame, value: str, n: int, names: Sequence[str], keys: Sequence[str],
+                    order: Sequence[str]) -> DataFrame:
+    """Add the ``n`` largest values so far as columns ``names``, the largest first.
+
+    A new value either becomes the largest and pushes the old one down, or goes
+    down itself.  So the smaller of the two is the next value for the second
+    place, whose running maximum is the second largest, and so on.
+    """
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = rows.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("__down", F.col(value))
+    for name in names[:n]:
+        before = F.max("__down").over(earlier)
+        df = df.withColumns({name: F.max("__down").over(so_far), "__before": before}).withColumn(
+            "__down", F.when(F.col("__before").isNotNull() & F.col("__down").isNotNull(),
+                             F.least("__down", "__before")))
+    return df.drop("__down", "__before")
 
 
 def running_top_n(df: DataFrame, key: str, value: str, n: int = 3, order: str = "seq",
                   rows_per_chunk: int | None = None) -> DataFrame:
     """Per row, the key's ``n`` largest values so far, descending, duplicates kept.
 
-    The top-n of a union is the top-n of the parts' top-n, so chunks are
-    summarised independently, each chunk gets the merged top-n of the key's
-    earlier chunks as a seed, and a pandas pass per ``(key, chunk)`` carries
-    the n values through the chunk's rows.  Returns ``order, key, top``.
+    The top-n of a union is the top-n of the parts' top-n.  So the running
+    maxima are taken within ``(key, chunk)``, each chunk's final ones are
+    carried over the key's chunks in the same way, and a row merges its own
+    chunk's values with those of the chunks before it.  Returns ``order, key, top``.
     """
-    ship_package(df.sparkSession)
     width = chunk_width(df, order, rows_per_chunk)
+    names = [f"__top{i}" for i in range(n)]
     rows = df.select(order, key, value).withColumn(
         "__chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-    def partial_top(batches):
-        # At most n values per (key, chunk) leave each task.
-        acc: dict = {}
-        for pdf in batches:
-            best = pdf.sort_values(value, ascending=False).groupby(
-                [key, "__chunk"], sort=False).head(n)
-            for (k, c), vals in best.groupby([key, "__chunk"], sort=False)[value]:
-                acc[(k, c)] = _merge_top(acc.get((k, c), []) + [int(v) for v in vals], n)
-        yield pd.DataFrame({key: [k for k, _ in acc], "__chunk": [c for _, c in acc],
-                            "top": list(acc.values())})
-
-    partial = rows.mapInPandas(partial_top, f"{key} string, __chunk bigint, top array<int>")
-    chunk_top = (partial.groupBy(key, "__chunk")
-                 .agg(F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, n)
-                      .alias("top")))
-
-    def seed_chunks(batches):
-        for pdf in batches:
-            keys_out, chunks_out, seeds_out = [], [], []
-            for k, chunks in zip(pdf[key], pdf["chunks"]):
-                acc: list = []
-                for c in sorted(chunks, key=lambda x: x["c"]):
-                    keys_out.append(k)
-                    chunks_out.append(c["c"])
-                    seeds_out.append(list(acc))
-                    acc = _merge_top(acc + list(c["top"]), n)
-            yield pd.DataFrame({key: keys_out, "__chunk": chunks_out, "seed": seeds_out})
-
-    per_key = chunk_top.groupBy(key).agg(
-        F.collect_list(F.struct(F.col("__chunk").alias("c"), F.col("top"))).alias("chunks"))
-    seeds = per_key.mapInPandas(seed_chunks, f"{key} string, __chunk bigint, seed array<int>")
-
-    def carry(batches):
-        current, acc = None, []
-        for pdf in batches:
-            tops = []
-            for k, c, seed, v in zip(pdf[key], pdf["__chunk"], pdf["seed"], pdf[value]):
-                if (k, c) != current:
-                    current = (k, c)
-                    acc = [int(x) for x in seed] if seed is not None else []
-                acc = _merge_top(acc + [int(v)], n)
-                tops.append(acc)
-            yield pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "top": tops})
-
-    seeded = (rows.join(seeds, [key, "__chunk"], "left")
-              .repartition(key, "__chunk").sortWithinPartitions(key, "__chunk", order))
-    return seeded.mapInPandas(carry, f"{order} bigint, {key} string, top array<int>")
+    rows = _running_maxima(rows, value, n, names, [key, "__chunk"], [order]).drop(value)
+    # Running maxima never fall, so a chunk's final ones are their maxima.
+    finals = rows.groupBy(key, "__chunk").agg(*(F.max(c).alias(c) for c in names))
+    finals = finals.select(key, "__chunk", F.posexplode(F.array(*names)).alias("__place", "__value"))
+    carried = _running_maxima(finals, "__value", n, names, [key], ["__chunk", "__place"])
+    carried = carried.where(F.col("__place") == n - 1).select(
+        key, "__chunk", F.lag(F.array(*names)).over(Window.partitionBy(key).orderBy("__chunk")).alias("__earlier"))
+    both = F.concat(F.array(*names), F.coalesce("__earlier", F.array()))
+    top = F.slice(F.sort_array(F.array_compact(both), asc=False), 1, n)
+    return rows.join(carried, [key, "__chunk"], "left").select(order, key, top.alias("top"))
