@@ -262,15 +262,11 @@ def enrich_changes(upserts: DataFrame, replies: DataFrame) -> dict[str, DataFram
     classified = LK.classify_replies(replies)
     details = LK.typed_details(LK.explode_results(classified))
     enriched = keyed.join(details, "request_key", "inner")
-    status = classified.select("request_key", "error")
-    failed = (keyed.join(status, "request_key", "left")
-              .where(F.col("error").isNotNull() | F.col("request_key").isNull())
-              .select("partition", "offset", "request_key",
-                      F.when(F.col("request_key").isNull(), F.lit("no serial number"))
-                      .otherwise(F.coalesce(F.col("error"), F.lit("no reply"))).alias("reason")))
-    failed = failed.unionByName(
-        keyed.join(status, "request_key", "left_anti").where(F.col("request_key").isNotNull())
-        .select("partition", "offset", "request_key", F.lit("no reply").alias("reason")))
+    status = classified.select("request_key", "error", F.lit(True).alias("answered"))
+    reason = (F.when(F.col("request_key").isNull(), F.lit("no serial number"))
+              .when(F.col("answered").isNull(), F.lit("no reply")).otherwise(F.col("error")))
+    failed = keyed.join(status, "request_key", "left").select(
+        "partition", "offset", "request_key", reason.alias("reason")).where(F.col("reason").isNotNull())
     return {"details": enriched, "failed": failed}
 
 
