@@ -8,6 +8,7 @@ import pytest
 
 from sluice.operators.running import running_top_n
 from sluice.plans.changes import enrich_changes
+from sluice.plans.steps import merge_steps_in_sql, register_pad_steps
 from sluice.sinks.archive import read_archive, write_archive
 from sluice.sinks.tables import merge_by_key, read_merged
 from tests.streams import new_dir
@@ -63,3 +64,21 @@ def test_failed_lookups_have_one_reason_each(spark):
     assert [r.offset for r in out["details"].collect()] == [0]
     assert {r.offset: r.reason for r in out["failed"].collect()} == {
         1: "http 500", 2: "bad body", 3: "no reply", 4: "no serial number"}
+
+
+def test_sql_merge_takes_strict_json_objects_only(spark):
+    # Made-up step values, some deliberately malformed.
+    good = ['{"Test_GUID":"g","Step":"1"}', '{"Test_GUID":"g","Step":2}']
+    bad = ["{'Test_GUID':'g'}", '{"Test_GUID":"g"} x', '{"Test_GUID":"g"},{"Test_GUID":"g"}', '[{"Test_GUID":"g"}]', "", None]
+    rows = [(0, i, None if v is None else bytearray(v.encode())) for i, v in enumerate([good[0], *bad, good[1]])]
+    records = spark.createDataFrame(rows, "partition int, offset bigint, value binary")
+    merged = merge_steps_in_sql(spark, records, new_dir("merged"), prefix="strict")
+    assert [(r.Test_GUID, r.Step, r.Test_GUID2, r.Step2) for r in merged.collect()] == [("g", "1", "g", "2")]
+
+
+def test_padding_function_is_a_plain_projection(spark):
+    register_pad_steps(spark, "widen_step")
+    out = spark.sql("SELECT p.* FROM VALUES ('g', '1', 'd', 'o', 'x', 'y', 'z') AS s(a, b, c, d, e, f, g), "
+                    "LATERAL widen_step(a, b, c, d, e, f, g) p")
+    assert [tuple(r) for r in out.collect()] == [("g", "1", "d", "o", "x", "y", "z", *[None] * 7)]
+    assert "Python" not in out._jdf.queryExecution().toString()
