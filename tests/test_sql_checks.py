@@ -90,6 +90,7 @@ def test_marks_job_matches_sql(spark, table_root, module, job, sql):
 CASES_STEPS = [
     ("steps", "step_topic_typed_table", "STEP_TOPIC_TYPED_TABLE_SQL"),
     ("steps", "merge_test_steps", "MERGE_TEST_STEPS_SQL"),
+    ("steps", "step_merge_restart", "MERGE_TEST_STEPS_SQL"),
     ("steps", "merge_test_steps_sql", "MERGE_TEST_STEPS_SQL_SQL"),
     ("steps", "step_pair_durations", "STEP_PAIR_DURATIONS_SQL"),
     ("steps", "pad_steps_udtf", "PAD_STEPS_UDTF_SQL"),
