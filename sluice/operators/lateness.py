@@ -27,11 +27,27 @@ ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
 TOO_LATE = "too_late"
 
+FIRST_SECOND, LAST_SECOND = -(1 << 63), (1 << 63) - 1  # 64-bit range
+
 
 def window_start_seconds(ts: Column | str, size: int) -> Column:
     """Start of the epoch-aligned, half-open ``size``-second window holding ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return ts - F.pmod(ts, F.lit(size))
+    return F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(size))), F.when(ts.isNotNull(), F.lit(FIRST_SECOND)))
+
+
+def window_end_seconds(start: Column, size: int) -> Column:
+    """End of the window; the largest 64-bit number if the end is beyond it."""
+    return F.coalesce(F.try_add(start, F.lit(size)), F.when(start.isNotNull(), F.lit(LAST_SECOND)))
+
+
+def bound_timestamp(seconds: Column) -> Column:
+    """A window bound as a timestamp; null outside the years 1 to 9999.
+
+    Such times come from readings in milliseconds or microseconds.  Their
+    windows are reported like others.
+    """
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
 
 
 def with_arrival_max(df: DataFrame, ts: str = "ts", order: Sequence[str] = ("seq",),
@@ -42,8 +58,12 @@ def with_arrival_max(df: DataFrame, ts: str = "ts", order: Sequence[str] = ("seq
 
 def lateness_class(m: Column, window_end: Column, delay: int, lateness: int = 0) -> Column:
     """``on_time``, ``late_accepted`` or ``too_late`` for a row of a window ending at ``window_end``."""
-    return (F.when(m.isNull() | (m < window_end + F.lit(delay)), F.lit(ON_TIME))
-            .when(m < window_end + F.lit(delay + lateness), F.lit(LATE_ACCEPTED))
+
+    def before_end(extra: int) -> Column:  # a sum beyond 64 bits is later than any time
+        return F.coalesce(m < F.try_add(window_end, F.lit(extra)), window_end.isNotNull())
+
+    return (F.when(m.isNull() | before_end(delay), F.lit(ON_TIME))
+            .when(before_end(delay + lateness), F.lit(LATE_ACCEPTED))
             .otherwise(F.lit(TOO_LATE)))
 
 
@@ -53,30 +73,31 @@ def classify_rows(df: DataFrame, size: int, delay: int, lateness: int = 0, ts: s
     tagged = with_arrival_max(df, ts=ts, order=order, **kw)
     ws = window_start_seconds(F.col(ts), size)
     return (tagged.withColumn("ws", ws)
-            .withColumn("we", F.col("ws") + F.lit(size))
+            .withColumn("we", window_end_seconds(F.col("ws"), size))
             .withColumn("class", lateness_class(F.col("M"), F.col("we"), delay, lateness)))
 
 
+def window_totals(on_time: DataFrame, key: str = "id", value: str = "vc") -> DataFrame:
+    """``n`` and ``sum_vc`` per key and window start ``ws``."""
+    return on_time.groupBy(key, "ws").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("bigint")).alias("sum_vc"))
+
+
+def report_columns(totals: DataFrame, size: int, key: str = "id") -> DataFrame:
+    return totals.select(key, bound_timestamp(F.col("ws")).alias("window_start"),
+                         bound_timestamp(window_end_seconds(F.col("ws"), size)).alias("window_end"), "n", "sum_vc")
+
+
 def windowed_report(df: DataFrame, key: str = "id", ts: str = "ts", value: str = "vc",
                     size: int = 15, delay: int = 3, **kw) -> DataFrame:
     """Per key and event-time window, count and total of the rows not dropped as late.
 
-    On a table the late test is exact per row (see the module docstring).  On
-    a stream the same function declares a watermark of ``delay`` seconds and
-    emits each window once it closes (append mode).
+    A streaming ``df`` (with arrival number ``seq``) is run over all that it
+    holds now, with the same result as a table.  To keep a stream running and
+    get each window once it closes, use :func:`sluice.streaming.windows.start_window_report`.
     """
     if df.isStreaming:
-        et = F.timestamp_seconds(F.col(ts)).alias("event_time")
-        return (df.select(key, value, et)
-                .withWatermark("event_time", f"{delay} seconds")
-                .groupBy(key, F.window("event_time", f"{size} seconds"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("bigint")).alias("sum_vc"))
-                .select(key, F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "n", "sum_vc"))
+        from sluice.streaming.windows import report_of_stream
+        rows = df.select("seq", F.col(key).alias("id"), F.col(ts).alias("ts"), F.col(value).alias("vc"))
+        return report_of_stream(rows, size, delay).withColumnRenamed("id", key)
     tagged = classify_rows(df, size, delay, 0, ts=ts, **kw)
-    return (tagged.where(F.col("class") == ON_TIME)
-            .groupBy(key, "ws")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("bigint")).alias("sum_vc"))
-            .select(key, F.timestamp_seconds("ws").alias("window_start"),
-                    F.timestamp_seconds(F.col("ws") + F.lit(size)).alias("window_end"),
-                    "n", "sum_vc"))
+    return report_columns(window_totals(tagged.where(F.col("class") == ON_TIME), key, value), size, key)

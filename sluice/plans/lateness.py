@@ -105,7 +105,7 @@ def classified_readings(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every valid reading with its window, lateness class and how far behind it arrived."""
     c = classified_readings(spark, root)
-    return c.select("seq", "id", F.timestamp_seconds("ws").alias("window_start"),
+    return c.select("seq", "id", L.bound_timestamp(F.col("ws")).alias("window_start"),
                     "class", (F.col("M") - F.col("ts")).alias("behind"))
 
 
@@ -113,7 +113,7 @@ def window_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The late output of the window job: readings too late even with 2 s lateness."""
     c = classified_readings(spark, root)
     return (c.where(F.col("class") == L.TOO_LATE)
-            .select("seq", "id", "ts", "vc", F.timestamp_seconds("ws").alias("window_start")))
+            .select("seq", "id", "ts", "vc", L.bound_timestamp(F.col("ws")).alias("window_start")))
 
 
 def late_rows_per_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +153,8 @@ def window_revisions(classified: DataFrame, size: int = WINDOW) -> DataFrame:
                        (F.coalesce(F.col("n0"), F.lit(0)) + F.col("k")).alias("n"),
                        (F.coalesce(F.col("s0"), F.lit(0)) + F.col("s")).alias("sum_vc")))
     both = first.unionByName(revised)
-    return both.select("id", F.timestamp_seconds("ws").alias("window_start"),
-                       F.timestamp_seconds(F.col("ws") + F.lit(size)).alias("window_end"),
+    return both.select("id", L.bound_timestamp(F.col("ws")).alias("window_start"),
+                       L.bound_timestamp(L.window_end_seconds(F.col("ws"), size)).alias("window_end"),
                        F.col("revision").cast("int").alias("revision"),
                        F.col("n").cast("bigint").alias("n"), "sum_vc")
 
@@ -168,7 +168,7 @@ def late_window_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The window job with its two outputs: revisions and the late side output."""
     c = classified_readings(spark, root)
     late = (c.where(F.col("class") == L.TOO_LATE)
-            .select("seq", "id", "ts", "vc", F.timestamp_seconds("ws").alias("window_start")))
+            .select("seq", "id", "ts", "vc", L.bound_timestamp(F.col("ws")).alias("window_start")))
     return {"main": window_revisions(c), "late": late}
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import tokens
-from sluice.operators.lateness import windowed_report
 from sluice.sinks.archive import write_archive
 from sluice.sources.topics import value_text
 from sluice.operators.prefix import Scan, ordered_scan
@@ -30,15 +29,6 @@ def _trigger(writer, trigger: str | None, seconds: int):
     return writer.trigger(processingTime=f"{seconds} seconds")
 
 
-def start_window_report(readings: DataFrame, sink: str, checkpoint: str, size: int = 15,
-                        delay: int = 3, trigger: str | None = None) -> StreamingQuery:
-    """Per-sensor event-time window report on a stream; each window is written once it closes."""
-    report = windowed_report(readings, size=size, delay=delay)
-    writer = (report.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
-
-
 def _batch_folder_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
@@ -272,41 +262,6 @@ def start_change_enrichment(records: DataFrame, replies: DataFrame, write, aside
     return _trigger(writer, trigger, trigger_seconds).start()
 
 
-def start_line_window_tagger(lines: DataFrame, tagged: str, rejects: str, checkpoint: str,
-                             size: int = 15, delay: int = 3, trigger: str | None = None
-                             ) -> StreamingQuery:
-    """Raw reading lines in, exact lateness tags out, bad lines aside; the job never stops on them.
-
-    Each micro-batch parses its lines, appends the bad ones with their
-    reason to ``rejects``, and tags the good ones against the largest event
-    time of all earlier good lines (:mod:`sluice.streaming.lateness`).
-    :func:`sluice.plans.text.report_from_tagged` turns the tags into the
-    window report; a window is final once its end plus the delay is behind.
-    """
-    from sluice.functions.lines import bad_lines, parse_lines
-    from sluice.streaming.lateness import _carried_max, tag_batch
-
-    log = f"{checkpoint.rstrip('/')}/carried_max"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_lines(batch).persist()
-        bad_lines(parsed).write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch={batch_id}")
-        good = parsed.where(F.col("reason").isNull()).select("seq", "id", "ts", "vc")
-        carried = _carried_max(good, log, batch_id)
-        tag_batch(good, carried, size, delay, 0).write.mode("overwrite").parquet(
-            f"{tagged.rstrip('/')}/batch={batch_id}")
-        top = good.agg(F.max("ts")).first()[0]
-        best = max([v for v in (carried, top) if v is not None], default=None)
-        if best is not None:
-            spark.createDataFrame([(batch_id, int(best))], "batch bigint, m bigint") \
-                .write.mode("append").parquet(log)
-        parsed.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
-
-
 def drain(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
     """Wait for an ``availableNow`` query to finish, however long it takes, and raise its error.
 

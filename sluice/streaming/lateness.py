@@ -21,16 +21,16 @@ or a single ordered topic partition.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.lateness import lateness_class, window_start_seconds
+from sluice.operators.lateness import lateness_class, window_end_seconds, window_start_seconds
 from sluice.operators.prefix import Scan, ordered_scan
 
 
-def _carried_max(batch: DataFrame, log: str, batch_id: int):
-    spark = batch.sparkSession
+def carried_max(spark: SparkSession, log: str, batch_id: int) -> int | None:
+    """Largest event time of all batches before ``batch_id``."""
     try:
         row = (spark.read.parquet(log).where(F.col("batch") < batch_id)
                .agg(F.max("m")).first())
@@ -39,6 +39,15 @@ def _carried_max(batch: DataFrame, log: str, batch_id: int):
         return None
 
 
+def log_max(batch: DataFrame, log: str, batch_id: int, carried: int | None, ts: str = "ts") -> int | None:
+    """Log and return the largest event time up to and including this batch."""
+    top = batch.agg(F.max(ts)).first()[0]
+    best = max((v for v in (carried, top) if v is not None), default=None)
+    if best is not None:
+        batch.sparkSession.createDataFrame([(batch_id, int(best))], "batch bigint, m bigint").write.mode("append").parquet(log)
+    return best
+
+
 def tag_batch(batch: DataFrame, carried, size: int, delay: int, lateness: int,
               ts: str = "ts", order: str = "seq") -> DataFrame:
     """Classify one micro-batch given the largest event time of all earlier batches."""
@@ -46,7 +55,7 @@ def tag_batch(batch: DataFrame, carried, size: int, delay: int, lateness: int,
     m = F.greatest(F.col("__m"), F.lit(carried).cast("bigint")) if carried is not None else F.col("__m")
     ws = window_start_seconds(F.col(ts), size)
     return (within.withColumn("M", m).drop("__m")
-            .withColumn("ws", ws).withColumn("we", F.col("ws") + F.lit(size))
+            .withColumn("ws", ws).withColumn("we", window_end_seconds(F.col("ws"), size))
             .withColumn("class", lateness_class(F.col("M"), F.col("we"), delay, lateness)))
 
 
@@ -57,16 +66,11 @@ def start_lateness_tagger(rows: DataFrame, sink: str, checkpoint: str, size: int
     log = f"{checkpoint.rstrip('/')}/carried_max"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        carried = _carried_max(batch, log, batch_id)
+        carried = carried_max(batch.sparkSession, log, batch_id)
         batch = batch.persist()
         tagged = tag_batch(batch, carried, size, delay, lateness, ts, order)
         tagged.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
-        top = batch.agg(F.max(ts)).first()[0]
-        best = max([v for v in (carried, top) if v is not None], default=None)
-        if best is not None:
-            spark.createDataFrame([(batch_id, int(best))], "batch bigint, m bigint") \
-                .write.mode("append").parquet(log)
+        log_max(batch, log, batch_id, carried, ts)
         batch.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import changes as C
@@ -14,7 +15,7 @@ from sluice.plans.udx import KEYED_STATE_SCHEMA, alert_with_top_levels
 from sluice.sinks.archive import read_archive
 from sluice.sinks.tables import merge_by_key, read_merged
 from sluice.sources.tables import READINGS_SCHEMA, TOPIC_SCHEMA, read_table
-from sluice.streaming import jobs
+from sluice.streaming import jobs, windows
 from sluice.streaming.state import keyed_process_stream
 from tests.streams import drain, new_dir, read_stream, stage
 
@@ -27,19 +28,32 @@ def _rows(df):
     return Counter(_freeze(tuple(r)) for r in df.collect())
 
 
-def test_window_report_stream_equals_table_when_nothing_is_late(spark):
-    # Made-up in-order readings of three sensors, then one far-future row that closes all windows.
-    rows = [(i, f"s{i % 3}", 1_700_000_000 + i, i % 50, None) for i in range(300)]
-    rows.append((10_000, "s0", 1_700_100_000, 1, None))
-    df = spark.createDataFrame(rows, READINGS_SCHEMA)
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_window_report_stream_equals_table(spark, data_dir, files):
+    df = read_table(spark, os.path.join(data_dir, "sf0.01"), "readings").dropna(subset=["id", "ts", "vc"])
+    src = new_dir("src")
+    stage(df, src, files, "seq")
+    got = lateness.windowed_report(read_stream(spark, src, df.schema))
+    assert _rows(got) == _rows(lateness.windowed_report(df))
+
+
+def test_windows_are_written_once_they_close(spark):
+    # Made-up readings: the window from 0 to 15 closes with the reading at 18, in the third file.
+    rows = [(1, "a", 1, 5), (2, "a", 17, 1), (3, "a", 14, 6), (4, "b", 18, 2), (5, "a", 2, 9), (6, "b", 20, 3)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
     src, out, ck = new_dir("src"), new_dir("out"), new_dir("ck")
-    stage(df, src, 4, "seq")
-    drain(jobs.start_window_report(read_stream(spark, src, READINGS_SCHEMA), out, ck,
-                                   trigger="availableNow"))
-    got = _rows(spark.read.parquet(out).where(F.col("window_start") < "2023-11-16"))
-    table = lateness.windowed_report(df.drop("ingest_time"), size=15, delay=3)
-    assert got == _rows(table.where(F.col("window_start") < "2023-11-16").select(
-        *spark.read.parquet(out).columns))
+
+    def run(start, stop):
+        stage(df, src, 3, "seq", start, stop)
+        drain(windows.start_window_report(read_stream(spark, src, df.schema), out, ck, trigger="availableNow"))
+        return sorted((r.id, r.window_start.second, r.n, r.sum_vc) for r in windows.read_window_report(spark, out).collect())
+
+    assert run(0, 1) == []
+    windows.write_open_windows(spark, out, ck)  # taken back when the stream goes on
+    assert run(1, 2) == [("a", 0, 2, 11)]
+    assert run(2, 3) == [("a", 0, 2, 11)]
+    windows.write_open_windows(spark, out, ck)
+    assert _rows(windows.read_window_report(spark, out)) == _rows(lateness.windowed_report(df))
 
 
 def test_word_counts_survive_restart(spark, data_dir):
@@ -180,24 +194,16 @@ def test_step_merge_stream_equals_table(spark, data_dir):
     assert _rows(got) == _rows(steps.merged_steps(spark, root)["merged"])
 
 
-def test_line_window_report_stream_sets_bad_lines_aside(spark):
-    # Made-up raw lines in time order, with bad lines mixed in, then a far-future line.
-    lines = []
-    for i in range(200):
-        lines.append((2 * i, f"s{i % 3},{1_700_000_000 + i},{i % 40}"))
-        if i % 17 == 0:
-            lines.append((2 * i + 1, "id,ts,vc" if i % 2 else f"s1, {i},1"))
-    lines.append((10_000, "s0,1700100000,1"))
-    df = spark.createDataFrame(lines, "seq bigint, line string")
-    src, out, ck = new_dir("src"), new_dir("out"), new_dir("ck")
-    stage(df, src, 4, "seq")
-    report = text.line_window_report(read_stream(spark, src, df.schema))
-    q = (report.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-         .trigger(availableNow=True).start())
-    drain(q)
-    got = spark.read.parquet(out).where(F.col("window_start") < "2023-11-16")
-    exp = text.line_window_report(df).where(F.col("window_start") < "2023-11-16")
-    assert _rows(got) == _rows(exp.select(*got.columns))
+def test_line_window_report_survives_bad_lines_and_huge_times(spark):
+    # Made-up raw lines: bad ones, one with its time in microseconds, and both ends of the 64-bit range.
+    lines = [f"s{i % 3},{1_700_000_000 + i},{i % 40}" for i in range(60)]
+    lines[10:10] = ["id,ts,vc", "s1, 5,1", "", f"s1,{-(1 << 63)},4"]
+    lines += ["s0,1700000100000000,7", f"s0,{(1 << 63) - 1},8", "s0,1700000060,1"]
+    root = new_dir("lines")
+    spark.createDataFrame(list(enumerate(lines)), "seq bigint, line string").write.parquet(f"{root}/reading_lines.parquet")
+    got = text.line_stream_window_report(spark, root).collect()
+    assert sum(r.n for r in got) == 62  # the last line and the one from long ago are too late
+    assert sorted(r.sum_vc for r in got if r.window_start is None) == [7, 8]
 
 
 def test_line_load_is_replay_safe(spark, data_dir):
