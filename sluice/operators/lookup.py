@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from typing import Callable, Iterator
 
@@ -36,10 +37,16 @@ def request_key(serial: Column | str) -> Column:
 
 
 def request_url(template: str, key: Column | str) -> Column:
-    """Fill ``{key}`` in a caller's URL template with the URL-encoded request key."""
+    """Fill ``{key}`` in a caller's URL template with the percent-encoded request key."""
     key = F.col(key) if isinstance(key, str) else key
     head, _, tail = template.partition("{key}")
-    return F.concat(F.lit(head), F.url_encode(key), F.lit(tail))
+    encoded = F.replace(F.replace(F.url_encode(key), F.lit("+"), F.lit("%20")), F.lit("%7E"), F.lit("~"))
+    return F.concat(F.lit(head), encoded, F.lit(tail))
+
+
+def filled_url(template: str, key: str) -> str:
+    """The same URL as :func:`request_url`, for one key."""
+    return template.replace("{key}", urllib.parse.quote(key, safe="*"))
 
 
 def lookup_recorded(keys: DataFrame, replies: DataFrame, key: str = "request_key") -> DataFrame:
@@ -53,8 +60,7 @@ def http_fetcher(url_template: str, user: str | None = None, password: str | Non
     """A GET fetcher with Basic auth and certificate verification; returns (status, body)."""
 
     def fetch(key: str) -> tuple[int, str]:
-        url = url_template.replace("{key}", urllib.request.quote(key))
-        req = urllib.request.Request(url, method="GET")
+        req = urllib.request.Request(filled_url(url_template, key), method="GET")
         if user is not None:
             token = base64.b64encode(f"{user}:{password}".encode()).decode()
             req.add_header("Authorization", f"Basic {token}")

@@ -215,20 +215,23 @@ def start_line_load(lines: DataFrame, write, rejects: str, checkpoint: str,
                     trigger_seconds: int = 3, trigger: str | None = None) -> StreamingQuery:
     """Parse raw reading lines and append the good rows batch by batch through ``write``.
 
-    Bad lines go to the ``rejects`` folder with seq, line and reason; the job
-    never stops on them.  Batches are replay safe (see :mod:`sluice.sinks.jdbc`).
+    Bad lines go to ``<rejects>/batch=<id>`` with seq, line and reason; the job
+    never stops on them.  They are written first, so that nothing stands between
+    the good rows and their marker (see :mod:`sluice.sinks.jdbc`).
     """
     from sluice.functions.lines import bad_lines, good_lines, parse_lines
     from sluice.sinks.jdbc import replay_safe
 
-    def load(batch: DataFrame) -> None:
+    append = replay_safe(write, f"{checkpoint.rstrip('/')}/written")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).persist()
-        write(good_lines(parsed))
-        bad_lines(parsed).write.mode("append").parquet(rejects)
+        bad_lines(parsed).write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch={batch_id}")
+        append(good_lines(parsed), batch_id)
         parsed.unpersist()
 
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(replay_safe(load, f"{checkpoint.rstrip('/')}/written")))
+              .foreachBatch(load))
     return _trigger(writer, trigger, trigger_seconds).start()
 
 
@@ -240,25 +243,27 @@ def start_change_enrichment(records: DataFrame, replies: DataFrame, write, aside
     Per micro-batch: envelopes of ``table`` are split into upserts and
     deletes; upserts are looked up (``replies`` stands for the service) and
     their typed detail rows appended through ``write``; deletes and failed
-    lookups go to ``aside`` with a reason.  Batches are replay safe.
+    lookups go to ``<aside>/batch=<id>`` with a reason.  Batches are replay safe.
     """
     from sluice.functions.json import DETAIL_FIELDS
     from sluice.operators.changes import delete_rows, envelopes, split_changes
     from sluice.plans.changes import enrich_changes
     from sluice.sinks.jdbc import replay_safe
 
-    def run(batch: DataFrame) -> None:
+    append = replay_safe(write, f"{checkpoint.rstrip('/')}/written")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
         parts = split_changes(envelopes(batch), table)
         out = enrich_changes(parts["upserts"], replies)
-        write(out["details"].select(*DETAIL_FIELDS))
         failed = out["failed"].select("partition", "offset", "request_key", "reason")
         deletes = delete_rows(parts["deletes"]).select(
             "partition", "offset", F.lit(None).cast("string").alias("request_key"),
             F.lit("delete").alias("reason"))
-        failed.unionByName(deletes).write.mode("append").parquet(aside)
+        failed.unionByName(deletes).write.mode("overwrite").parquet(f"{aside.rstrip('/')}/batch={batch_id}")
+        append(out["details"].select(*DETAIL_FIELDS), batch_id)
 
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(replay_safe(run, f"{checkpoint.rstrip('/')}/written")))
+              .foreachBatch(run))
     return _trigger(writer, trigger, trigger_seconds).start()
 
 

@@ -221,7 +221,7 @@ def test_line_load_is_replay_safe(spark, data_dir):
     from sluice.sinks.jdbc import replay_safe
     replay_safe(write, f"{ck}/written")(spark.read.parquet(table), 0)
     assert _rows(spark.read.parquet(table)) == _rows(text.load_reading_lines(spark, root))
-    assert _rows(spark.read.parquet(rejects)) == _rows(text.reading_line_rejects(spark, root))
+    assert _rows(spark.read.parquet(rejects).drop("batch")) == _rows(text.reading_line_rejects(spark, root))
 
 
 def test_change_enrichment_stream(spark, data_dir):

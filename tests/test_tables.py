@@ -7,6 +7,7 @@ import random
 import pytest
 
 from sluice.operators.running import running_top_n
+from sluice.operators.steps import kept_steps
 from sluice.plans.changes import enrich_changes
 from sluice.plans.steps import merge_steps_in_sql, register_pad_steps
 from sluice.sinks.archive import read_archive, write_archive
@@ -82,3 +83,13 @@ def test_padding_function_is_a_plain_projection(spark):
                     "LATERAL widen_step(a, b, c, d, e, f, g) p")
     assert [tuple(r) for r in out.collect()] == [("g", "1", "d", "o", "x", "y", "z", *[None] * 7)]
     assert "Python" not in out._jdf.queryExecution().toString()
+
+
+def test_quarantined_steps_have_their_reason(spark):
+    # Made-up step values, most of them deliberately unusable.
+    values = [b'{"Test_GUID":"g"}', None, b'{"Test_GUID":"\xff"}', b"[1]", b'{"Step":"1"}', b'{"Test_GUID":7}', b'{"Test_GUID":"Test GUID"}']
+    rows = [(0, i, None if v is None else bytearray(v), None) for i, v in enumerate(values)]
+    parts = kept_steps(spark.createDataFrame(rows, "partition int, offset bigint, value binary, timestamp timestamp"))
+    assert [r.offset for r in parts["kept"].collect()] == [0]
+    assert {r.offset: r.reason for r in parts["quarantine"].collect()} == {
+        1: "null value", 2: "invalid utf-8", 3: "not a json object", 4: "no Test_GUID", 5: "no Test_GUID"}
