@@ -1,20 +1,20 @@
 """Main text of web pages, found through the template that a host's pages share.
 
 Markup that a template writes occurs equally often on each page, whatever the
-article says.  So the tags of all pages of a host are grouped by their
-occurrence vectors (how often each page has them); a group that holds both ends
-of an element is a valid class, and the places of the classes show how they
-nest.  The innermost element of such a class that still holds most of the
-host's text outside menus, adverts and the like is the slot of the main text.
-
-An occurrence vector is kept as a sum of hashes of (page, count), so a host
-with any number of pages costs one row for each tag and task.
+article says.  An element that can be the slot of the main text occurs as often
+as the page itself: once on each page that has it.  Of the elements in this
+class that are on most pages of a host and hold most of their text outside
+menus, adverts and the like, the innermost one is the slot; an ``article`` among
+them goes first.
+
+Only sums are kept, so a host with any number of pages costs one row for each
+element name and task.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -62,8 +62,12 @@ def elements(html: str):
 
 
 def walk(html: str):
-    """Text with the elements around it: ``(names of open elements, text or None)``; None starts an element or block."""
-    stack: list[tuple[str, str]] = []
+    """Text with the elements around it: ``(open elements, text or None)``; None starts an element or block.
+
+    An element is its tag, its tag with class and id, and its place among the elements of the page.
+    """
+    stack: list[tuple[str, str, int]] = []
+    place = 0
     for kind, value, named in elements(html):
         if kind == "text":
             yield stack, value
@@ -71,7 +75,8 @@ def walk(html: str):
         if kind == "open":
             if value == "body":
                 stack.clear()  # the end of the head may be missing
-            stack.append((value, f"{value}.{named}" if named else value))
+            place += 1
+            stack.append((value, f"{value}.{named}" if named else value, place))
         elif kind == "close":
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == value), None)
             if depth is not None:  # an end without a start is ignored, missing ends are added
@@ -79,44 +84,52 @@ def walk(html: str):
         yield stack, None
 
 
-def _outside(stack: list[tuple[str, str]], slot: str) -> bool:
+def _outside(stack: list[tuple[str, str, int]], slot: str | None = None) -> bool:
     """Whether text here is part of a menu, advert, comment or the like within ``slot``."""
     return any(tag in SILENT or tag in AROUND or (name != tag and name != slot and NOISE.search(name.partition(".")[2]))
-               for tag, name in stack)
+               for tag, name, _ in stack)
 
 
 def main_text(html: str | None, slot: str | None = None) -> str:
-    """Blocks of text within ``slot`` (an article); without such an element, all text outside menus and the like."""
-    slot = slot or ARTICLE
-    inside, rest = [], []
+    """Blocks of text within ``slot``; if it holds less than half of the text outside menus and the like, all of that."""
+    parts, inside, total = [], 0, 0
     for stack, text in walk(html or ""):
         if text is None:
-            text = " "
-        elif _outside(stack, slot):
-            continue
-        rest.append(text)
-        if any(name == slot or tag == slot for tag, name in stack):
-            inside.append(text)
-    text = inside if any(not t.isspace() for t in inside) else rest
-    return " ".join(unescape("".join(text)).split())
-
-
-def occurrences(html: str) -> dict[str, list[int]]:
-    """For each element name of a page: times it occurs, place of its first start, letters of main text in it."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    place, depth = 0, 0
+            parts.append((True, " "))
+        elif not _outside(stack, slot):
+            within = any(slot == tag or slot == name for tag, name, _ in stack)
+            parts.append((within, text))
+            letters = 0 if text.isspace() else len(text)
+            total += letters
+            inside += letters * within
+    whole = 2 * inside <= total
+    return " ".join(unescape("".join(text for within, text in parts if within or whole)).split())
+
+
+def occurrences(html: str) -> dict[str, tuple[int, int, int]]:
+    """For each element name of a page: times it occurs, place of its first start, 1 if it holds most of the main text.
+
+    An element counts under its tag and under its tag with class and id, which
+    may name the single page.  The page itself has an empty name; a page
+    without main text has no elements.
+    """
+    times: Counter[str] = Counter()
+    letters: Counter[str] = Counter()
+    first: dict[str, int] = {}
+    last = 0
     for stack, text in walk(html):
         if text is None:
-            if len(stack) > depth:
-                place += 1
-                entry = found[stack[-1][1]]
-                entry[0] += 1
-                entry[1] = entry[1] or place
-            depth = len(stack)
-        elif stack and not text.isspace() and not _outside(stack, ""):
-            for name in {name for _, name in stack}:
-                found[name][2] += len(text)
-    return found
+            if stack and stack[-1][2] > last:
+                last = stack[-1][2]
+                for name in set(stack[-1][:2]):
+                    times[name] += 1
+                    first.setdefault(name, last)
+        elif not text.isspace() and not _outside(stack):
+            for name in {""}.union(*(element[:2] for element in stack)):
+                letters[name] += len(text)
+    if not letters:
+        return {}
+    return {"": (1, 0, 1)} | {name: (n, first[name], int(2 * letters[name] > letters[""])) for name, n in times.items()}
 
 
 def host(url: str = "url"):
@@ -128,39 +141,33 @@ def slots(pages: DataFrame) -> DataFrame:
 
     def scan(batches):
         for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
-            for site, page, html in zip(*(batch[c].to_pylist() for c in ("host", "page_id", "html"))):
-                for name, (times, place, letters) in occurrences(html or "").items():
+            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+            for site, html in zip(*(batch[c].to_pylist() for c in ("host", "html"))):
+                for name, (times, place, holds) in occurrences(html or "").items():
                     entry = sums[site, name]
-                    vector = hash((page, times)) & 0xFFFFFFFFFF
-                    for i, x in enumerate((1, times, vector, place, letters)):
+                    for i, x in enumerate((1, times, place, holds)):
                         entry[i] += x
-            columns = list(zip(*((*key, *entry) for key, entry in sums.items()))) or [()] * 7
+            columns = list(zip(*((*key, *entry) for key, entry in sums.items()))) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.string() if i < 2 else pa.int64()) for i, c in enumerate(columns)],
-                ["host", "name", "pages", "times", "vector", "place", "letters"])
+                ["host", "name", "pages", "times", "place", "holds"])
 
-    parts = map_arrow(pages.select("host", "page_id", "html"), scan,
-                      "host string, name string, pages bigint, times bigint, vector bigint, place bigint, letters bigint")
+    parts = map_arrow(pages.select("host", "html"), scan,
+                      "host string, name string, pages bigint, times bigint, place bigint, holds bigint")
     tags = written(parts.groupBy("host", "name").agg(
-        *(F.sum(c).alias(c) for c in ("pages", "times", "vector", "place", "letters"))), "page-elements")
-    body = tags.where("name = 'body' or name like 'body.%'").groupBy("host").agg(
-        F.max("pages").alias("all_pages"), F.max("letters").alias("all_letters"))
-    # A valid class: the same occurrence vector, once on each page of the host.
-    classes = (tags.join(body, "host").where("pages = all_pages and times = pages")
-               .groupBy("host", "vector", "all_letters")
-               .agg(F.collect_list(F.struct("place", "name", "letters")).alias("class")))
-    # Nested elements start later; the innermost one with most of the text is the slot.
-    inner = classes.select("host", F.expr("array_max(filter(class, x -> 2 * x.letters > all_letters))").alias("found"))
-    given = tags.where(F.regexp_extract("name", r"^\w+", 0) == ARTICLE).select("host").distinct()
-    return inner.where("found is not null").join(given, "host", "left_anti").select("host", F.col("found.name").alias("slot"))
+        *(F.sum(c).alias(c) for c in ("pages", "times", "place", "holds"))), "page-elements")
+    sites = tags.where("name = ''").select("host", F.col("pages").alias("all_pages"))
+    valid = tags.join(sites, "host").where("name <> '' and times = pages and 2 * pages > all_pages and 2 * holds > pages")
+    # Nested elements start later.
+    inner = F.max_by("name", F.struct(F.regexp_extract("name", r"^\w+", 0) == ARTICLE, F.col("place") / F.col("pages"), "name"))
+    return valid.groupBy("host").agg(inner.alias("slot"))
 
 
 def extract(pages: DataFrame, broadcast_hosts: int = 50_000) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
 
-    An ``article`` element names the slot itself; other hosts get theirs from
-    their template.  Character references are decoded, white space in a block
+    Each host's template gives the slot of the text; a page whose slot holds
+    less than half of its text gives all text outside menus and the like.  Character references are decoded, white space in a block
     becomes one space, and blocks are joined by one.  A null page or one
     without text gives an empty text.  Up to ``broadcast_hosts`` slots are sent
     to all tasks; beyond that, pages are joined to them by host.

@@ -164,6 +164,20 @@ def test_main_text_of_pages(spark):
     assert found == {1: text, 2: text, 3: text, 4: "", 5: ""}
 
 
+def page_texts(spark, *pages):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(pages)]
+    found = templates.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_an_article_teaser_does_not_replace_the_text(spark):
+    # Made-up pages: the text sits in a div, and some pages also have a short article.
+    story = '<body><div class="story"><p>{0} long story of many words</p></div><div class="more">See also</div>{1}</body>'
+    teaser = "<article>Read on</article>"
+    assert page_texts(spark, story.format("One", teaser), story.format("Two", teaser), story.format("Three", "")) == [
+        f"{n} long story of many words" for n in ("One", "Two", "Three")]
+
+
 def test_byte_bpe_matches_a_known_encoder_and_decodes(spark):
     import tiktoken
 
