@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, that is with a language."""
+    """Documents with letters, that is with a language, be it one the labels name or not."""
     found = language.identify(docs, language.train(docs))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

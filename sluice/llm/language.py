@@ -24,7 +24,8 @@ from sluice.llm.common import annotated, sampled
 WORD = re.compile(r"[^\W\d_]+")
 ORDER = 4
 ALL = -1  # in a context's counts: all bytes that followed
-UNKNOWN = "und"
+UNKNOWN = "und"  # no letters
+UNLEARNT = "mis"  # letters, but no language was learnt to compare them with
 REMEMBERED = 300_000  # words whose code lengths a worker keeps
 
 
@@ -90,7 +91,7 @@ class Model:
         out = []
         for found in words:
             if not found or not self.languages:
-                out.append((UNKNOWN, 0.0))
+                out.append((UNLEARNT if found else UNKNOWN, 0.0))
                 continue
             bits = self.bits[list(map(self.rows.__getitem__, found))].sum(0)
             best = int(bits.argmin())
@@ -130,7 +131,8 @@ def identify(docs: DataFrame, model: Model, keep: list[str] | None = None) -> Da
 
     ``score`` is the chance of the named language if all learnt ones are as
     likely beforehand.  A text that is null or has no letter is ``und``, with
-    score 0; of equal code lengths the first language in the alphabet wins.
+    score 0; of equal code lengths the first language in the alphabet wins.  If
+    the model learnt no language, a text with letters is ``mis``, with score 0.
     ``keep`` names the columns to carry along (all).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import (byte_bpe, common, components, language, order_minhash, packing, pivots, repeats, simhash,
                         templates, toxicity, vocabulary, wordpiece)
 
@@ -202,6 +203,12 @@ def test_language_of_unseen_texts(spark, data_dir):
     assert {tuple(r)[2:] for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 %%", None), (3, None, None), (4, "中文", None)], DOCS + ", lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_top_matches_equal_brute_force(spark):
     pick = np.random.default_rng(10)
     vectors = pick.integers(-60, 60, (500, 8)).astype(float)
