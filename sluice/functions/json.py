@@ -51,7 +51,7 @@ STEP_SCHEMA = _with_corrupt([T.StructField(f, T.VariantType() if f == "Test_GUID
 
 ROW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in ROW_FIELDS])
 
-ENVELOPE_SCHEMA = _with_corrupt([
+ENVELOPE_SCHEMA = T.StructType([
     T.StructField("before", ROW_SCHEMA), T.StructField("after", ROW_SCHEMA),
     T.StructField("source", T.StructType([T.StructField(n, t) for n, t in SOURCE_FIELDS])),
     T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
@@ -70,6 +70,21 @@ def parse(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _OPTIONS)
 
 
+def typed_object(text: Column, schema: T.StructType) -> Column:
+    """The strict JSON object in ``text`` under ``schema``; null if there is none.
+
+    Whole numbers are read as text and cast afterwards, so a field of an
+    unexpected type is converted or null and the other fields stay.
+    """
+    def as_text(t: T.DataType) -> T.DataType:
+        if isinstance(t, T.StructType):
+            return T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in t.fields])
+        return T.StringType() if isinstance(t, T.LongType) else t
+
+    return F.when(_only_value(text).startswith("OBJECT"),
+                  F.from_json(text, as_text(schema), {"mode": "PERMISSIVE"}).try_cast(schema))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one well-formed JSON object, with nothing before or after it.
 

@@ -18,12 +18,13 @@ ROW_NAMES = [n for n, _ in J.ROW_FIELDS]
 
 
 def envelopes(records: DataFrame) -> DataFrame:
-    """Distinct records whose value is a JSON envelope: ``partition, offset, timestamp, e``."""
-    text = utf8_or_null("value")
-    parsed = J.parse(text, J.ENVELOPE_SCHEMA)
-    out = distinct_records(records).select("partition", "offset", "timestamp", text.alias("__t"),
-                                           parsed.alias("e"))
-    return out.where(J.is_json(F.col("__t"), F.col("e"))).drop("__t")
+    """Distinct records whose value is a JSON envelope: ``partition, offset, timestamp, e``.
+
+    A field of an unexpected type is converted or null; its envelope stays.
+    """
+    e = J.typed_object(utf8_or_null("value"), J.ENVELOPE_SCHEMA)
+    return (distinct_records(records).select("partition", "offset", "timestamp", e.alias("e"))
+            .where(F.col("e").isNotNull()))
 
 
 def of_table(env: DataFrame, table: str) -> DataFrame:

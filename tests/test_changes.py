@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import odata_date
+from sluice.operators import changes as C
 from sluice.operators import lookup as LK
 
 
@@ -106,3 +107,15 @@ def test_latest_field_values_on_odd_replies(spark):
     assert got == {("A", "VOLT"): ("230 V", "A1", "k1", 3),
                    ("A", "LEAK"): ("2 g/a", "A6", "k2", 2),
                    ("B", "VOLT"): ("100 V", "B1", "k5", 1)}
+
+
+def test_envelopes_with_wrongly_typed_fields_stay(spark):
+    # Made-up envelopes; the last three are not one JSON object.
+    form = '{"before":%s,"after":{"ID":%s,"Serial_Number":"s","Create_Time":%s},"source":{"table":"t"},"op":"c","ts_ms":%s}'
+    values = [form % ("null", "1", "5", "7"), form % ("null", '"2"', '"5"', '"7"'), form % ('"odd"', "3", '"noon"', "[7]"),
+              form % ("null", "4", "5", "7") + " and more", "[" + form % ("null", "5", "5", "7") + "]", "6"]
+    records = spark.createDataFrame([(0, i, dt.datetime(2025, 1, 1), v.encode()) for i, v in enumerate(values)],
+                                    "partition int, offset bigint, timestamp timestamp, value binary")
+    rows = C.after_rows(C.split_changes(C.envelopes(records), "t")["upserts"]).collect()
+    assert sorted((r.offset, r.ID, r.Serial_Number, r.Create_Time, r.ts_ms) for r in rows) == [
+        (0, 1, "s", 5, 7), (1, 2, "s", 5, 7), (2, 3, "s", None, None)]
