@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,10 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\w[^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][\w:-]
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title", "textarea", "select"}
-#: Elements around the article.
-AROUND = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
+#: Elements beside the article.
+BESIDE = {"nav", "header", "footer", "aside", "button", "dialog", "menu"}
 #: Elements that hold other blocks; only these are followed.
-HOLDERS = {"article", "main", "section", "div", "body", "table", "ul", "ol"} | AROUND | SILENT
+HOLDERS = {"article", "main", "section", "div", "body", "table", "ul", "ol", "form"} | BESIDE | SILENT
 #: Elements within a line; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "mark", "q", "s", "samp",
           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "ins", "del", "label", "img"}
@@ -38,6 +39,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "
 NOISE = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe"
                    r"|comments?|respond|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|related|widget)(?:$|[-_ ])", re.I)
 ARTICLE = "article"
+HIDDEN = -1
+FRAME = 3
 
 
 def elements(html: str):
@@ -61,12 +64,16 @@ def elements(html: str):
         yield "text", html[at:], ""
 
 
-def walk(html: str):
-    """Text with the elements around it: ``(open elements, text or None)``; None starts an element or block.
+class Element(NamedTuple):
+    tag: str
+    name: str  # the tag with class and id
+    place: int  # among the elements of the page
+    area: int  # place of the innermost menu, advert, comment or the like around it or at it; 0 outside them, HIDDEN if never main text
 
-    An element is its tag, its tag with class and id, and its place among the elements of the page.
-    """
-    stack: list[tuple[str, str, int]] = []
+
+def walk(html: str):
+    """Text with the elements around it: ``(open elements, text or None)``; None starts an element or block."""
+    stack: list[Element] = []
     place = 0
     for kind, value, named in elements(html):
         if kind == "text":
@@ -76,34 +83,58 @@ def walk(html: str):
             if value == "body":
                 stack.clear()  # the end of the head may be missing
             place += 1
-            stack.append((value, f"{value}.{named}" if named else value, place))
+            area = stack[-1].area if stack else 0
+            if value in SILENT or value in BESIDE:
+                area = HIDDEN
+            elif area != HIDDEN and value != "body" and (value == "form" or NOISE.search(named)):
+                area = place
+            stack.append(Element(value, f"{value}.{named}" if named else value, place, area))
         elif kind == "close":
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == value), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == value), None)
             if depth is not None:  # an end without a start is ignored, missing ends are added
                 del stack[depth:]
         yield stack, None
 
 
-def _outside(stack: list[tuple[str, str, int]], slot: str | None = None) -> bool:
-    """Whether text here is part of a menu, advert, comment or the like within ``slot``."""
-    return any(tag in SILENT or tag in AROUND or (name != tag and name != slot and NOISE.search(name.partition(".")[2]))
-               for tag, name, _ in stack)
+def main_area(letters: dict[int, int], holders: set[int]) -> int:
+    """The area of a page's main text, given the letters in each and the areas that hold other elements.
+
+    That is the one outside menus and the like, unless an element marked as
+    such holds others and has over ``FRAME`` times as much text of its own: then
+    it is a frame around the page, such as a form or ``<div class="no-sidebar">``.
+    """
+    largest = max(holders & letters.keys(), key=letters.get, default=0)
+    return largest if letters.get(largest, 0) > FRAME * letters.get(0, 0) else 0
 
 
 def main_text(html: str | None, slot: str | None = None) -> str:
-    """Blocks of text within ``slot``; if it holds less than half of the text outside menus and the like, all of that."""
-    parts, inside, total = [], 0, 0
+    """Blocks of text within ``slot``, without menus and the like in it.
+
+    If the slot holds less than half of the text beside it, the page's other
+    main text is taken too.
+    """
+    parts: list[tuple[int | None, bool, str]] = []
+    letters: Counter[int] = Counter()
+    inside: Counter[int] = Counter()
+    holders: set[int] = set()
     for stack, text in walk(html or ""):
         if text is None:
-            parts.append((True, " "))
-        elif not _outside(stack, slot):
-            within = any(slot == tag or slot == name for tag, name, _ in stack)
-            parts.append((within, text))
-            letters = 0 if text.isspace() else len(text)
-            total += letters
-            inside += letters * within
-    whole = 2 * inside <= total
-    return " ".join(unescape("".join(text for within, text in parts if within or whole)).split())
+            parts.append((None, True, " "))
+            holders.update(e.area for e in stack[-2:-1])
+            continue
+        area = stack[-1].area if stack else 0
+        if area == HIDDEN:
+            continue
+        # What is marked around the slot does not count, only what is marked within it.
+        within = any(e.area == area and slot in (e.tag, e.name) for e in stack)
+        parts.append((area, within, text))
+        if not text.isspace():
+            letters[area] += len(text)
+            if within:
+                inside[area] += len(text)
+    whole = 2 * inside.total() <= max(letters[area] for area in (0, *inside))
+    main = main_area(letters, holders)
+    return " ".join(unescape("".join(text for area, within, text in parts if within or (whole and area == main))).split())
 
 
 def occurrences(html: str) -> dict[str, tuple[int, int, int]]:
@@ -114,22 +145,25 @@ def occurrences(html: str) -> dict[str, tuple[int, int, int]]:
     without main text has no elements.
     """
     times: Counter[str] = Counter()
-    letters: Counter[str] = Counter()
+    letters: dict[int, Counter[str]] = defaultdict(Counter)
     first: dict[str, int] = {}
+    holders: set[int] = set()
     last = 0
     for stack, text in walk(html):
         if text is None:
-            if stack and stack[-1][2] > last:
-                last = stack[-1][2]
-                for name in set(stack[-1][:2]):
+            if stack and stack[-1].place > last:
+                last = stack[-1].place
+                holders.update(e.area for e in stack[-2:-1])
+                for name in {stack[-1].tag, stack[-1].name}:
                     times[name] += 1
                     first.setdefault(name, last)
-        elif not text.isspace() and not _outside(stack):
-            for name in {""}.union(*(element[:2] for element in stack)):
-                letters[name] += len(text)
-    if not letters:
+        elif not text.isspace() and (area := stack[-1].area if stack else 0) != HIDDEN:
+            for name in {""}.union(*((e.tag, e.name) for e in stack if e.area == area)):
+                letters[area][name] += len(text)
+    main = letters[main_area({area: held[""] for area, held in letters.items()}, holders)]
+    if not main:
         return {}
-    return {"": (1, 0, 1)} | {name: (n, first[name], int(2 * letters[name] > letters[""])) for name, n in times.items()}
+    return {"": (1, 0, 1)} | {name: (n, first[name], int(2 * main[name] > main[""])) for name, n in times.items()}
 
 
 def host(url: str = "url"):

@@ -179,6 +179,30 @@ def test_an_article_teaser_does_not_replace_the_text(spark):
         f"{n} long story of many words" for n in ("One", "Two", "Three")]
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<body class="has-sidebar">', "</body>"), ('<body><div class="content no-sidebar">', "</div></body>"), ("<body><form>", "</form></body>"),
+    ('<body><p>Slogan</p><form><div class="no-sidebar">', "</div></form></body>")])
+@pytest.mark.parametrize("tag", ["article", "div", ""])
+def test_marks_around_the_text_do_not_drop_it(spark, opening, closing, tag):
+    # Made-up pages, one with long comments.
+    start, end = (f"<{tag}>", f"</{tag}>") if tag else ("", "")
+    page = opening + "<nav>Menu</nav>" + start + "<p>{} long story of many words</p>" + end + '<div class="comments">{}</div>' + closing
+    assert page_texts(spark, page.format("One", "Yes"), page.format("Two", "No"), page.format("Three", "So true")) == [
+        f"{n} long story of many words" for n in ("One", "Two", "Three")]
+
+
+def test_menus_and_adverts_alone_are_no_text(spark):
+    page = '<body><nav><ul>Menu</ul></nav><div class="ad">Buy</div><article></article><footer>Imprint</footer></body>'  # made up
+    assert page_texts(spark, page) == [""]
+
+
+def test_long_comments_do_not_replace_a_short_text(spark):
+    # Made-up pages.
+    page = '<body><article>{} short story</article><div class="comments">' + "Me too. " * 3 + "</div></body>"
+    assert page_texts(spark, page.format("One"), page.format("Two"), page.format("Three").replace("Me too. ", "Me too. " * 50)) == [
+        f"{n} short story" for n in ("One", "Two", "Three")]
+
+
 def test_byte_bpe_matches_a_known_encoder_and_decodes(spark):
     import tiktoken
 
