@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 PLACE_BITS = 24  # low bits of a selected value: the place of its word
 PLACES = (1 << PLACE_BITS) - 1
+#: Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+LONGEST = 32  # characters of a word; each further one counts as a word
+#: Where words end: at white space, around unspaced characters, and within long runs.
+BETWEEN = (rf"[\s\p{{Z}}\x85]+|(?<=[{UNSPACED}])(?=[^\s\p{{Z}}\x85])|(?<=[^\s\p{{Z}}\x85])(?=[{UNSPACED}])"
+           rf"|(?<=[^\s\p{{Z}}\x85]{{{LONGEST}}})(?=[^\s\p{{Z}}\x85])")
 
 
 def _hashed(value: Column, place: Column) -> Column:
@@ -37,13 +43,14 @@ def _occurrence(ordered: Column, value: Column, at: Column) -> Column:
 def signature(df: DataFrame, text: str, output: str, words: int = 3, selected: int = 64) -> DataFrame:
     """Add ``output``: up to ``selected`` 32-bit hashes of neighbouring selected word sequences.
 
-    Words end at single spaces; the last ones of a text start shorter
-    sequences, so that every text has at least one.
+    Words end at white space; text without any is taken character by
+    character, so that an edit changes only the sequences around it.  The last
+    words of a text start shorter sequences, so that every text has at least one.
     """
     split, ordered, least = (f"__{output}_{x}" for x in ("words", "ordered", "least"))
     place_last = 64 - PLACE_BITS - 1
     return (
-        df.withColumn(split, F.split(text, " "))
+        df.withColumn(split, F.split(text, BETWEEN))
         .withColumn(ordered, F.sort_array(F.transform(split, lambda w, i: _hashed(
             F.xxhash64(w, *(F.get(F.col(split), i + n) for n in range(1, words))), i))))
         .withColumn(least, F.slice(F.sort_array(F.transform(ordered, lambda v, i: _hashed(

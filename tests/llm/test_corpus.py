@@ -110,6 +110,16 @@ def test_fingerprints_follow_the_order_of_words(spark):
     assert prints[900] == prints[901] != ""
 
 
+@pytest.mark.parametrize("letters, between", [("天地玄黄宇宙洪荒日月盈昃辰宿列张", ""), ("กขคงจฉชซญฎฏฐณดตถ", ""), ("abcdefghijkl", ""), ("abcdefgh", "\n"), ("abcdefgh", "\t")])
+def test_fingerprints_of_texts_without_spaces(spark, letters, between):
+    pick = random.Random(12)
+    words = ["".join(pick.choices(letters, k=4)) for _ in range(300)]
+    text, edited = between.join(words), between.join(words[:150] + ["".join(pick.choices(letters, k=3))] + words[151:])
+    row = order_minhash.signature(order_minhash.signature(
+        spark.createDataFrame([(text, edited)], "a string, b string"), "a", "x"), "b", "y")
+    assert row.select(order_minhash.likeness(F.col("x"), F.col("y"))).first()[0] > 0.7
+
+
 def test_next_rows_cross_ranges(spark):
     ids = random.Random(6).sample(range(10_000), 300)
     df = spark.createDataFrame([(i, str(i)) for i in ids], DOCS).repartition(5)
