@@ -34,6 +34,7 @@ from sluice.llm.common import map_arrow, slices, written
 GRAM = 32
 SHALLOW = 16
 SEGMENT = 1 << 20  # bytes handled at once; the low bits of a window key hold a position in it
+LONGEST = (1 << 16) - 1  # length of a passage at most, so that places in it fit two bytes
 LAST_ID = (1 << 63) - 1
 GROUP_RUNS = 50_000  # default number of runs at one anchor before their windows are split by anchor offset
 
@@ -114,7 +115,7 @@ def _segments(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, lis
 
 
 RUN = np.dtype([("anchor", "u8"), ("content", "u8"), ("id", "i8"), ("text", "i8"), ("start", "i8"),
-                ("windows", "u1"), ("offset", "u1"), ("again", "?")])
+                ("windows", "u2"), ("offset", "u2"), ("again", "?")])
 
 
 def runs_of(ids: np.ndarray, hashes: np.ndarray, texts: list[bytes], length: int) -> np.ndarray:
@@ -214,15 +215,16 @@ def _repeated(table: pa.Table, length: int):
     ids, begin = table["id"].to_numpy()[run], table["start"].to_numpy()[run] + inside
     # Windows with different anchor offsets can't be equal, so the offset is part of the group.
     offset = table["offset"].to_numpy()[run] - inside
-    same = equal_windows(data, starts[run] + inside, group[run] * 256 + offset, length)
+    same = equal_windows(data, starts[run] + inside, group[run] * (LONGEST + 1) + offset, length)
     order = np.lexsort((begin, ids, same))
     head = np.flatnonzero(_heads(same[order]))
     first = order[np.repeat(head, np.diff(np.append(head, len(order))))]
     again = np.zeros(len(run), bool)
     again[order] = (ids[order] != ids[first]) | (begin[order] != begin[first])
     hit = np.flatnonzero(again)
-    joined = ~_heads(run[hit], hit - np.arange(len(hit))) if len(hit) else np.zeros(0, bool)
-    left = np.flatnonzero(~joined)
+    if not len(hit):
+        return (np.zeros(0, np.int64),) * 4
+    left = np.flatnonzero(_heads(run[hit], hit - np.arange(len(hit))))
     right = np.append(left[1:], len(hit)) - 1
     return ids[hit[left]], table["text"].to_numpy()[run[hit[left]]], begin[hit[left]], begin[hit[right]] + length
 
@@ -343,8 +345,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     ``removed`` holds non-touching ``{start, stop}`` byte ranges in order.  A
     null text becomes an empty one, a null id comes after all others.  Rows that
     share an id are one document's versions: text at the same place of both is
-    no repeat.  Texts shorter than ``length`` bytes are never touched.
+    no repeat.  Texts shorter than ``length`` bytes are never touched.  ``length``
+    is 33 to 65,535.
     """
+    if not GRAM < length <= LONGEST:
+        raise ValueError(f"length must be {GRAM + 1} to {LONGEST}, not {length}")
     keyed = docs.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_ID)).alias("_id"),
                         F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("_bytes"),
                         F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("_row"))
