@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sluice.llm.common import annotated
-from sluice.llm.vocabulary import BETWEEN, SPACE, Memory, parse_ranks
+from sluice.llm.vocabulary import BETWEEN, Memory, parse_ranks
 
-#: How a text is cut before merging: English endings, letters, digits, other signs, white space.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-           rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: The published split pattern of the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 60  # rank of a pair that doesn't join
 

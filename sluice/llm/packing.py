@@ -37,11 +37,13 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(data)
         tokenizer.encode_special_tokens = True  # their strings are ordinary text
         names = {b: c for c, b in byte_characters().items()}
+        ids = [n.to_bytes(4, "little") for n in range(tokenizer.get_vocab_size())]
         find = regex.compile(WORDS).findall
 
         def word(text: str) -> bytes:
-            tokens = tokenizer.model.tokenize("".join(map(names.__getitem__, text.encode())))
-            return np.array([t.id for t in tokens], "<u4").tobytes()
+            if not text.isascii() or not text.isprintable():
+                text = text.encode().decode("latin-1").translate(names)
+            return b"".join([ids[t.id] for t in tokenizer.model.tokenize(text)])
 
         def part(text: str) -> bytes:
             if text and max(text) > SIMPLE:

@@ -12,24 +12,28 @@ import re
 
 #: Where a space stands between two characters that aren't white space.
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-#: Unicode's white space, spelt out because libraries differ on the control characters 1C to 1F.
-SPACE = r"\t-\r \x85\xa0  -     　"
-REMEMBERED = 300_000  # parts whose results a worker keeps
+REMEMBERED = 200_000  # parts that a worker collects before it forgets those it didn't meet again
 
 
 class Memory(dict):
-    """Results by part, computed when first asked for and dropped when there are too many."""
+    """Results by part, computed when first asked for.
+
+    There are two generations.  When the newer one is full, the older one goes,
+    so that frequent parts stay however many rare ones come by.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, part):
-        self[part] = result = self.compute(part)
+        older = self.older
+        self[part] = result = older[part] if part in older else self.compute(part)
         return result
 
     def trim(self) -> None:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
 
 
@@ -45,5 +49,5 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-#: How the lower-case word vocabulary cuts a text; white space is dropped.
-WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
+#: The published split pattern of the lower-case word vocabulary; what it doesn't match is dropped.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
