@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, language, order_minhash, packing, pivots, repeats, simhash, templates, toxicity, wordpiece
+from sluice.llm import byte_bpe, collocations, first_fit, language, order_minhash, packing, pivots, repeats, simhash, templates, toxicity, wordpiece
 from sluice.llm.common import crc_remainder, documents
 
 HELD_OUT = 2  # remainder (modulo 4) of the rows no model learns from
@@ -94,3 +94,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of each document's tokens in sequences of 2048."""
     return packing.pack(documents(spark, root), packing.load_tokenizer(tokenizer_file("word_bpe_49k.json")))
+
+
+def group_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document's byte-level tokens in sequences of 2048, packed first fit in random groups."""
+    return first_fit.pack(documents(spark, root), first_fit.load_tokenizer(tokenizer_file("byte_bpe_50k.json")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts are most bound to each other."""
+    return collocations.collocations(documents(spark, root), least=100, best=2000)

@@ -53,6 +53,39 @@ def test_repeats_match_brute_force(spark, group_runs):
     assert order((r.doc_id, bytes(r.kept)) for r in found.collect()) == order(without_repeats(rows, 100))
 
 
+@pytest.mark.parametrize("length", [33, 100, 300, 500])
+def test_repeats_of_other_lengths(spark, length):
+    pick = random.Random(length)
+    shared = "".join(pick.choices("abcdefgh ", k=length + 40))
+    rows = [(i, "".join(pick.choices("abcdefgh ", k=pick.randint(0, 300))) + shared[:pick.choice([70, length, length + 40])]
+             + "".join(pick.choices("abcdefgh ", k=pick.randint(0, 300)))) for i in range(12)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOCS), length).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows, length)
+
+
+def test_a_shared_passage_that_is_too_short_stays(spark):
+    shared = "this passage of seventy bytes stands in each of the six short documents"[:70]
+    rows = [(i, f"{i} begins {i * 7919} {shared} ends {i * 104729} {i}" * (1 + i % 2)) for i in range(6)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows, 100)
+
+
+def test_repeats_reject_lengths_that_do_not_fit(spark):
+    for length in (32, 70_000):
+        with pytest.raises(ValueError):
+            repeats.remove_repeats(spark.createDataFrame([], DOCS), length)
+
+
+def test_the_token_memory_keeps_frequent_parts(monkeypatch):
+    monkeypatch.setattr(vocabulary, "REMEMBERED", 10)
+    asked = []
+    memory = vocabulary.Memory(lambda part: asked.append(part) or part * 2)
+    for i in range(100):
+        assert memory["often"] == "oftenoften" and memory[str(i)] == str(i) * 2
+        memory.trim()
+    assert asked.count("often") == 1 and len(memory) + len(memory.older) < 30
+
+
 def test_repeats_in_a_text_longer_than_a_segment(spark):
     pick = random.Random(5)
     text = "".join(pick.choices("abcdefgh ", k=repeats.SEGMENT + 5000))
