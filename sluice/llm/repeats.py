@@ -22,6 +22,7 @@ share an anchor and travel as one run.  Then:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -238,10 +239,13 @@ def repeated_runs(docs: DataFrame, length: int, group_runs: int = GROUP_RUNS) ->
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scan(batches):
+        turn = count(int(np.random.default_rng().integers(buckets)))
         for batch in slices(batches, 2500):
             texts = [x or b"" for x in batch["_bytes"].to_pylist()]
             runs = runs_of(batch["_id"].to_numpy(), batch["_text"].to_numpy(), texts, length)
             bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int64)
+            # What is known to be a repeat needn't meet its kind: copies of one text don't crowd a bucket.
+            bucket[runs["again"]] = -1 - next(turn) % buckets
             order = np.argsort(bucket, kind="stable")
             names, at = np.unique(bucket[order], return_index=True)
             parts = np.split(runs[order], at[1:]) if len(names) else []
@@ -263,7 +267,7 @@ def repeated_runs(docs: DataFrame, length: int, group_runs: int = GROUP_RUNS) ->
         runs = runs[np.argsort(runs["anchor"], kind="stable")]
         head = np.flatnonzero(_heads(runs["anchor"]))
         size = np.diff(np.append(head, len(runs)))
-        runs = runs[np.repeat(size > 1, size)]
+        runs = runs[np.repeat(size > 1, size) | runs["again"]]
         runs = runs[np.lexsort((runs["start"], runs["id"], runs["content"], runs["anchor"]))]
         again = runs["again"] | _after_first(runs)
         # Different runs at one anchor: the first of each sends its bytes.
