@@ -22,7 +22,6 @@ share an anchor and travel as one run.  Then:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -239,13 +238,14 @@ def repeated_runs(docs: DataFrame, length: int, group_runs: int = GROUP_RUNS) ->
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scan(batches):
-        turn = count(int(np.random.default_rng().integers(buckets)))
         for batch in slices(batches, 2500):
             texts = [x or b"" for x in batch["_bytes"].to_pylist()]
             runs = runs_of(batch["_id"].to_numpy(), batch["_text"].to_numpy(), texts, length)
             bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int64)
             # What is known to be a repeat needn't meet its kind: copies of one text don't crowd a bucket.
-            bucket[runs["again"]] = -1 - next(turn) % buckets
+            # The bucket follows from the rows, so that a task that runs again deals them out alike.
+            again = runs["again"]
+            bucket[again] = -1 - (runs["text"][again][:1].astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             names, at = np.unique(bucket[order], return_index=True)
             parts = np.split(runs[order], at[1:]) if len(names) else []
@@ -350,7 +350,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     null text becomes an empty one, a null id comes after all others.  Rows that
     share an id are one document's versions: text at the same place of both is
     no repeat.  Texts shorter than ``length`` bytes are never touched.  ``length``
-    is 33 to 65,535.
+    is 33 to 65,535.  ``docs`` should be a stored table, or one whose rows keep
+    their order when a lost task is run again.
     """
     if not GRAM < length <= LONGEST:
         raise ValueError(f"length must be {GRAM + 1} to {LONGEST}, not {length}")
