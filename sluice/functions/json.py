@@ -6,11 +6,11 @@ JSON string as is and any other JSON value as its JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
+_END = "_end"
 
 # The seven text fields of a test-step record, in record order.
 STEP_FIELDS = ["Test_GUID", "Step", "Test_step_definition", "Operator", "Date", "Time", "Timestamp"]
@@ -41,13 +41,9 @@ DETAIL_FIELDS = ["SerialNumber", "UserName", "PostingDate", "ObjectId", "StartEx
 DATE_FIELDS = ["PostingDate", "StartExecutionDate", "AdditemDate", "EntryDateOfConfirmation"]
 
 
-def _with_corrupt(fields: list[T.StructField]) -> T.StructType:
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-
-
 # Test_GUID is parsed as a variant so one parse also tells whether it is a JSON string.
-STEP_SCHEMA = _with_corrupt([T.StructField(f, T.VariantType() if f == "Test_GUID" else T.StringType())
-                             for f in STEP_FIELDS])
+STEP_SCHEMA = T.StructType([T.StructField(f, T.VariantType() if f == "Test_GUID" else T.StringType())
+                            for f in STEP_FIELDS])
 
 ROW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in ROW_FIELDS])
 
@@ -59,53 +55,44 @@ ENVELOPE_SCHEMA = T.StructType([
 
 DETAIL_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in DETAIL_FIELDS])
 
-REPLY_SCHEMA = _with_corrupt([
+REPLY_SCHEMA = T.StructType([
     T.StructField("d", T.StructType([T.StructField("results", T.ArrayType(DETAIL_SCHEMA))]))])
 
-_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+# The reader takes single quotes and NaN unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` with a corrupt-record field, so malformed text is recognisable."""
-    return F.from_json(text, schema, _OPTIONS)
+def _as_text(t: T.DataType) -> T.DataType:
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in t.fields])
+    return T.StringType() if isinstance(t, T.LongType) else t
 
 
-def typed_object(text: Column, schema: T.StructType) -> Column:
-    """The strict JSON object in ``text`` under ``schema``; null if there is none.
-
-    Whole numbers are read as text and cast afterwards, so a field of an
-    unexpected type is converted or null and the other fields stay.
-    """
-    def as_text(t: T.DataType) -> T.DataType:
-        if isinstance(t, T.StructType):
-            return T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in t.fields])
-        return T.StringType() if isinstance(t, T.LongType) else t
+def pair_schema(schema: T.StructType) -> T.ArrayType:
+    """Type of the array that :func:`with_object` reads: the object and the mark after it."""
+    return T.ArrayType(T.StructType(_as_text(schema).fields + [T.StructField(_END, T.StringType())]))
 
-    return F.when(_only_value(text).startswith("OBJECT"),
-                  F.from_json(text, as_text(schema), {"mode": "PERMISSIVE"}).try_cast(schema))
 
+def with_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Add ``name``: the strict JSON object that ``text`` is as a whole, under ``schema``; null if it is none.
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object, with nothing before or after it.
+    Spark's reader stops at the end of the first value.  The text is therefore
+    read as the first element of an array whose second one is a mark made from
+    the text: only if both come out is there one value with nothing before or after
+    it.  Whole numbers are read as text and cast afterwards, so a field of an
+    unexpected type is converted or null and the other fields stay; of repeated
+    fields the last one counts.
 
-    The lenient reader behind ``from_json`` takes single quotes and stops at the
-    end of the first value.  As the only element of an array, the text has to
-    be strict JSON as a whole.
+    Each text is parsed once.  ``explode`` keeps the optimizer from copying the
+    parse into every filter and column that uses it.
     """
-    return (_only_value(text).startswith("OBJECT") & parsed.getField(CORRUPT).isNull())
-
-
-def _only_value(text: Column) -> Column:
-    """Type of the single strict JSON value in ``text``; empty text if there is none or more than one."""
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    second = F.try_variant_get(values, "$[1]", "variant")
-    kind = F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant"))
-    return F.when(second.isNull(), F.coalesce(kind, F.lit(""))).otherwise(F.lit(""))
-
-
-def is_json(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed without error under the schema."""
-    return (_only_value(text) != "") & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), pair_schema(schema), STRICT)
+    read = df.select("*", F.struct(F.ltrim(text, F.lit(" \t\r\n")).startswith("{").alias("object"), mark.alias("mark")).alias("__text"),
+                     F.explode(F.array(pair)).alias("__pair"))
+    whole = F.col("__text.object") & (F.size("__pair") == 2) & (F.get("__pair", 1)[_END] == F.col("__text.mark"))
+    value = F.when(whole, F.get("__pair", 0).dropFields(_END))
+    return read.withColumn(name, value if _as_text(schema) == schema else value.try_cast(schema)).drop("__text", "__pair")
 
 
 def variant_text(v: Column) -> Column:

@@ -22,9 +22,8 @@ def envelopes(records: DataFrame) -> DataFrame:
 
     A field of an unexpected type is converted or null; its envelope stays.
     """
-    e = J.typed_object(utf8_or_null("value"), J.ENVELOPE_SCHEMA)
-    return (distinct_records(records).select("partition", "offset", "timestamp", e.alias("e"))
-            .where(F.col("e").isNotNull()))
+    read = J.with_object(distinct_records(records), utf8_or_null("value"), J.ENVELOPE_SCHEMA, "e")
+    return read.select("partition", "offset", "timestamp", "e").where(F.col("e").isNotNull())
 
 
 def of_table(env: DataFrame, table: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.lateness import bound_timestamp, window_start_seconds
 from sluice.operators.prefix import Scan, ordered_scan
 
 LEFT, RIGHT = "left", "right"
@@ -61,15 +62,15 @@ def tumbling_window_join(left: DataFrame, right: DataFrame, size: int, key: str
     """
     valid = F.col(key).isNotNull() & F.col("ts").isNotNull()
     tagged = with_side_maxima(left.where(valid), right.where(valid))
-    ws = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
-    tagged = tagged.withColumn("ws", ws)
-    on_time = tagged.where(~(_both_known(tagged) & (F.col("ws") + F.lit(size) <= _watermark(tagged))))
+    tagged = tagged.withColumn("ws", window_start_seconds("ts", size))
+    ended = F.coalesce(F.try_add("ws", F.lit(size)) <= _watermark(tagged), F.lit(False))  # no end: beyond all times
+    on_time = tagged.where(~(_both_known(tagged) & ended))
     l, r = _sides(on_time)
     l = l.select(key, "ws", F.col("seq").alias("left_seq"), F.col("ts").alias("left_ts"))
     r = r.select(key, "ws", F.col("seq").alias("right_seq"), F.col("ts").alias("right_ts"),
                  F.col("n").alias("right_n"))
     return (l.join(r, [key, "ws"], "inner")
-            .select(key, F.timestamp_seconds("ws").alias("window_start"), "left_seq", "left_ts",
+            .select(key, bound_timestamp(F.col("ws")).alias("window_start"), "left_seq", "left_ts",
                     "right_seq", "right_ts", "right_n"))
 
 

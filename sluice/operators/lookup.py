@@ -116,19 +116,15 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     ``error`` is null for a good reply, ``no reply`` when the service had
     none, ``http N`` for another status and ``bad body`` otherwise.
     """
-    parsed = J.parse(F.col("body"), J.REPLY_SCHEMA)
-    good_body = J.is_json(F.col("body"), parsed) & parsed.getField("d").getField("results").isNotNull()
-    status = F.col("http_status")
-    ok = (status == 200) & good_body
+    found, status = F.col("__reply.d.results"), F.col("http_status")
+    ok = (status == 200) & found.isNotNull()
     error = (F.when(status.isNull() & F.col("body").isNull(), F.lit("no reply"))
              .when(status.isNull(), F.concat(F.lit("fetch failed: "), F.col("body")))
              .when(ok, F.lit(None).cast("string"))
              .when(status.isNotNull() & (status != 200), F.concat(F.lit("http "), status.cast("string")))
              .otherwise(F.lit("bad body")))
-    results = F.when(ok, parsed.getField("d").getField("results"))
-    return replies.select("*", results.alias("results"), F.size(results).cast("int").alias("n_results"),
-                          error.alias("error")).withColumn(
-        "n_results", F.when(ok, F.col("n_results")))
+    return J.with_object(replies, F.col("body"), J.REPLY_SCHEMA, "__reply").select(
+        *replies.columns, F.when(ok, found).alias("results"), F.when(ok, F.size(found)).cast("int").alias("n_results"), error.alias("error"))
 
 
 def explode_results(classified: DataFrame, key: str = "request_key") -> DataFrame:

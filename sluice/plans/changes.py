@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions import json as J
 from sluice.operators import changes as C
 from sluice.operators import lookup as LK
+from sluice.operators.lateness import bound_timestamp
 from sluice.sources.tables import read_table
 
 TABLE = "assy_stock_2h"
@@ -309,7 +310,7 @@ def change_rate_per_series(spark: SparkSession, root: str) -> DataFrame:
     env = C.of_table(_envelopes(spark, root), TABLE).where(F.col("e.op").isin("c", "u", "d"))
     op = F.col("e.op")
     series = F.when(op == "d", F.col("e.before.Series")).otherwise(F.col("e.after.Series"))
-    hour = F.timestamp_seconds(F.floor(F.col("e.ts_ms") / F.lit(3_600_000)) * F.lit(3600))
+    hour = bound_timestamp(F.floor(F.col("e.ts_ms") / F.lit(3_600_000)) * F.lit(3600))
     return (env.groupBy(series.alias("series"), hour.alias("hour"))
             .agg(F.count(F.when(op == "c", 1)).alias("n_created"),
                  F.count(F.when(op == "u", 1)).alias("n_updated"),

@@ -185,11 +185,12 @@ FROM c GROUP BY 1, 2
 
 def sensor_level_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and UTC day of the reading's time: readings, faults (level -1), level range
-    and mean over non-fault readings, and how many readings (and what share) came too late."""
+    and mean over non-fault readings, and how many readings (and what share) came too late.
+    Readings with a time outside the years 1 to 9999 count for no day (null)."""
     c = classified_readings(spark, root)
     vc = F.col("vc")
     ok = vc >= 0
-    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    day = F.to_date(L.bound_timestamp(L.window_start_seconds("ts", 86_400)))
     too_late = F.col("class") == L.TOO_LATE
     return (c.groupBy("id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(vc == -1, 1)).alias("n_faults"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import layout, routing, running, windows
+from sluice.operators.lateness import bound_timestamp, window_start_seconds
 from sluice.sources.tables import read_table, valid_readings
 
 _VALID = """(SELECT * FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL)"""
@@ -107,10 +108,9 @@ WHERE j > 10 GROUP BY 1, 2
 def alert_counts_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Jump alerts per sensor and 15 s event-time window, with the largest jump."""
     alerts = running.jump_alerts(_valid(spark, root, "seq", "id", "ts", "vc"), threshold=10)
-    ws = F.col("ts") - F.pmod(F.col("ts"), F.lit(15))
-    return (alerts.groupBy("id", ws.alias("ws"))
+    return (alerts.groupBy("id", window_start_seconds("ts", 15).alias("ws"))
             .agg(F.count(F.lit(1)).alias("n_alerts"), F.max("jump").alias("max_jump"))
-            .select("id", F.timestamp_seconds("ws").alias("window_start"), "n_alerts", "max_jump"))
+            .select("id", bound_timestamp(F.col("ws")).alias("window_start"), "n_alerts", "max_jump"))
 
 
 COUNT_WINDOW_SUMS_SQL = f"""

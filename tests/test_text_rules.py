@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import json as J
 from sluice.functions.dates import odata_date
@@ -54,13 +56,35 @@ def test_dates_to_the_last_millisecond_of_9999(spark):
     assert got == ["9999-12-31", "9999-12-31", "None"]
 
 
+OBJECTS = ['{"a":"a"}', '{"a":"a","a":"b"}', ' {"a":"a"}\n', '{}', '{"a":{"b":[1,2,{"c":null}]}}']
+# Made-up texts that are no JSON object, though lenient readers take some of them for one.
+NO_OBJECTS = ['{"a":"a"}] junk', '{"a":"a"},null', '{"a":"a"} x', "{'a':1}", '{"a":NaN}', '[1]', '"{}"', '', '{"a":1', '{"a":01}', '{"a":1},',
+              '{"a":1}]', '{"a":1}{"b":2}', '{a:1}', 'null', '{"a":"\x01"}', '{"a":1,}', None]
+
+
 def test_only_whole_strict_json_objects_count(spark):
-    # Made-up records: one good, the others broken in ways lenient readers accept.
-    texts = ['{"Test_GUID":"a"}', "{'Test_GUID':'a'}", '{"Test_GUID":"a"} x', '{"Test_GUID":"a"}{"Test_GUID":"b"}',
-             '{"Test_GUID":"a"},{"Test_GUID":"b"}', "[]", "5", "", None]
+    df = spark.createDataFrame([(t,) for t in OBJECTS + NO_OBJECTS], "t string")
+    read = J.with_object(df, F.col("t"), T.StructType([T.StructField("a", T.StringType())]), "o")
+    assert {r.t for r in read.where("o is not null").collect()} == set(OBJECTS)
+
+
+def test_the_examples_are_what_a_strict_parser_says():
+    def is_object(text: str) -> bool:
+        constants = []
+        try:
+            return isinstance(json.loads(text, parse_constant=constants.append), dict) and not constants
+        except ValueError:
+            return False
+
+    assert [is_object(t) for t in OBJECTS + NO_OBJECTS[:-1]] == [True] * len(OBJECTS) + [False] * (len(NO_OBJECTS) - 1)
+
+
+def test_repeated_and_wrongly_typed_fields(spark):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StructType([T.StructField("k", T.StringType())]))])
+    texts = ['{"n":1,"n":2}', '{"n":"5","s":7}', '{"n":"x","s":{"k":1}}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    good = df.where(J.is_object(F.col("t"), J.parse(F.col("t"), J.STEP_SCHEMA)))
-    assert [r.i for r in good.collect()] == [0]
+    read = J.with_object(df, F.col("t"), schema, "o").orderBy("i").select("o.n", "o.s.k").collect()
+    assert [tuple(r) for r in read] == [(2, None), (5, None), (None, "1")]
 
 
 def test_shared_folder_is_only_optional_in_one_process():
