@@ -23,6 +23,12 @@ def odata_date(text: Column | str) -> Column:
     return F.when(in_range, F.date_from_unix_date(days))
 
 
+def epoch_millis(ms: Column | str) -> Column:
+    """The instant ``ms`` milliseconds after 1970; null outside the years 1 to 9999."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ms))
+
+
 def utc_millis_timestamp(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
     """Parse zone-less text in exactly ``pattern`` as UTC; other forms give null."""
     text = F.col(text) if isinstance(text, str) else text

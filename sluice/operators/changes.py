@@ -8,10 +8,11 @@ no change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
+from sluice.functions.dates import epoch_millis
 from sluice.sources.topics import distinct_records, utf8_or_null
 
 ROW_NAMES = [n for n, _ in J.ROW_FIELDS]
@@ -77,11 +78,26 @@ def changed_serials(upserts: DataFrame) -> DataFrame:
 
 
 def change_log(env: DataFrame, table: str) -> DataFrame:
-    """Changes shaped for a keyed merge: ``ID``, ``pos`` (commit position), ``op``, ``row``."""
+    """Changes shaped for a keyed merge: ``ID``, ``pos`` (commit position), ``op``, ``row``, and their time ``ts_ms``."""
     mine = of_table(env, table).where(F.col("e.op").isin("c", "u", "d"))
     row_id = F.when(F.col("e.op") == "d", F.col("e.before.ID")).otherwise(F.col("e.after.ID"))
     pos = F.struct(F.col("e.source.change_lsn").alias("lsn"),
                    F.col("e.source.event_serial_no").alias("esn"))
     return mine.where(row_id.isNotNull()).select(row_id.alias("ID"), pos.alias("pos"),
                                                  F.col("e.op").alias("op"),
-                                                 F.col("e.after").alias("row"))
+                                                 F.col("e.after").alias("row"), F.col("e.source.ts_ms").alias("ts_ms"))
+
+
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Every version of every row, from changes as :func:`change_log` gives them, in any order and however often.
+
+    A version lasts from its change to the row's next one, which may be a delete.
+    Changes of one row with the same commit position are one change.
+    """
+    once = changes.groupBy("ID", "pos").agg(F.max(F.struct("op", "ts_ms", "row")).alias("c"))
+    in_order = Window.partitionBy("ID").orderBy("pos")
+    stored = F.col("c.op").isin("c", "u")
+    found = once.select("ID", "c.op", "c.row", F.count(F.when(stored, 1)).over(in_order).cast("int").alias("version"),
+                        epoch_millis("c.ts_ms").alias("valid_from"), F.lead(epoch_millis("c.ts_ms")).over(in_order).alias("valid_to"))
+    return found.where(F.col("op") != "d").select("ID", "version", "op", "valid_from", "valid_to",
+                                                  *[F.col(f"row.{n}").alias(n) for n in ROW_NAMES if n != "ID"])

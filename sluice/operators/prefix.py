@@ -144,13 +144,16 @@ def _combine(scan: Scan, before: Column, within: Column) -> Column:
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  scans: Sequence[Scan], *, chunk_on: str | None = None,
                  chunk_prefix: Sequence[str] = (), width: int | None = None,
-                 rows_per_chunk: int | None = None) -> DataFrame:
+                 rows_per_chunk: int | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Scan``: running values per key in ``order``.
 
     ``keys`` may be empty for a scan over all rows.  Key values must be
     non-null.  ``order`` must be unique within a key.  Chunks are ranges of
     ``chunk_on`` (default: the first order column) within each combination
     of ``chunk_prefix`` columns, which must lead ``order``.
+
+    ``carried`` has at most one row per key, with a column for each scan: where
+    rows that came before ``df`` left off.  ``previous`` starts from its value there.
     """
     keys = list(keys)
     order = list(order)
@@ -166,6 +169,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     summary_aggs = [_chunk_aggregate(s, order_struct, order_col).alias(f"__c_{s.name}")
                     for s in scans]
     summary = rows.groupBy(*(keys + chunk_cols)).agg(*summary_aggs)
+    if carried is not None:
+        # A chunk before all others; null sorts first, also as the place of a carried first or previous value.
+        place = rows.schema[order[0]].dataType if order_col is not None else rows.select(order_struct).schema[0].dataType
+        values = [F.struct(F.lit(None).cast(place).alias("o"), F.col(s.name).alias("v")) if s.kind in ("first", "previous") else F.col(s.name)
+                  for s in scans]
+        summary = summary.unionByName(carried.select(*keys, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in chunk_cols],
+                                                     *[v.alias(f"__c_{s.name}") for s, v in zip(scans, values)]))
     w_chunks = Window.partitionBy(*keys).orderBy(*chunk_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     summary = summary.select(

@@ -315,3 +315,54 @@ def change_rate_per_series(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.when(op == "c", 1)).alias("n_created"),
                  F.count(F.when(op == "u", 1)).alias("n_updated"),
                  F.count(F.when(op == "d", 1)).alias("n_deleted")))
+
+
+_COMMITTED = _ENV + f"""
+, y AS (SELECT x.*, CASE WHEN op = 'd' THEN b_ID ELSE a_ID END AS rid,
+               CAST(json_extract(t.txt, '$.source.ts_ms') AS BIGINT) AS changed
+        FROM x JOIN t USING (p, o) WHERE tbl = '{TABLE}' AND op IN ('c', 'u', 'd'))
+, once AS (SELECT * FROM y WHERE rid IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY rid, lsn, esn ORDER BY p, o) = 1)
+"""
+
+CHANGE_ROW_VERSIONS_SQL = _COMMITTED + """
+, v AS (SELECT *, count(*) FILTER (WHERE op <> 'd') OVER w AS version, lead(changed) OVER w AS until
+        FROM once WINDOW w AS (PARTITION BY rid ORDER BY lsn NULLS FIRST, esn NULLS FIRST))
+SELECT rid AS ID, version, op, to_timestamp(changed / 1000.0) AS valid_from, to_timestamp(until / 1000.0) AS valid_to,
+""" + ", ".join(f"a_{n} AS {n}" for n in C.ROW_NAMES if n != "ID") + " FROM v WHERE op <> 'd'"
+
+SERIAL_DETAIL_TABLE_SQL = _COMMITTED + _RESULTS + """
+, last AS (SELECT * FROM once QUALIFY row_number() OVER (PARTITION BY rid ORDER BY lsn DESC NULLS LAST, esn DESC NULLS LAST) = 1)
+, used AS (SELECT '00000000' || a_Serial_Number AS request_key, count(*) AS n_ids FROM last
+           WHERE op <> 'd' AND a_Serial_Number IS NOT NULL GROUP BY 1)
+SELECT request_key, pos, n_ids, """ + ", ".join(
+    _date(f"det.{f}") + f" AS {f}" if f in J.DATE_FIELDS else f"det.{f}" for f in J.DETAIL_FIELDS) + " FROM used JOIN det USING (request_key)"
+
+
+def change_row_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Full history of every production row: each version with the times it began and ended.
+
+    The feed is read as a stream that is stopped half-way and restarted.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming import jobs
+    from sluice.streaming.restarts import stop_and_restart
+    table, checkpoint = scratch_path(spark, "row-history"), scratch_path(spark, "row-history-ck")
+    stop_and_restart(read_table(spark, root, "change_records"), "offset", lambda stream: jobs.start_row_history(
+        stream, table, checkpoint, TABLE, trigger="availableNow"))
+    return jobs.row_history(spark, table)
+
+
+def serial_detail_table(spark: SparkSession, root: str) -> DataFrame:
+    """Details of every serial number now in the production table, each looked up once while the feed runs.
+
+    The feed is read as a stream that is stopped half-way and restarted; failed
+    lookups are the other output of :func:`sluice.streaming.details.read_serial_details`.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.details import read_serial_details, start_serial_details
+    from sluice.streaming.restarts import stop_and_restart
+    table, checkpoint, replies = scratch_path(spark, "details"), scratch_path(spark, "details-ck"), _replies(spark, root)
+    stop_and_restart(read_table(spark, root, "change_records"), "offset", lambda stream: start_serial_details(
+        stream, lambda keys: LK.lookup_recorded(keys, replies), table, checkpoint, TABLE, trigger="availableNow"))
+    return read_serial_details(spark, table)["details"]

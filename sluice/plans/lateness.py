@@ -198,3 +198,33 @@ def sensor_level_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.avg(F.when(ok, vc)).alias("mean_vc"),
                  F.count(F.when(too_late, 1)).alias("n_too_late"))
             .withColumn("late_share", F.col("n_too_late") / F.col("n")))
+
+
+SENSOR_WINDOWS_AS_CLOSED_SQL = """
+WITH v AS (SELECT seq, id, ts, vc, ts - ((ts % 15) + 15) % 15 AS ws,
+                  max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL),
+c AS (SELECT *, CASE WHEN m IS NULL OR m < ws + 18 THEN 'result' WHEN m < ws + 20 THEN 'revision' ELSE 'late' END AS kind FROM v),
+steps AS (SELECT seq, ts AS reached FROM v WHERE m IS NULL OR ts > m),
+totals AS (SELECT id, ws, count(*) AS n, sum(vc) AS sum_vc, ws + 18 AS due FROM c WHERE kind = 'result' GROUP BY id, ws),
+running AS (SELECT *, count(*) OVER w AS n, sum(vc) OVER w AS sum_vc FROM c WHERE kind <> 'late'
+            WINDOW w AS (PARTITION BY id, ws ORDER BY seq)),
+found AS (SELECT 'result' AS kind, id, ws, steps.seq AS emitted_by, n, sum_vc FROM totals ASOF LEFT JOIN steps ON totals.due <= steps.reached
+          UNION ALL SELECT kind, id, ws, seq, n, sum_vc FROM running WHERE kind = 'revision'
+          UNION ALL SELECT kind, id, ws, seq, 1, vc FROM c WHERE kind = 'late')
+SELECT kind, id, to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end, emitted_by, n, CAST(sum_vc AS BIGINT) AS sum_vc FROM found
+"""
+
+
+def sensor_windows_as_closed(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's 15 s windows as the live stream gives them: results at their close, revisions, and late readings.
+
+    The stream is stopped half-way and restarted from its checkpoint.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.restarts import stop_and_restart
+    from sluice.streaming.revisions import read_window_revisions, start_window_revisions
+    sink, checkpoint = scratch_path(spark, "revisions"), scratch_path(spark, "revisions-ck")
+    stop_and_restart(valid_readings(read_table(spark, root, "readings")), "seq", lambda stream: start_window_revisions(
+        stream, sink, checkpoint, trigger="availableNow"))
+    return read_window_revisions(spark, sink, checkpoint)

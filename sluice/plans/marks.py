@@ -124,3 +124,30 @@ def connect_marks_co_map(spark: SparkSession, root: str) -> DataFrame:
         lambda l: l.select("seq", F.lit("left").alias("side"), F.col("k").alias("value")),
         lambda r: r.select("seq", F.lit("right").alias("side"),
                            routing.decimal_text("n").alias("value")))
+
+
+MARK_MATCH_OUTCOMES_SQL = """
+WITH b AS (SELECT 'left' AS side, seq, k, ts FROM marks_left WHERE k IS NOT NULL AND ts IS NOT NULL
+           UNION ALL SELECT 'right', seq, k, ts FROM marks_right WHERE k IS NOT NULL AND ts IS NOT NULL),
+m AS (SELECT *, max(ts) FILTER (WHERE side = 'left') OVER w AS ml, max(ts) FILTER (WHERE side = 'right') OVER w AS mr
+      FROM b WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+t AS (SELECT side, seq, k, ts, coalesce(ts < CASE WHEN ml < mr THEN ml ELSE mr END - 3, false) AS late FROM m),
+p AS (SELECT a.side, a.seq, count(*) AS n FROM t a JOIN t b ON a.k = b.k AND a.side <> b.side AND abs(a.ts - b.ts) <= 2
+      WHERE NOT a.late AND NOT b.late GROUP BY 1, 2)
+SELECT t.side, t.seq, k, ts, CASE WHEN late THEN 'late' WHEN n > 0 THEN 'matched' ELSE 'unmatched' END AS outcome, coalesce(n, 0) AS n_partners
+FROM t LEFT JOIN p ON t.side = p.side AND t.seq = p.seq
+"""
+
+
+def mark_match_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every mark of two live streams: matched within 2 seconds, unmatched, or late.
+
+    Both streams are stopped half-way and restarted from their checkpoint.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.matches import read_mark_outcomes, start_mark_matching
+    from sluice.streaming.restarts import stop_and_restart
+    sink, checkpoint = scratch_path(spark, "matches"), scratch_path(spark, "matches-ck")
+    stop_and_restart(list(_marks(spark, root)), "seq", lambda left, right: start_mark_matching(
+        left, right, sink, checkpoint, trigger="availableNow"))
+    return read_mark_outcomes(spark, sink, checkpoint)

@@ -449,3 +449,24 @@ def dedup_redelivered_readings(spark: SparkSession, root: str) -> DataFrame:
     jobs.drain(jobs.start_dedup(table_stream(spark, root, "readings"), sink, checkpoint,
                                 trigger="availableNow"))
     return spark.read.parquet(sink).select("seq", "id", "ts", "vc", "ingest_time")
+
+
+SENSOR_STATUS_LIVE_SQL = f"""
+WITH j AS (SELECT *, abs(CAST(vc AS BIGINT) - coalesce(lag(vc) OVER (PARTITION BY id ORDER BY seq), 0)) > 10 AS alert FROM {_VALID} v)
+SELECT id, count(*) AS n, max(seq) AS last_seq, arg_max(ts, seq) AS last_ts, arg_max(vc, seq) AS last_vc, CAST(sum(vc) AS BIGINT) AS sum_vc,
+       max(vc) AS max_vc, count(*) FILTER (WHERE alert) AS n_alerts, max(seq) FILTER (WHERE alert) AS last_alert_seq
+FROM j GROUP BY id
+"""
+
+
+def sensor_status_live(spark: SparkSession, root: str) -> DataFrame:
+    """Status of each sensor after the live stream: latest reading, totals, highest level and jump alerts.
+
+    The stream is stopped half-way and restarted from its checkpoint.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.restarts import stop_and_restart
+    from sluice.streaming.status import read_sensor_status, start_sensor_status
+    sink, checkpoint = scratch_path(spark, "status"), scratch_path(spark, "status-ck")
+    stop_and_restart(_valid(spark, root), "seq", lambda stream: start_sensor_status(stream, sink, checkpoint, trigger="availableNow"))
+    return read_sensor_status(spark, checkpoint)

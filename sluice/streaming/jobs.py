@@ -177,6 +177,25 @@ def start_change_merge(records: DataFrame, table: str, checkpoint: str,
     return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
 
 
+def start_row_history(records: DataFrame, table: str, checkpoint: str, source_table: str = "assy_stock_2h",
+                      trigger: str | None = None) -> StreamingQuery:
+    """Append the changes of one table; :func:`row_history` reads every version of its rows.
+
+    A change that comes late finds its place when the history is read, and one that
+    is delivered again adds nothing.
+    """
+    from sluice.operators.changes import change_log, envelopes
+    log = change_log(envelopes(records), source_table)
+    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_folder_writer(table.rstrip("/")))
+    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
+
+
+def row_history(spark: SparkSession, table: str) -> DataFrame:
+    """All row versions as of the newest batch."""
+    from sluice.operators.changes import row_versions
+    return row_versions(spark.read.parquet(table))
+
+
 def start_step_merge(records: DataFrame, table: str, checkpoint: str,
                      trigger: str | None = None) -> StreamingQuery:
     """Read the step topic, drop headers, pair steps per test and write merged rows (with JSON).

@@ -12,16 +12,21 @@ from sluice.session import scratch_path
 from sluice.streaming.jobs import drain
 
 
-def stop_and_restart(df: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def stop_and_restart(df: DataFrame | list[DataFrame], order: str, start: Callable[..., StreamingQuery]) -> None:
     """Land the first half of ``df`` by ``order``, run the job until it stops, then do the same with the rest.
 
     ``start`` starts the job on a stream, with the same checkpoint each time.
-    Every landing is one parallel write.
+    Every landing is one parallel write.  Several tables that share one order
+    are cut at the same place, and ``start`` gets a stream for each.
     """
-    spark = df.sparkSession
-    landing = scratch_path(spark, "landing")
-    middle = df.agg(((F.min(order) + F.max(order)) / 2).cast("bigint")).first()[0]
+    tables = df if isinstance(df, list) else [df]
+    spark = tables[0].sparkSession
+    landings = [scratch_path(spark, "landing") for _ in tables]
+    ends = [t.agg(F.min(order), F.max(order)).first() for t in tables]
+    known = [x for end in ends for x in end if x is not None]
+    middle = (min(known) + max(known)) // 2 if known else 0
     first = F.coalesce(F.col(order) <= F.lit(middle).cast("bigint"), F.lit(True))
-    for part in (df.where(first), df.where(~first)):
-        part.write.mode("append").parquet(landing)
-        drain(start(spark.readStream.schema(df.schema).parquet(landing)))
+    for part in (first, ~first):
+        for table, landing in zip(tables, landings):
+            table.where(part).write.mode("append").parquet(landing)
+        drain(start(*(spark.readStream.schema(t.schema).parquet(landing) for t, landing in zip(tables, landings))))

@@ -96,6 +96,7 @@ CASES_STEPS = [
     ("steps", "pad_steps_udtf", "PAD_STEPS_UDTF_SQL"),
     ("steps", "step_durations_per_definition", "STEP_DURATIONS_PER_DEFINITION_SQL"),
     ("steps", "unpaired_test_steps", "UNPAIRED_TEST_STEPS_SQL"),
+    ("steps", "test_protocols", "TEST_PROTOCOLS_SQL"),
 ]
 
 
@@ -116,6 +117,8 @@ CASES_CHANGES = [
     ("changes", "change_enrich_details", "CHANGE_ENRICH_DETAILS_SQL"),
     ("changes", "change_rate_per_series", "CHANGE_RATE_PER_SERIES_SQL"),
     ("changes", "lookup_detail_current", "LOOKUP_DETAIL_CURRENT_SQL"),
+    ("changes", "serial_detail_table", "SERIAL_DETAIL_TABLE_SQL"),
+    ("changes", "change_row_versions", "CHANGE_ROW_VERSIONS_SQL"),
 ]
 
 
