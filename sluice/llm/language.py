@@ -11,17 +11,17 @@ letters of a text in the fewest bits is its language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from sluice.llm.common import annotated, sampled
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 ORDER = 4
 ALL = -1  # in a context's counts: all bytes that followed
 UNKNOWN = "und"  # no letters

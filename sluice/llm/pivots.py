@@ -83,7 +83,9 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5, pivots: int = 32, bloc
                 columns = list(zip(*best)) or [()] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-        best = map_arrow(rows, scan, "query_id bigint, vec_id bigint, score bigint")
+        # One block at a time, so that the driver and the tasks hold no more than one.
+        best = written(map_arrow(rows, scan, "query_id bigint, vec_id bigint, score bigint"), "block-matches")
+        shared.destroy()
         found = best if found is None else found.unionByName(best)
     if found is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")

@@ -105,17 +105,22 @@ def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.
     return Model({w: x for (w, stem), x in kept.items() if not stem}, {w: x for (w, stem), x in kept.items() if stem})
 
 
-def without_copies(texts: list[str]) -> list[int]:
-    """Places of the texts that aren't near copies of earlier ones.
+def without_copies(texts: list[str], labels: list[int]) -> list[int]:
+    """Places of the texts that aren't near copies of earlier ones with the same label.
 
     Copies would lend weight to whatever words they share.  Texts count as
-    copies if they have the same two least-hashed long words under one of three hashes.
+    copies if they have the same two least-hashed long words under one of three hashes;
+    those with fewer long words only if all their words are the same.
     """
     seen: set[tuple] = set()
     kept = []
-    for i, text in enumerate(texts):
-        words = [w.encode() for w in set(WORD.findall(text.lower())) if len(w) > 6]
-        keys = {(salt, *nsmallest(2, (crc32(w, salt) for w in words))) for salt in (1, 2, 3)}
+    for i, (text, label) in enumerate(zip(texts, labels)):
+        found = WORD.findall(text.lower())
+        words = [w.encode() for w in set(found) if len(w) > 6]
+        if len(words) < 2:
+            keys = {(label, *found)}
+        else:
+            keys = {(label, salt, *nsmallest(2, (crc32(w, salt) for w in words))) for salt in (1, 2, 3)}
         if seen.isdisjoint(keys):
             kept.append(i)
         seen |= keys
@@ -132,7 +137,8 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = 8_000) -> Model:
     chosen = F.broadcast(sampled(known, "doc_id", at_most))  # never more than the sample
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
     texts = [t or "" for t in rows["text"].to_pylist()]
-    toxic, unique = rows["toxic"].to_pylist(), without_copies(texts)
+    toxic = rows["toxic"].to_pylist()
+    unique = without_copies(texts, toxic)
     return fit([texts[i] for i in unique], [toxic[i] for i in unique])
 
 

@@ -268,6 +268,7 @@ def test_language_of_unseen_texts(spark, data_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
     odd = language.identify(spark.createDataFrame([(1, None), (2, ""), (3, "12 %%")], DOCS), language.fit(["abc"], ["xx"]))
     assert {tuple(r)[2:] for r in odd.collect()} == {("und", 0.0)}
+    assert [p[0] for p in language.fit(["abc"], ["xx"]).predict(["½ ²", "Ⅷ", "é"])] == ["und", "und", "xx"]
 
 
 def test_documents_without_language_labels_are_kept(spark):
@@ -276,6 +277,25 @@ def test_documents_without_language_labels_are_kept(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
+def test_missing_languages_are_filled_in(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, "mots français", "fr"), (3, "some more words", None), (4, "½", "en")], DOCS + ", lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "en"), (2, "fr"), (3, "en")]
+
+
+def test_one_document_of_each_near_group_stays(spark):
+    text = "a long enough text of many words that all stand in the same order in each copy of it"
+    rows = [(5, text, 1), (3, text, 2), (3, "another text under the same id", 3), (None, text, 4), (None, "a text without an id", 5), (7, None, 6), (8, "", 7), (9, text, 8), (9, text, 8)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS + ", n int"), "")
+    assert kept.columns == ["doc_id", "text", "n"] and sorted(r.n for r in kept.collect()) == [2, 3, 5, 6]
+
+
+def test_short_texts_are_no_copies_of_each_other():
+    texts = ["you are bad", "hi there", "hi there", "be nice", ""]
+    assert toxicity.without_copies(texts, [1, 0, 0, 0, 0]) == [0, 1, 3, 4]
+    assert toxicity.without_copies(["seventy lengthy wording"] * 3, [0, 1, 0]) == [0, 1]
+
+
 def test_top_matches_equal_brute_force(spark):
     pick = np.random.default_rng(10)
     vectors = pick.integers(-60, 60, (500, 8)).astype(float)
