@@ -21,17 +21,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, that is with a language, be it one the labels name or not."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Documents with letters, that is with a language, which fills ``lang`` where that is missing."""
+    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    learnt = F.when(F.col("lang_pred") != language.UNLEARNT, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", learnt)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id."""
-    groups = simhash.near_groups(docs, shingle=3, distance=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)  # rows may be there twice
+    """One document of each near-duplicate group: the one with the least id, and of that the least text hash."""
+    # Two texts may share an id or have none, so a row goes by both.
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_groups(rows.select(F.col("_key").alias("doc_id"), "text"), shingle=3, distance=3)
+    places = rows.groupBy("_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")).alias("place"))
+    members = groups.select("component_id", F.col("doc_id").alias("_key")).distinct()
+    first = members.join(places, "_key").groupBy("component_id").agg(F.min("place").alias("place")).select("place._key")
+    return rows.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
