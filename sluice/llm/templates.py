@@ -1,14 +1,20 @@
 """Main text of web pages, found through the template that a host's pages share.
 
-Markup that a template writes occurs equally often on each page, whatever the
-article says.  An element that can be the slot of the main text occurs as often
-as the page itself: once on each page that has it.  Of the elements in this
-class that are on most pages of a host and hold most of their text outside
-menus, adverts and the like, the innermost one is the slot; an ``article`` among
-them goes first.
-
-Only sums are kept, so a host with any number of pages costs one row for each
-element name and task.
+What a template writes occurs equally often on each page, whatever the article
+says.  Tokens are elements and blocks of text, and those that occur equally often on
+the same pages form a class.  Classes on most pages of a host are its template:
+
+* An element that can be the slot of the main text occurs once on each page that has it.
+  Of such elements that hold most of the text outside menus and the like, the
+  innermost one is the slot; an ``article`` among them goes first.
+* Blocks of text in a class are template text wherever they stand, such as an
+  advert that is put into every article.  They are nested in the slot and leave
+  the article around them open.  Classes that make up half of a host's text are no
+  template: its pages are copies of one article.
+
+An occurrence vector is kept as a sum of page hashes, which is the same for all
+tokens of a class.  So only sums are kept, and a host with any number of pages
+costs one row for each token and task.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +48,7 @@ NOISE = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|coo
 ARTICLE = "article"
 HIDDEN = -1
 FRAME = 3
+LEAST_PAGES = 4  # pages that a block of text is on before it can be part of a template
 
 
 def elements(html: str):
@@ -107,8 +115,28 @@ def main_area(letters: dict[int, int], holders: set[int]) -> int:
     return largest if letters.get(largest, 0) > FRAME * letters.get(0, 0) else 0
 
 
-def main_text(html: str | None, slot: str | None = None) -> str:
-    """Blocks of text within ``slot``, without menus and the like in it.
+def block_token(text: str) -> int:
+    """A block of text as a 64-bit number, whatever its white space."""
+    return xxhash.xxh64_intdigest(" ".join(text.split())) - (1 << 63)
+
+
+def blocks(html: str) -> dict[int, tuple[int, int]]:
+    """Blocks of text outside menus and the like, by token: how often each is there and its letters in total."""
+    found: dict[int, tuple[int, int]] = {}
+    text = ""
+    for stack, more in [*((e[-1:], t) for e, t in walk(html)), ((), None)]:
+        if more is None:
+            if text and not text.isspace():
+                times, letters = found.get(token := block_token(text), (0, 0))
+                found[token] = times + 1, letters + len(text)
+            text = ""
+        elif not stack or stack[0].area != HIDDEN:
+            text += more
+    return found
+
+
+def main_text(html: str | None, slot: str | None = None, template: list[int] | None = None) -> str:
+    """Blocks of text within ``slot``, without menus, the like and the blocks of the ``template`` in it.
 
     If the slot holds less than half of the text beside it, the page's other
     main text is taken too.
@@ -134,9 +162,25 @@ def main_text(html: str | None, slot: str | None = None) -> str:
                 inside[area] += len(text)
     whole = 2 * inside.total() <= max(letters[area] for area in (0, *inside))
     main = main_area(letters, holders)
+    if template:
+        parts = _open_parts(parts, set(template))
     return " ".join(unescape("".join(text for area, within, text in parts if within or (whole and area == main))).split())
 
 
+def _open_parts(parts: list[tuple[int | None, bool, str]], template: set[int]) -> list[tuple[int | None, bool, str]]:
+    """The parts without blocks that the template writes."""
+    kept, block = [], []
+    for part in [*parts, (None, True, " ")]:
+        if part[0] is not None:
+            block.append(part)
+            continue
+        if block and block_token("".join(text for _, _, text in block)) not in template:
+            kept += block
+        kept.append(part)
+        block = []
+    return kept
+
+
 def occurrences(html: str) -> dict[str, tuple[int, int, int]]:
     """For each element name of a page: times it occurs, place of its first start, 1 if it holds most of the main text.
 
@@ -170,45 +214,54 @@ def host(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def slots(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the template element that holds the main text of each host's pages."""
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, slot, template)``: the element that holds the main text of each host's pages, and text that the template writes."""
 
     def scan(batches):
         for batch in batches:
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+            sums: dict[tuple, list[int]] = defaultdict(lambda: [0] * len(counts))
             for site, html in zip(*(batch[c].to_pylist() for c in ("host", "html"))):
-                for name, (times, place, holds) in occurrences(html or "").items():
-                    entry = sums[site, name]
-                    for i, x in enumerate((1, times, place, holds)):
+                html = html or ""
+                page, found = xxhash.xxh32_intdigest(html), blocks(html)
+                rows = [((site, name, None), (1, times, place, holds, 0, sum(n for _, n in found.values()))) for name, (times, place, holds) in occurrences(html).items()]
+                rows += [((site, None, token), (1, 0, 0, 0, page * times, letters)) for token, (times, letters) in found.items()]
+                for key, values in rows:
+                    entry = sums[key]
+                    for i, x in enumerate(values):
                         entry[i] += x
-            columns = list(zip(*((*key, *entry) for key, entry in sums.items()))) or [()] * 6
+            columns = list(zip(*((*key, *entry) for key, entry in sums.items()))) or [()] * (3 + len(counts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.string() if i < 2 else pa.int64()) for i, c in enumerate(columns)],
-                ["host", "name", "pages", "times", "place", "holds"])
-
-    parts = map_arrow(pages.select("host", "html"), scan,
-                      "host string, name string, pages bigint, times bigint, place bigint, holds bigint")
-    tags = written(parts.groupBy("host", "name").agg(
-        *(F.sum(c).alias(c) for c in ("pages", "times", "place", "holds"))), "page-elements")
-    sites = tags.where("name = ''").select("host", F.col("pages").alias("all_pages"))
+                [pa.array(c, pa.string() if i < 2 else pa.int64()) for i, c in enumerate(columns)], ["host", "name", "token", *counts])
+
+    counts = ["pages", "times", "place", "holds", "vector", "letters"]
+    parts = map_arrow(pages.select("host", "html"), scan, "host string, name string, token bigint, " + ", ".join(f"{c} bigint" for c in counts))
+    tokens = parts.groupBy("host", "name", "token").agg(*(F.sum(c).alias(c) for c in counts))
+    tags = written(tokens.where(F.col("name").isNotNull() | (F.col("pages") >= LEAST_PAGES)), "page-tokens")
+    sites = tags.where("name = ''").select("host", F.col("pages").alias("all_pages"), F.col("letters").alias("all_letters"))
     valid = tags.join(sites, "host").where("name <> '' and times = pages and 2 * pages > all_pages and 2 * holds > pages")
     # Nested elements start later.
     inner = F.max_by("name", F.struct(F.regexp_extract("name", r"^\w+", 0) == ARTICLE, F.col("place") / F.col("pages"), "name"))
-    return valid.groupBy("host").agg(inner.alias("slot"))
+    slot = valid.groupBy("host").agg(inner.alias("slot"))
+    classes = (tags.where("token is not null").join(sites, "host").where("2 * pages > all_pages").groupBy("host", "all_letters", "vector", "pages")
+               .agg(F.sum("letters").alias("letters"), F.collect_list("token").alias("tokens")))
+    texts = (classes.groupBy("host", "all_letters").agg(F.sum("letters").alias("letters"), F.flatten(F.collect_list("tokens")).alias("template"))
+             .where("2 * letters < all_letters").select("host", "template"))
+    return slot.join(texts, "host", "full")
 
 
 def extract(pages: DataFrame, broadcast_hosts: int = 50_000) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
 
-    Each host's template gives the slot of the text; a page whose slot holds
-    less than half of its text gives all text outside menus and the like.  Character references are decoded, white space in a block
+    Each host's template gives the slot of the text and the blocks in it that are
+    no part of the article; a page whose slot holds less than half of its text gives all
+    text outside menus and the like.  Character references are decoded, white space in a block
     becomes one space, and blocks are joined by one.  A null page or one
-    without text gives an empty text.  Up to ``broadcast_hosts`` slots are sent
+    without text gives an empty text.  Up to ``broadcast_hosts`` templates are sent
     to all tasks; beyond that, pages are joined to them by host.
     """
     rows = pages.select("page_id", "url", "html", host().alias("host"))
-    found = written(slots(rows), "page-slots")
+    found = written(host_templates(rows), "page-templates")
     rows = rows.join(F.broadcast(found) if found.count() <= broadcast_hosts else found, "host", "left")
 
-    return annotated(rows, ["html", "slot"], lambda pages, names: [pa.array(map(main_text, pages, names), pa.string())],
+    return annotated(rows, ["html", "slot", "template"], lambda *inputs: [pa.array(map(main_text, *inputs), pa.string())],
                      "text string", ["page_id", "url"])

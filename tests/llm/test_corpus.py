@@ -234,6 +234,20 @@ def test_marks_around_the_text_do_not_drop_it(spark, opening, closing, tag):
         f"{n} long story of many words" for n in ("One", "Two", "Three")]
 
 
+def test_adverts_within_every_article_are_template_text(spark, monkeypatch):
+    # Made-up pages: an advert under a name that says nothing stands in the text of each page.
+    pages = [f"<body><article><p>Story {n} of some length {n * n}</p><div class='x7'>Buy <b>our</b> soap</div><p>and its end {n}</p></article></body>" for n in range(12)]
+    texts = [f"Story {n} of some length {n * n} and its end {n}" for n in range(12)]
+    assert page_texts(spark, *pages) == texts
+    monkeypatch.setattr(templates, "LEAST_PAGES", 100)  # no template text is deduced
+    assert page_texts(spark, *pages) == [t.replace(" and its", " Buy our soap and its") for t in texts]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<body><article><p>One story</p><p>that a host has many times</p></article></body>"  # made up
+    assert page_texts(spark, *[page] * 9, page.replace("One", "Another")) == ["One story that a host has many times"] * 9 + ["Another story that a host has many times"]
+
+
 def test_menus_and_adverts_alone_are_no_text(spark):
     page = '<body><nav><ul>Menu</ul></nav><div class="ad">Buy</div><article></article><footer>Imprint</footer></body>'  # made up
     assert page_texts(spark, page) == [""]
