@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -143,15 +144,22 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, fil
     of a language.
     """
     docs, filters = docs.select("text", "lang"), []
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for length in range(1, longest):
         filters.append(docs.sparkSession.sparkContext.broadcast(_frequent(docs, filters, length, least, filter_bits)))
 
     def scan(batches):
         held: Counter = Counter()
 
-        def rows():
-            columns = zip(*((lang, phrase and phrase.decode(), n) for (lang, phrase), n in held.items()))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"])
+        def packed():
+            langs, phrases = zip(*held)
+            bucket = np.fromiter((crc32(p or b"") % buckets for p in phrases), np.int32, len(held))
+            order = np.argsort(bucket, kind="stable")
+            head = _changes(bucket[order])
+            ends = pa.array(np.append(head, len(order)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c, t).take(pa.array(order)))
+                     for c, t in ((langs, pa.string()), (phrases, pa.binary()), (list(held.values()), pa.int64()))]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[order][head]), *lists], ["bucket", "lang", "phrase", "n"])
 
         for batch in slices(batches, 500):
             languages = batch["lang"].to_pylist()
@@ -173,13 +181,24 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST, fil
                     phrase = words.data[start:stop]
                     held[languages[text], phrase if length == 1 else b" ".join(phrase.split())] += n
             if len(held) > HELD:
-                yield rows()
+                yield packed()
                 held.clear()
         if held:
-            yield rows()
-
-    counts = map_arrow(docs, scan, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | F.col("phrase").isNull())
+            yield packed()
+
+    def add_up(batches):
+        total: Counter = Counter()
+        for batch in batches:
+            for key, n in zip(zip(*(batch[c].flatten().to_pylist() for c in ("lang", "phrase"))), batch["n"].flatten().to_pylist()):
+                total[key] += n
+        kept = [(lang, phrase and phrase.decode(), n) for (lang, phrase), n in total.items() if n >= least or phrase is None]
+        for at in range(0, len(kept), 10_000):
+            columns = zip(*kept[at:at + 10_000])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"])
+
+    # Every task meets most of the frequent phrases, so their counts travel in one record a bucket.
+    counts = map_arrow(docs, scan, "bucket int, lang array<string>, phrase array<binary>, n array<bigint>")
+    return map_arrow(counts.repartition("bucket"), add_up, "lang string, phrase string, n bigint")
 
 
 def collocations(docs: DataFrame, least: int = 100, best: int = 2000, covered: int = 100, longest: int = LONGEST,
