@@ -127,7 +127,7 @@ def fill_gaps(lengths: np.ndarray, sequence: np.ndarray, size: int) -> list[tupl
     return placed
 
 
-def _pieces(docs: DataFrame, tokenizer: ByteTokenizer, size: int, end_id: int) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer: ByteTokenizer, size: int, end_id: int, stored: str) -> DataFrame:
     """Token pieces of at most ``size`` with their ids and a random number each."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -138,6 +138,7 @@ def _pieces(docs: DataFrame, tokenizer: ByteTokenizer, size: int, end_id: int) -
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = shared.value.encode(text or "")
                 ids.append(end_id)
+                ids = np.array(ids, stored)
                 out += [(doc, at, len(ids), ids[at:at + size].tobytes()) for at in range(0, len(ids), size)]
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -156,22 +157,26 @@ def pack(docs: DataFrame, tokenizer: ByteTokenizer, size: int = 2048, end_id: in
     row is a document of its own.  With ``keep_ids`` the column ``ids`` holds the
     piece's tokens.  Sequence numbers are unique, not gapless.
     """
-    pieces = written(_pieces(docs, tokenizer, size, end_id), "drawn-pieces")
+    # Ids travel in two bytes if the vocabulary allows it.
+    stored = "<u2" if max(end_id, *tokenizer.ranks.values()) < 1 << 16 else "<u4"
+    width = np.dtype(stored).itemsize
+    pieces = written(_pieces(docs, tokenizer, size, end_id, stored), "drawn-pieces")
     groups = max(1, round(pieces.count() / group_pieces))
 
     def fit(table: pa.Table) -> pa.Table:
         ids = table["ids"].combine_chunks()
-        lengths = np.diff(np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]) // 4
+        lengths = np.diff(np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]) // width
         order = np.argsort(-lengths, kind="stable")
         sequence = np.empty(len(lengths), np.int64)
         sequence[order] = first_fit(lengths[order], size)
         piece, start, length, number, offset = np.array(fill_gaps(lengths, sequence, size), np.int64).reshape(-1, 5).T
-        cuts = [ids[p].as_buffer()[4 * s:4 * (s + n)] for p, s, n in zip(piece.tolist(), start.tolist(), length.tolist())]
+        cuts = [np.frombuffer(ids[p].as_buffer(), stored)[s:s + n].astype("<u4").tobytes()
+                for p, s, n in zip(piece.tolist(), start.tolist(), length.tolist())]
         group = table["group"][0].as_py()
         columns = {"doc_id": table["doc_id"].take(piece), "start": table["start"].to_numpy()[piece] + start, "length": length,
                    "ids_crc32": np.array([zlib.crc32(c) for c in cuts], np.int64), "doc_tokens": table["doc_tokens"].take(piece),
                    "sequence_id": (group << 32) + number, "offset": offset}
-        return pa.table(columns | ({"ids": pa.array([c.to_pybytes() for c in cuts], pa.binary())} if keep_ids else {}))
+        return pa.table(columns | ({"ids": pa.array(cuts, pa.binary())} if keep_ids else {}))
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return pieces.withColumn("group", F.pmod("draw", F.lit(groups))).drop("draw").groupBy("group").applyInArrow(
