@@ -45,9 +45,9 @@ def running_max_row(df: DataFrame, key: str, value: str, order: str = "seq",
 
 
 def previous_value(df: DataFrame, key: str, value: str, order: str = "seq",
-                   name: str = "previous") -> DataFrame:
+                   name: str = "previous", **kw) -> DataFrame:
     """``value`` of the key's preceding row in arrival order (null for its first row)."""
-    return ordered_scan(df, [key], [order], [Scan(name, "previous", F.col(value))])
+    return ordered_scan(df, [key], [order], [Scan(name, "previous", F.col(value))], **kw)
 
 
 def row_number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -57,14 +57,14 @@ def row_number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def jump_alerts(df: DataFrame, key: str = "id", value: str = "vc", order: str = "seq",
-                threshold: int = 10, initial: int = 0) -> DataFrame:
+                threshold: int = 10, initial: int = 0, **kw) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous value by more than ``threshold``.
 
     The previous value of a key's first row is ``initial``, so a first reading
     can alert.  Differences are taken in 64-bit arithmetic.  Adds
-    ``previous`` and ``jump``.
+    ``previous`` and ``jump``.  Other arguments go to the scan.
     """
-    prev = previous_value(df, key, value, order)
+    prev = previous_value(df, key, value, order, **kw)
     prev = prev.withColumn("previous", F.coalesce(F.col("previous"), F.lit(initial).cast("int")))
     jump = F.abs(F.col(value).cast("bigint") - F.col("previous").cast("bigint"))
     return prev.withColumn("jump", jump).where(F.col("jump") > F.lit(threshold))

@@ -470,3 +470,26 @@ def sensor_status_live(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = scratch_path(spark, "status"), scratch_path(spark, "status-ck")
     stop_and_restart(_valid(spark, root), "seq", lambda stream: start_sensor_status(stream, sink, checkpoint, trigger="availableNow"))
     return read_sensor_status(spark, checkpoint)
+
+
+ALERT_INCIDENTS_LIVE_SQL = f"""
+WITH j AS (SELECT *, abs(CAST(vc AS BIGINT) - coalesce(lag(vc) OVER (PARTITION BY id ORDER BY seq), 0)) AS jump FROM {_VALID} v),
+a AS (SELECT *, coalesce(ingest_time > lag(ingest_time) OVER w + INTERVAL 5 SECOND, true) AS opens
+      FROM j WHERE jump > 10 WINDOW w AS (PARTITION BY id ORDER BY ingest_time, seq)),
+i AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY id ORDER BY ingest_time, seq ROWS UNBOUNDED PRECEDING) AS incident FROM a)
+SELECT id, min(ingest_time) AS opened, max(ingest_time) AS last_alert, count(*) AS n_alerts, max(jump) AS max_jump
+FROM i GROUP BY id, incident
+"""
+
+
+def alert_incidents_live(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents of each sensor: jump alerts at most 5 s apart, reported together when they have ended.
+
+    The live stream is stopped half-way and restarted from its checkpoint.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.restarts import stop_and_restart
+    from sluice.streaming.sessions import read_alert_incidents, start_alert_incidents
+    sink, checkpoint = scratch_path(spark, "incidents"), scratch_path(spark, "incidents-ck")
+    stop_and_restart(_valid(spark, root), "seq", lambda stream: start_alert_incidents(stream, sink, checkpoint, trigger="availableNow"))
+    return read_alert_incidents(spark, sink, checkpoint)

@@ -127,29 +127,32 @@ def start_relay(records: DataFrame, checkpoint: str, target_path: str | None = N
     """Copy a topic so every record arrives exactly once, across restarts.
 
     Records are identified by their source ``(partition, offset)``; copies
-    are dropped.  Into files the copy is exactly once (the file sink commits
-    with the checkpoint).  Into Kafka (``kafka`` options with
-    ``kafka.bootstrap.servers`` and ``topic``) Spark's producer is
-    at-least-once, so each record carries its source position as key for
-    readers to deduplicate on.
+    are dropped, however late they come.  What was seen is kept as ranges of offsets
+    (:mod:`sluice.streaming.positions`).  Into files the copy is exactly once: a batch that
+    is run again replaces its own folder; :func:`read_relay` gives the records.  Into Kafka (``kafka``
+    options with ``kafka.bootstrap.servers`` and ``topic``) Spark's producer is at-least-once, so each record carries
+    its source position as key for readers to deduplicate on.
     """
-    # No watermark: it would drop records that arrive late instead of copying them.
-    out = (records.dropDuplicates(["partition", "offset"])
-           .where(F.col("value").isNotNull())
-           .select(F.col("partition").alias("source_partition"),
-                   F.col("offset").alias("source_offset"), value_text("value").alias("value")))
-    if kafka:
-        keyed = out.select(
-            F.concat_ws("-", F.col("source_partition").cast("string"),
-                        F.col("source_offset").cast("string")).cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"))
-        writer = keyed.writeStream.format("kafka").option("checkpointLocation", checkpoint)
-        for k, v in kafka.items():
-            writer = writer.option(k, v)
-    else:
-        writer = (out.writeStream.format("parquet").option("path", target_path)
-                  .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger, CHECKPOINT_SECONDS).start()
+    from sluice.streaming.carried import start_carrying
+    from sluice.streaming.positions import SEEN, unseen_records
+
+    def step(batch, before, keep):
+        new, seen = unseen_records(batch, before["seen"], keep)
+        out = new.where(F.col("value").isNotNull()).select(
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), value_text("value").alias("value"))
+        if not kafka:
+            return {"seen": seen}, {"records": out}
+        key = F.concat_ws("-", F.col("source_partition").cast("string"), F.col("source_offset").cast("string"))
+        out.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value")).write.format("kafka").options(**kafka).save()
+        return {"seen": seen}, {}
+
+    return start_carrying(records.select("partition", "offset", "value"), step, {"seen": SEEN}, target_path or "", checkpoint, trigger, CHECKPOINT_SECONDS)
+
+
+def read_relay(spark: SparkSession, target_path: str) -> DataFrame:
+    """What the relay has copied into files: ``source_partition, source_offset, value``."""
+    from sluice.streaming.carried import read_output
+    return read_output(spark, target_path, "records")
 
 
 def start_archive(records: DataFrame, path: str, checkpoint: str,

@@ -19,7 +19,9 @@ from sluice.sources.tables import REPLIES_SCHEMA, TOPIC_SCHEMA, read_table, vali
 from sluice.streaming.carried import read_output
 from sluice.streaming.details import read_serial_details, start_serial_details
 from sluice.streaming.matches import read_mark_outcomes, start_mark_matching
+from sluice.streaming.positions import SEEN, unseen_records
 from sluice.streaming.revisions import read_window_revisions, start_window_revisions
+from sluice.streaming.sessions import read_alert_incidents, read_sessions, start_alert_incidents, start_sessions
 from sluice.streaming.status import read_sensor_status, start_sensor_status
 from tests.compare import assert_same, duck
 from tests.streams import drain, new_dir, read_stream, stage
@@ -56,6 +58,39 @@ def test_sensor_status_and_alerts(spark, data_dir, files, stop):
     assert_same(read_output(spark, sink, "alerts").select("seq", "id", "previous", "vc"), duck(root), readings.LEVEL_JUMP_ALERTS_SQL)
 
 
+@pytest.mark.parametrize("files, stop", BATCHES)
+@pytest.mark.parametrize("start, read, sql", [(start_sessions, read_sessions, readings.SESSION_WINDOW_COUNTS_SQL),
+                                              (start_alert_incidents, read_alert_incidents, readings.ALERT_INCIDENTS_LIVE_SQL)])
+def test_sessions_and_incidents(spark, data_dir, files, stop, start, read, sql):
+    root, sink, ck = os.path.join(data_dir, "sf0.001"), new_dir("out"), new_dir("ck")
+    run_in_two(spark, [valid_readings(read_table(spark, root, "readings"))], files, stop, lambda rows: start(rows, sink, ck, trigger="availableNow"))
+    assert_same(read(spark, sink, ck), duck(root), sql)
+
+
+def test_sessions_span_batches_and_end_once(spark):
+    # Made-up readings, one file each: a pause of exactly 5 s joins, a longer one ends the session.
+    rows = [(1, "a", 50, 0.0), (2, "a", 0, 5.0), (3, "b", 3, 6.0), (4, "a", 99, 10.0), (5, "a", 0, 15.000001), (6, "b", 3, 30.0)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int, at double").withColumn("ingest_time", F.timestamp_micros(F.round(F.col("at") * 1e6).cast("bigint")))
+    sink, ck = new_dir("out"), new_dir("ck")
+    run_in_two(spark, [df.drop("at")], 7, 4, lambda r: start_alert_incidents(r, sink, ck, trigger="availableNow"))
+    found = sorted((r.id, r.opened.second, r.last_alert.second, r.n_alerts, r.max_jump) for r in read_alert_incidents(spark, sink, ck).collect())
+    assert found == [("a", 0, 10, 3, 99), ("a", 15, 15, 1, 99)]
+    assert read_output(spark, sink, "incidents").count() == 2
+
+
+def test_seen_positions_are_ranges(spark):
+    seen = spark.createDataFrame([], SEEN)
+    # Batches of made-up offsets of one partition, with what is new in each and the ranges after it.
+    for offsets, new, ranges in (([3, 1, 2, 2, 7], [1, 2, 3, 7], [(1, 3), (7, 7)]), ([2, 5, 3, 7], [5], [(1, 3), (5, 5), (7, 7)]),
+                                 ([4, 6, 9, 1], [4, 6, 9], [(1, 7), (9, 9)]), ([5, 9], [], [(1, 7), (9, 9)])):
+        records = spark.createDataFrame([(0, o) for o in offsets] + [(1, 5)], "partition int, offset bigint")
+        found, seen = unseen_records(records, seen, lambda df: df)
+        assert sorted(r.offset for r in found.where("partition = 0").collect()) == new
+        seen = spark.createDataFrame(seen.collect(), SEEN)
+        assert sorted((r.first, r.last) for r in seen.where("partition = 0").collect()) == ranges
+        assert seen.where("partition = 1").count() == 1
+
+
 @pytest.mark.parametrize("files, stop", BATCHES)
 def test_mark_outcomes(spark, data_dir, files, stop):
     root, sink, ck = os.path.join(data_dir, "sf0.001"), new_dir("out"), new_dir("ck")

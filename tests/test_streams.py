@@ -128,7 +128,7 @@ def test_relay_exactly_once_across_restart(spark, data_dir):
     stage(records, src, 4, "pos", start=2)
     drain(jobs.start_relay(read_stream(spark, src, schema), ck, target_path=target,
                            trigger="availableNow"))
-    got = spark.read.parquet(target)
+    got = jobs.read_relay(spark, target)
     assert got.count() == got.select("source_partition", "source_offset").distinct().count()
     assert _rows(got) == _rows(steps.relay_records(read_table(spark, root, "step_records")))
 
