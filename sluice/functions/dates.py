@@ -52,3 +52,15 @@ def odata_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     day = odata_date(date_text)
     secs = F.unix_date(day).cast("bigint") * F.lit(86_400) + odata_time_of_day(time_text)
     return F.timestamp_seconds(secs)
+
+
+# A duration with two digits for each part.
+DURATION = "^PT([0-9]{2})H([0-9]{2})M([0-9]{2})S\\z"
+
+
+def odata_instant(date_text: Column | str, duration_text: Column | str) -> Column:
+    """UTC instant that lies a ``PThhHmmMssS`` duration, of a day or more too, after a ``/Date(ms)/`` day; else null."""
+    text = F.col(duration_text) if isinstance(duration_text, str) else duration_text
+    h, m, s = (F.regexp_extract(text, DURATION, i).try_cast("bigint") for i in (1, 2, 3))
+    days = F.unix_date(odata_date(date_text)).cast("bigint")
+    return epoch_millis(F.when(text.rlike(DURATION), days * _MS_PER_DAY + (h * 3600 + m * 60 + s) * 1000))

@@ -47,11 +47,20 @@ STEP_SCHEMA = T.StructType([T.StructField(f, T.VariantType() if f == "Test_GUID"
 
 ROW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in ROW_FIELDS])
 
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("before", ROW_SCHEMA), T.StructField("after", ROW_SCHEMA),
-    T.StructField("source", T.StructType([T.StructField(n, t) for n, t in SOURCE_FIELDS])),
-    T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
-    T.StructField("transaction", T.StringType())])
+
+def envelope_schema(row: T.StructType) -> T.StructType:
+    """A change envelope whose images are rows of type ``row``."""
+    return T.StructType([
+        T.StructField("before", row), T.StructField("after", row),
+        T.StructField("source", T.StructType([T.StructField(n, t) for n, t in SOURCE_FIELDS])),
+        T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
+        T.StructField("transaction", T.StringType())])
+
+
+ENVELOPE_SCHEMA = envelope_schema(ROW_SCHEMA)
+
+# Rows of the production table or the rework log, which also names the reason.
+REWORK_ENVELOPE_SCHEMA = envelope_schema(T.StructType(ROW_SCHEMA.fields + [T.StructField("Reason", T.StringType())]))
 
 DETAIL_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in DETAIL_FIELDS])
 

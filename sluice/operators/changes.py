@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import json as J
 from sluice.functions.dates import epoch_millis
+from sluice.operators.lateness import bound_timestamp
 from sluice.sources.topics import distinct_records, utf8_or_null
 
 ROW_NAMES = [n for n, _ in J.ROW_FIELDS]
@@ -27,6 +29,11 @@ def envelopes(records: DataFrame) -> DataFrame:
     return read.select("partition", "offset", "timestamp", "e").where(F.col("e").isNotNull())
 
 
+def stream_envelopes(records: DataFrame, schema: T.StructType = J.ENVELOPE_SCHEMA) -> DataFrame:
+    """Envelopes ``e`` of all records, copies included, for jobs that tell changes apart by commit position."""
+    return J.with_object(records.select("value"), utf8_or_null("value"), schema, "e").select("e").where(F.col("e").isNotNull())
+
+
 def of_table(env: DataFrame, table: str) -> DataFrame:
     return env.where(F.col("e.source.table") == F.lit(table))
 
@@ -101,3 +108,38 @@ def row_versions(changes: DataFrame) -> DataFrame:
                         epoch_millis("c.ts_ms").alias("valid_from"), F.lead(epoch_millis("c.ts_ms")).over(in_order).alias("valid_to"))
     return found.where(F.col("op") != "d").select("ID", "version", "op", "valid_from", "valid_to",
                                                   *[F.col(f"row.{n}").alias(n) for n in ROW_NAMES if n != "ID"])
+
+
+def remaining_rows(changes: DataFrame) -> DataFrame:
+    """Row images that are in the table after ``changes`` (see :func:`change_log`), in any order."""
+    last = changes.groupBy("ID").agg(F.max(F.struct("pos", "op", "row")).alias("c"))
+    return last.where("c.op <> 'd'").select("c.row.*")
+
+
+def stock_moves(changes: DataFrame, hours: int = 2) -> DataFrame:
+    """Rows that came, rows that went and rows in stock per ``Family`` and window of ``hours``.
+
+    ``changes`` are as :func:`change_log` gives them, in any order and however
+    often.  A change that puts a row under another family moves it out of the one and into the other.
+    """
+    timed = changes.where(F.col("ts_ms").isNotNull())
+    once = timed.groupBy("ID", "pos").agg(F.max(F.struct("op", "ts_ms", F.col("row.Family").alias("family"))).alias("c"))
+    # A struct tells a row without a family from a row that isn't there.
+    held = once.select("ID", "pos", "c.ts_ms", F.when(F.col("c.op") != "d", F.struct("c.family")).alias("now"))
+    held = held.withColumn("was", F.lag("now").over(Window.partitionBy("ID").orderBy("pos"))).where(~F.col("now").eqNullSafe(F.col("was")))
+    sides = F.array(F.struct(F.col("was").alias("at"), F.lit(0).alias("came")), F.struct(F.col("now").alias("at"), F.lit(1).alias("came")))
+    moves = held.select(F.floor(F.col("ts_ms") / F.lit(3_600_000 * hours)).alias("w"), F.explode(sides).alias("m")).where("m.at is not null")
+    per_window = moves.groupBy(F.col("m.at.family").alias("family"), "w").agg(
+        F.count(F.when(F.col("m.came") == 1, 1)).alias("n_in"), F.count(F.when(F.col("m.came") == 0, 1)).alias("n_out"))
+    so_far = Window.partitionBy("family").orderBy("w")
+    return per_window.select("family", bound_timestamp(F.col("w") * F.lit(3600 * hours)).alias("window_start"), "n_in", "n_out",
+                             F.sum(F.col("n_in") - F.col("n_out")).over(so_far).alias("stock"))
+
+
+def rework_shares(stock: DataFrame, rework: DataFrame) -> DataFrame:
+    """Serial numbers per ``Family`` and ``Shift`` of the ``stock`` rows, and those among them with a ``rework`` row."""
+    units = stock.where(F.col("Serial_Number").isNotNull()).select(F.col("Family").alias("family"), F.col("Shift").alias("shift"), "Serial_Number").distinct()
+    reworked = rework.select("Serial_Number", F.lit(True).alias("reworked")).distinct()
+    shares = units.join(reworked, "Serial_Number", "left").groupBy("family", "shift").agg(
+        F.count("*").alias("n_units"), F.count("reworked").alias("n_reworked"))
+    return shares.withColumn("share", F.col("n_reworked") / F.col("n_units"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
-from sluice.functions.dates import odata_date, odata_timestamp
+from sluice.functions.dates import odata_date, odata_instant, odata_timestamp
 from sluice.session import ship_package
 
 KEY_PREFIX = "00000000"
@@ -174,3 +174,15 @@ def latest_field_values(classified: DataFrame, key: str = "request_key") -> Data
                  F.count_distinct("UniqueAdditFieldID").alias("n_items"))
             .select("SerialNumber", "AdditionalField", "v.AdditionalFieldData", "v.UniqueAdditFieldID",
                     "v.added_at", F.col(f"v.{key}").alias(key), "n_items"))
+
+
+def order_times(details: DataFrame) -> DataFrame:
+    """Per ``OrderNumber`` of exploded replies, its serial numbers, activities and the time from first start to last confirmation."""
+    orders = details.where(F.col("OrderNumber").isNotNull()).select(
+        F.col("OrderNumber").alias("order_number"), "SerialNumber", "ActivityNumber",
+        odata_instant("StartExecutionDate", "StartExecutionTime").alias("start"),
+        odata_instant("EntryDateOfConfirmation", "ConfirmationEntryTime").alias("confirmed"))
+    found = orders.groupBy("order_number").agg(
+        F.countDistinct("SerialNumber").alias("n_serials"), F.countDistinct("ActivityNumber").alias("n_activities"),
+        F.min("start").alias("first_start"), F.max("confirmed").alias("last_confirmation"))
+    return found.withColumn("lead_s", F.unix_seconds("last_confirmation") - F.unix_seconds("first_start"))

@@ -18,6 +18,7 @@ from sluice.operators.lateness import bound_timestamp
 from sluice.sources.tables import read_table
 
 TABLE = "assy_stock_2h"
+REWORK = "assy_rework_log"
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -366,3 +367,81 @@ def serial_detail_table(spark: SparkSession, root: str) -> DataFrame:
     stop_and_restart(read_table(spark, root, "change_records"), "offset", lambda stream: start_serial_details(
         stream, lambda keys: LK.lookup_recorded(keys, replies), table, checkpoint, TABLE, trigger="availableNow"))
     return read_serial_details(spark, table)["details"]
+
+
+STOCK_LEVEL_HISTORY_SQL = _COMMITTED.replace("WHERE rid IS NOT NULL", "WHERE rid IS NOT NULL AND changed IS NOT NULL") + """
+, h AS (SELECT rid, lsn, esn, changed, op <> 'd' AS held, a_Family AS family FROM once)
+, m AS (SELECT changed, held, family, coalesce(lag(held) OVER w, false) AS was_held, lag(family) OVER w AS was_family
+        FROM h WINDOW w AS (PARTITION BY rid ORDER BY lsn NULLS FIRST, esn NULLS FIRST))
+, moved AS (SELECT * FROM m WHERE held <> was_held OR (held AND family IS DISTINCT FROM was_family))
+, s AS (SELECT family, changed, 1 AS came FROM moved WHERE held UNION ALL SELECT was_family, changed, 0 FROM moved WHERE was_held)
+, g AS (SELECT family, CAST(floor(changed / 7200000) AS BIGINT) AS w, count(*) FILTER (WHERE came = 1) AS n_in,
+               count(*) FILTER (WHERE came = 0) AS n_out FROM s GROUP BY 1, 2)
+SELECT family, to_timestamp(w * 7200) AS window_start, n_in, n_out, CAST(sum(n_in - n_out) OVER (PARTITION BY family ORDER BY w) AS BIGINT) AS stock FROM g
+"""
+
+REWORK_PER_SHIFT_SQL = _ENV + f"""
+, y AS (SELECT *, CASE WHEN op = 'd' THEN b_ID ELSE a_ID END AS rid FROM x WHERE tbl IN ('{TABLE}', '{REWORK}') AND op IN ('c', 'u', 'd'))
+, last AS (SELECT * FROM y WHERE rid IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY tbl, rid ORDER BY lsn DESC NULLS LAST, esn DESC NULLS LAST) = 1)
+, u AS (SELECT DISTINCT a_Family AS family, a_Shift AS shift, a_Serial_Number AS sn FROM last
+        WHERE tbl = '{TABLE}' AND op <> 'd' AND a_Serial_Number IS NOT NULL)
+SELECT family, shift, count(*) AS n_units, count(*) FILTER (WHERE reworked) AS n_reworked, count(*) FILTER (WHERE reworked) / count(*) AS share
+FROM (SELECT *, sn IN (SELECT a_Serial_Number FROM last WHERE tbl = '{REWORK}' AND op <> 'd' AND a_Serial_Number IS NOT NULL) AS reworked FROM u)
+GROUP BY 1, 2
+"""
+
+REWORK_TRACED_LIVE_SQL = _ENV + f"""
+, c AS (SELECT x.*, json_extract_string(t.txt, '$.after.Reason') AS reason FROM x JOIN t USING (p, o) WHERE op = 'c' AND a_Serial_Number IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY tbl, a_ID, lsn, esn ORDER BY p, o) = 1)
+SELECT r.a_Serial_Number AS serial_number, r.a_ID AS rework_id, r.reason, s.a_ID AS unit_id, s.a_Family AS family, s.a_Shift AS shift,
+       s.a_Operator AS operator, r.a_Create_Time - s.a_Create_Time AS lag_ms
+FROM c r JOIN c s ON r.a_Serial_Number = s.a_Serial_Number WHERE r.tbl = '{REWORK}' AND s.tbl = '{TABLE}'
+"""
+
+
+def _after_midnight(date: str, time: str) -> str:
+    form = "'^PT([0-9]{2})H([0-9]{2})M([0-9]{2})S$'"
+    h, m, s = (f"TRY_CAST(regexp_extract({time}, {form}, {i}) AS BIGINT)" for i in (1, 2, 3))
+    return (f"CASE WHEN regexp_full_match({time}, {form}) "
+            f"THEN to_timestamp(date_diff('day', DATE '1970-01-01', {_date(date)}) * 86400 + {h} * 3600 + {m} * 60 + {s}) END")
+
+
+ORDER_LEAD_TIMES_SQL = "WITH base AS (SELECT 1)" + _RESULTS + f"""
+, w AS (SELECT *, {_after_midnight('StartExecutionDate', 'StartExecutionTime')} AS started,
+               {_after_midnight('EntryDateOfConfirmation', 'ConfirmationEntryTime')} AS confirmed FROM det)
+SELECT OrderNumber AS order_number, count(DISTINCT SerialNumber) AS n_serials, count(DISTINCT ActivityNumber) AS n_activities,
+       min(started) AS first_start, max(confirmed) AS last_confirmation, CAST(epoch(max(confirmed)) - epoch(min(started)) AS BIGINT) AS lead_s
+FROM w WHERE OrderNumber IS NOT NULL GROUP BY 1
+"""
+
+
+def stock_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per product family and two hours, how many production rows came and went, and how many were then in stock."""
+    return C.stock_moves(C.change_log(_envelopes(spark, root), TABLE))
+
+
+def rework_per_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per product family and shift, the share of serial numbers in stock that went to rework."""
+    env = _envelopes(spark, root)
+    stock, rework = (C.remaining_rows(C.change_log(env, table)) for table in (TABLE, REWORK))
+    return C.rework_shares(stock, rework)
+
+
+def order_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per production order, the time from its first start of execution to its last confirmation."""
+    return LK.order_times(reply_outputs(spark, root)["details"])
+
+
+def rework_traced_live(spark: SparkSession, root: str) -> DataFrame:
+    """Each rework entry with the production entries of its serial number: who made the unit, when and on which shift.
+
+    The feed is read as a stream that is stopped half-way and restarted.
+    """
+    from sluice.session import scratch_path
+    from sluice.streaming.joins import start_rework_tracing
+    from sluice.streaming.restarts import stop_and_restart
+    sink, checkpoint = scratch_path(spark, "rework"), scratch_path(spark, "rework-ck")
+    stop_and_restart(read_table(spark, root, "change_records"), "offset", lambda stream: start_rework_tracing(
+        stream, sink, checkpoint, TABLE, REWORK, trigger="availableNow"))
+    return spark.read.parquet(sink)

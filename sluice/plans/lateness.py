@@ -228,3 +228,27 @@ def sensor_windows_as_closed(spark: SparkSession, root: str) -> DataFrame:
     stop_and_restart(valid_readings(read_table(spark, root, "readings")), "seq", lambda stream: start_window_revisions(
         stream, sink, checkpoint, trigger="availableNow"))
     return read_window_revisions(spark, sink, checkpoint)
+
+
+SENSOR_WINDOW_CORRECTIONS_SQL = """
+WITH v AS (SELECT *, ts - ((ts % 15) + 15) % 15 AS ws, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS M
+           FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL),
+p AS (SELECT id, ws, count(*) AS n, CAST(sum(vc) AS BIGINT) AS s FROM v WHERE M IS NULL OR M < ws + 20 GROUP BY 1, 2),
+t AS (SELECT id, ws, count(*) AS n, CAST(sum(vc) AS BIGINT) AS s FROM (SELECT DISTINCT id, ws, ts, vc FROM v) GROUP BY 1, 2)
+SELECT t.id, to_timestamp(t.ws) AS window_start, coalesce(p.n, 0) AS published_n, coalesce(p.s, 0) AS published_sum, t.n AS true_n, t.s AS true_sum
+FROM t LEFT JOIN p ON t.id = p.id AND t.ws = p.ws WHERE t.n <> coalesce(p.n, 0) OR t.s <> coalesce(p.s, 0)
+"""
+
+
+def sensor_window_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Windows whose published totals miss late readings or count some twice, with the right totals.
+
+    The totals of a live run (3 s disorder, 2 s lateness) are published as a table, which is then corrected.
+    """
+    from sluice.session import scratch_path
+    from sluice.sinks.windows import correct_windows, publish_windows
+    readings, path = valid_readings(read_table(spark, root, "readings")).select("seq", "id", "ts", "vc"), scratch_path(spark, "windows")
+    publish_windows(L.window_totals(L.classify_rows(readings, WINDOW, DELAY, LATENESS).where(F.col("class") != L.TOO_LATE)), path)
+    wrong = correct_windows(spark, path, readings, WINDOW)
+    return wrong.select("id", L.bound_timestamp(F.col("ws")).alias("window_start"), "published_n", "published_sum",
+                        F.col("n").alias("true_n"), F.col("sum_vc").alias("true_sum"))

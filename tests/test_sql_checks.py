@@ -44,6 +44,8 @@ CASES = [
     ("readings", "custom_partition_readings", "CUSTOM_PARTITION_READINGS_SQL"),
     ("readings", "replicate_readings", "REPLICATE_READINGS_SQL"),
     ("readings", "dedup_redelivered_readings", "DEDUP_REDELIVERED_READINGS_SQL"),
+    ("readings", "alert_incidents_live", "ALERT_INCIDENTS_LIVE_SQL"),
+    ("lateness", "sensor_window_corrections", "SENSOR_WINDOW_CORRECTIONS_SQL"),
 ]
 
 
@@ -97,6 +99,7 @@ CASES_STEPS = [
     ("steps", "step_durations_per_definition", "STEP_DURATIONS_PER_DEFINITION_SQL"),
     ("steps", "unpaired_test_steps", "UNPAIRED_TEST_STEPS_SQL"),
     ("steps", "test_protocols", "TEST_PROTOCOLS_SQL"),
+    ("steps", "incomplete_test_protocols", "INCOMPLETE_TEST_PROTOCOLS_SQL"),
 ]
 
 
@@ -119,6 +122,10 @@ CASES_CHANGES = [
     ("changes", "lookup_detail_current", "LOOKUP_DETAIL_CURRENT_SQL"),
     ("changes", "serial_detail_table", "SERIAL_DETAIL_TABLE_SQL"),
     ("changes", "change_row_versions", "CHANGE_ROW_VERSIONS_SQL"),
+    ("changes", "stock_level_history", "STOCK_LEVEL_HISTORY_SQL"),
+    ("changes", "rework_per_shift", "REWORK_PER_SHIFT_SQL"),
+    ("changes", "rework_traced_live", "REWORK_TRACED_LIVE_SQL"),
+    ("changes", "order_lead_times", "ORDER_LEAD_TIMES_SQL"),
 ]
 
 
