@@ -186,7 +186,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w_rows = Window.partitionBy(*(keys + chunk_cols)).orderBy(*order)
     rows = rows.select("*", *[_within_chunk(s, order_struct, w_rows, order_col)
                               .alias(f"__w_{s.name}") for s in scans])
-    joined = rows.join(summary, on=keys + chunk_cols, how="left")
+    # The rows lie by (key, chunk) already.  With many keys the summary is large, so it comes to
+    # them in the same order instead of being gathered on the driver for a broadcast.
+    joined = rows.join(summary.hint("merge"), on=keys + chunk_cols, how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(s, F.col(f"__p_{s.name}"), F.col(f"__w_{s.name}")).alias(s.name)

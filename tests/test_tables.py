@@ -6,10 +6,10 @@ import random
 
 import pytest
 
-from sluice.operators.running import running_top_n
+from sluice.operators.running import row_number_in_key, running_top_n
 from sluice.operators.steps import kept_steps
 from sluice.plans.changes import enrich_changes
-from sluice.plans.steps import merge_steps_in_sql, register_pad_steps
+from sluice.plans.steps import _MERGED_SELECT, merge_steps_in_sql, register_pad_steps
 from sluice.sinks.archive import read_archive, write_archive
 from sluice.sinks.tables import merge_by_key, read_merged
 from tests.streams import new_dir
@@ -77,6 +77,20 @@ def test_sql_merge_takes_strict_json_objects_only(spark):
     assert [(r.Test_GUID, r.Step, r.Test_GUID2, r.Step2) for r in merged.collect()] == [("g", "1", "g", "2")]
 
 
+def test_numbering_the_steps_gathers_no_side_on_the_driver(spark):
+    # Made-up steps, stored first: Spark takes small files for small tables, whatever they hold.
+    stored = f"{new_dir('records')}/steps"
+    spark.range(40).selectExpr("0 AS partition", "id AS offset", "CAST(format_string('{\"Test_GUID\":\"g%d\"}', id % 9) AS BINARY) AS value"
+                               ).write.parquet(stored)
+    records = spark.read.parquet(stored)
+    merge_steps_in_sql(spark, records, new_dir("merged"), prefix="numbered")
+    in_sql = spark.sql(_MERGED_SELECT.format(width=10, clean="numbered_steps_clean"))
+    on_table = row_number_in_key(records, ["partition"], ["offset"], width=10)
+    for numbered, rows in ((in_sql, 18), (on_table, 40)):
+        assert numbered.count() == rows
+        assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_padding_function_is_a_plain_projection(spark):
     register_pad_steps(spark, "widen_step")
     out = spark.sql("SELECT p.* FROM VALUES ('g', '1', 'd', 'o', 'x', 'y', 'z') AS s(a, b, c, d, e, f, g), "
