@@ -110,27 +110,40 @@ class Accumulator:
         raise NotImplementedError
 
 
+HELD_KEYS = 100_000  # keys whose partial results a task of a fold holds at a time
+
+
 def fold(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.DataType | str,
          name: str = "result") -> DataFrame:
     """Aggregate each key (a window column may be a key) with a user :class:`Accumulator`.
 
-    Phase one folds every task's rows into one partial per key; phase two
-    shuffles only those partials and merges them per key.  A hot key costs
-    one partial per task, never all its rows in one place.
+    Phase one folds every task's rows into partials per key; phase two
+    shuffles only those partials and merges them per key.  A task passes its
+    partials on whenever it holds ``HELD_KEYS`` of them, so its memory doesn't
+    grow with the number of keys.  A hot key costs one partial each time, never
+    all its rows in one place.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("__acc", T.BinaryType())])
 
+    most = HELD_KEYS
+
+    def passed_on(partials: dict):
+        return _to_batch([tuple(_unhashable(x) for x in k) + (pickle.dumps(a),)
+                          for k, a in partials.items()], partial_schema)
+
     def phase_one(batches):
         partials: dict = {}
         for batch in batches:
             for row in batch.to_pylist():
                 k = tuple(_hashable(row[c]) for c in keys)
+                if k not in partials and len(partials) >= most:
+                    yield passed_on(partials)
+                    partials = {}
                 partials[k] = acc.add(partials[k] if k in partials else acc.create(), row)
-        yield _to_batch([tuple(_unhashable(x) for x in k) + (pickle.dumps(a),)
-                         for k, a in partials.items()], partial_schema)
+        yield passed_on(partials)
 
     result_dt = T._parse_datatype_string(result_type) if isinstance(result_type, str) else result_type
     out_schema = T.StructType(key_fields + [T.StructField(name, result_dt)])

@@ -38,6 +38,28 @@ def test_fold_mean_equals_avg(spark, table_root):
     assert all(abs(got[k] - exp[k]) < 1e-9 for k in exp)
 
 
+def test_fold_passes_partials_on_when_it_holds_many_keys(spark, monkeypatch):
+    class Count(udx.Accumulator):
+        """Rows of a key, and how many partials were merged into the first one."""
+
+        def create(self):
+            return 0, 0
+
+        def add(self, acc, row):
+            return acc[0] + 1, acc[1]
+
+        def merge(self, a, b):
+            return a[0] + b[0], a[1] + b[1] + 1
+
+        def result(self, acc):
+            return list(acc)
+
+    monkeypatch.setattr(udx, "HELD_KEYS", 10, raising=False)
+    df = spark.range(0, 80, 1, 1).select((F.col("id") % 40).alias("k"))
+    got = {r.k: r.result for r in udx.fold(df, ["k"], Count(), "array<int>").collect()}
+    assert got == {k: [2, 1] for k in range(40)}
+
+
 def test_window_function_median(spark, table_root):
     got = {(r["id"], r["window_start"]): (r["n"], r["median_vc"])
            for r in jobs.user_window_fn(spark, table_root).collect()}
