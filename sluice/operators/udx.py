@@ -179,15 +179,17 @@ def _unhashable(v):
 
 
 def window_apply(df: DataFrame, key: str, time: str, size: str,
-                 fn: Callable[[Any, Any, Any, pd.DataFrame], Iterable[Sequence[Any]]],
-                 schema: T.StructType | str) -> DataFrame:
+                 fn: Callable[[Any, Any, Any, Any], Iterable[Sequence[Any]]],
+                 schema: T.StructType | str, arrays: bool = False) -> DataFrame:
     """Run ``fn(key, start, end, rows)`` over all rows of each key and time window.
 
     ``rows`` is a pandas frame of the window's rows; ``fn`` yields output
     tuples of ``schema``.  Windows are collected by the JVM aggregate and
-    handed over an Arrow batch at a time.
+    handed over an Arrow batch at a time.  With ``arrays``, ``rows`` is a dict
+    with a NumPy array for each column instead: cutting a frame takes longer
+    than most functions need for a window of a few rows.
 
-    A window's rows meet in one pandas frame, so this suits windows of
+    A window's rows meet in one place, so this suits windows of
     bounded size (a sensor's readings in seconds); incremental aggregates
     should use :func:`fold` or built-ins.
     """
@@ -204,13 +206,14 @@ def window_apply(df: DataFrame, key: str, time: str, size: str,
             lists = batch.column("__rows")
             flat = lists.flatten()
             frame = pa.Table.from_arrays(flat.flatten(), names=columns).to_pandas()
-            offsets = lists.offsets.to_numpy()
+            values = {c: frame[c].to_numpy() for c in columns} if arrays else {}
+            offsets = lists.offsets.to_pylist()
             keys_ = batch.column("__key").to_pylist()
-            starts = batch.column("__start").to_pylist()
-            ends_ = batch.column("__end").to_pylist()
+            starts, ends_ = (pd.DatetimeIndex(batch.column(c).to_pandas()).to_pydatetime() for c in ("__start", "__end"))
             out = []
             for i, k in enumerate(keys_):
-                part = frame.iloc[offsets[i]:offsets[i + 1]]
+                lo, hi = offsets[i], offsets[i + 1]
+                part = {c: v[lo:hi] for c, v in values.items()} if arrays else frame.iloc[lo:hi]
                 out.extend(tuple(r) for r in fn(k, starts[i], ends_[i], part))
             yield _to_batch(out, out_schema)
 

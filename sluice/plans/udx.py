@@ -12,7 +12,6 @@ from __future__ import annotations
 import unicodedata
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,10 +112,11 @@ def user_fold_aggregate(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- whole window
 
-def window_summary(key, start, end, rows: pd.DataFrame):
+def window_summary(key, start, end, rows: dict[str, np.ndarray]):
     """Whole-window function: count, median level and the level range of the window."""
-    vc = rows["vc"].to_numpy()
-    yield (key, start, end, len(vc), float(np.median(vc)), int(vc.max() - vc.min()))
+    vc = np.sort(rows["vc"])
+    n = len(vc)
+    yield (key, start, end, n, (float(vc[(n - 1) // 2]) + float(vc[n // 2])) / 2, int(vc[-1] - vc[0]))
 
 
 def user_window_fn(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def user_window_fn(spark: SparkSession, root: str) -> DataFrame:
     df = valid_readings(_readings(spark, root)).select("id", "vc", "ingest_time")
     return udx.window_apply(df, "id", "ingest_time", "15 seconds", window_summary,
                             "id string, window_start timestamp, window_end timestamp, n long, "
-                            "median_vc double, range_vc long")
+                            "median_vc double, range_vc long", arrays=True)
 
 
 # --------------------------------------------------------------------------- keyed state

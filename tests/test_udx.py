@@ -60,6 +60,17 @@ def test_fold_passes_partials_on_when_it_holds_many_keys(spark, monkeypatch):
     assert got == {k: [2, 1] for k in range(40)}
 
 
+def test_window_rows_come_as_arrays(spark):
+    df = spark.createDataFrame([("a", 3, 1), ("a", 5, 2), ("b", 7, 3), ("a", 9, 20)], "k string, v int, s int").select(
+        "k", "v", F.timestamp_seconds("s").alias("at"))
+
+    def total(key, start, end, rows):
+        yield key, (end - start).seconds, type(rows["v"]).__name__, int(rows["v"].sum())
+
+    out = udx.window_apply(df, "k", "at", "15 seconds", total, "k string, s int, kind string, total int", arrays=True)
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 15, "ndarray", 8), ("a", 15, "ndarray", 9), ("b", 15, "ndarray", 7)]
+
+
 def test_window_function_median(spark, table_root):
     got = {(r["id"], r["window_start"]): (r["n"], r["median_vc"])
            for r in jobs.user_window_fn(spark, table_root).collect()}
