@@ -46,18 +46,21 @@ class WordTokenizer:
             return b"".join([ids[t.id] for t in tokenizer.model.tokenize(text)])
 
         def part(text: str) -> bytes:
-            if text and max(text) > SIMPLE:
+            if not text.isascii() and max(text) > SIMPLE:
                 return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            return b"".join(map(self.words.__getitem__, find(text.lower())))
+            lower = text.lower()
+            found = [lower] if lower.isascii() and lower.isalpha() else find(lower)
+            if found == [text]:
+                return word(text)
+            return b"".join([self.parts[w] for w in found])
 
-        self.words, self.parts = Memory(word), Memory(part)
+        self.parts = Memory(part, share=2)  # of whole parts and of the words in them
 
     def __reduce__(self):
         return WordTokenizer, (self.data,)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        self.words.trim()
         self.parts.trim()
         return b"".join(map(self.parts.__getitem__, text.split(" ")))
 

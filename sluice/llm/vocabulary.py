@@ -19,12 +19,13 @@ class Memory(dict):
     """Results by part, computed when first asked for.
 
     There are two generations.  When the newer one is full, the older one goes,
-    so that frequent parts stay however many rare ones come by.
+    so that frequent parts stay however many rare ones come by.  ``share`` is how
+    many times ``REMEMBERED`` it may hold, for an operator that has no other memory.
     """
 
-    def __init__(self, compute):
+    def __init__(self, compute, share: int = 1):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.older, self.share = compute, {}, share
 
     def __missing__(self, part):
         older = self.older
@@ -32,7 +33,7 @@ class Memory(dict):
         return result
 
     def trim(self) -> None:
-        if len(self) > REMEMBERED:
+        if len(self) > self.share * REMEMBERED:
             self.older = dict(self)
             self.clear()
 

@@ -86,6 +86,16 @@ def test_the_token_memory_keeps_frequent_parts(monkeypatch):
     assert asked.count("often") == 1 and len(memory) + len(memory.older) < 30
 
 
+def test_packing_remembers_each_word_once():
+    from tokenizers import Tokenizer
+    path = tokenizer_file("word_bpe_49k.json")
+    own, known = packing.load_tokenizer(path), Tokenizer.from_file(path)
+    for text in ("hello hello, Hello", "", "it's 42's ''s  x", "\u0130\u023a \u0130a\u023ab, \u00c9t\u00e9 \u4e2d\u6587"):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+    assert {"hello", "hello,", "Hello", ","} <= own.parts.keys()
+    assert sum(isinstance(m, vocabulary.Memory) for m in vars(own).values()) == 1
+
+
 def test_repeats_in_a_text_longer_than_a_segment(spark):
     pick = random.Random(5)
     text = "".join(pick.choices("abcdefgh ", k=repeats.SEGMENT + 5000))
