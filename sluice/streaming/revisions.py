Total the live windows once per batch

Symptom: sensor_windows_as_closed summed the same readings several times in every batch and tagged them anew for each read.
Evidence: over 4 million readings, up to five stages at once computed the table of tagged readings, three summed the windows, and all counted readings were shuffled twice for a few revisions.
Fix: window totals are kept for the batch and serve results, revisions and carried totals; only accepted late readings are scanned for revisions, and a kept table is filled by one read before others share it.
Effect: at 1 GB of input CPU 1736 -> 1288 s, shuffle 4.46 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 6.67 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6333 -> 4064 s, shuffle 28.99 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 58.77 -> 42.93 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1624 -> 1165 s, shuffle 4.06 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.24 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -49,26 +49,33 @@ def start_window_revisions(readings: DataFrame, sink: str, checkpoint: str, size
     """Count and total level per sensor and window of streamed readings (``seq, id, ts, vc``, none null)."""
 
     def step(batch, before, keep):
-        last = batch.select(F.col("ts").alias("M")).unionByName(before["latest"]).agg(F.max("M").alias("M"))
-        now, width = F.lit(last.first()[0]).cast("bigint"), chunk_width(batch, "seq")
+        last = batch.select(F.col("ts").alias("M")).unionByName(before["latest"]).agg(F.max("M")).first()[0]
+        now, width = F.lit(last).cast("bigint"), chunk_width(batch, "seq")
         tagged = ordered_scan(batch, [], ["seq"], [Scan("M", "max", F.col("ts"), inclusive=False)], width=width, carried=before["latest"])
         tagged = tagged.withColumn("ws", window_start_seconds("ts", size))
         tagged = keep(tagged.withColumn("class", lateness_class(F.col("M"), window_end_seconds(F.col("ws"), size), delay, lateness)))
-        counted, columns = tagged.where(F.col("class") != TOO_LATE), ["id", "ws", "n", "sum_vc"]
+        on_time, accepted, late = (tagged.where(F.col("class") == kind) for kind in (ON_TIME, LATE_ACCEPTED, TOO_LATE))
 
         def added(totals: DataFrame, rows: DataFrame) -> DataFrame:
-            return totals.select(columns).unionByName(window_totals(rows)).groupBy("id", "ws").agg(F.sum("n").alias("n"), F.sum("sum_vc").alias("sum_vc"))
+            return (totals.unionByName(window_totals(rows).withColumn("closed", F.lit(False))).groupBy("id", "ws")
+                    .agg(F.sum("n").alias("n"), F.sum("sum_vc").alias("sum_vc"), F.bool_or("closed").alias("closed")))
 
-        closing = added(before["totals"].where("not closed"), tagged.where(F.col("class") == ON_TIME)).where(_passed(now, "ws", size + delay))
+        # The latest time never falls, so all on-time rows of a window come before its accepted ones.
+        # Their totals are the results, and the revisions and the carried totals go on from them.
+        first = keep(added(before["totals"], on_time))
+        closing = first.where(~F.col("closed") & _passed(now, "ws", size + delay))
         results = closing.join(_closed_by(tagged, closing, size, delay), "ws")
-        accepted = tagged.where(F.col("class") == LATE_ACCEPTED).select("id", "ws").distinct()
-        running = ordered_scan(counted.join(accepted, ["id", "ws"], "left_semi").select("seq", "id", "ws", "vc", "class"), ["id", "ws"], ["seq"],
-                               [Scan("n", "count"), Scan("sum_vc", "sum", F.col("vc").cast("bigint"))], width=width, carried=before["totals"])
-        late = tagged.where(F.col("class") == TOO_LATE).select("seq", "id", "ws", F.lit(1).cast("bigint").alias("n"), F.col("vc").cast("bigint").alias("sum_vc"))
-        outputs = {"results": _row(results, size, F.col("emitted_by")),
-                   "revisions": _row(running.where(F.col("class") == LATE_ACCEPTED), size, F.col("seq")), "late": _row(late, size, F.col("seq"))}
-        totals = added(before["totals"], counted).where(~_passed(now, "ws", size + delay + lateness))
-        return {"latest": last, "totals": totals.withColumn("closed", _passed(now, "ws", size + delay))}, outputs
+        revised = first.join(accepted.select("id", "ws").distinct(), ["id", "ws"], "left_semi")
+        running = ordered_scan(accepted.select("seq", "id", "ws", "vc"), ["id", "ws"], ["seq"],
+                               [Scan("n", "count"), Scan("sum_vc", "sum", F.col("vc").cast("bigint"))], width=width, carried=revised)
+        late = late.select("seq", "id", "ws", F.lit(1).cast("bigint").alias("n"), F.col("vc").cast("bigint").alias("sum_vc"))
+        totals = added(first, accepted).where(~_passed(now, "ws", size + delay + lateness))
+        # Written in this order: a kept table is computed anew by each of several reads that begin together,
+        # so the first output reads only the tagged rows, once, and the second reads the totals once.
+        outputs = {"late": _row(late, size, F.col("seq")), "revisions": _row(running, size, F.col("seq")),
+                   "results": _row(results, size, F.col("emitted_by"))}
+        latest = batch.sparkSession.range(0, 1, 1, 1).select(now.alias("M"))
+        return {"latest": latest, "totals": totals.withColumn("closed", _passed(now, "ws", size + delay))}, outputs
 
     return start_carrying(readings.select("seq", "id", "ts", "vc"), step, SCHEMAS, sink, checkpoint, trigger, seconds)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from sluice.operators.steps import protocols
 from sluice.plans import lateness, marks, readings
 from sluice.sinks.tables import last_changes
 from sluice.sources.tables import REPLIES_SCHEMA, TOPIC_SCHEMA, read_table, valid_readings
+from sluice.streaming import revisions
 from sluice.streaming.carried import read_output
 from sluice.streaming.details import read_serial_details, start_serial_details
 from sluice.streaming.matches import read_mark_outcomes, start_mark_matching
@@ -114,6 +116,37 @@ def test_windows_name_the_reading_that_closed_them(spark):
     assert found == {("result", "a", 0, 4, 2, 11), ("revision", "a", 0, 5, 3, 20), ("late", "a", 0, 7, 1, 4), ("result", "b", 15, None, 3, 6)}
 
 
+def test_window_totals_are_computed_once_a_batch(spark, monkeypatch):
+    steps, kept = [], []
+    monkeypatch.setattr(revisions, "start_carrying", lambda rows, step, *_: steps.append(step))
+    rows = spark.createDataFrame([(1, "a", 1, 5), (2, "a", 40, 1)], "seq bigint, id string, ts bigint, vc int")
+    start_window_revisions(rows, "", "")
+
+    def keep(df):
+        kept.append(df.persist())
+        return kept[-1]
+
+    def reads(df):  # how often the plan reads single readings, which have a level
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+        return sum(bool(re.search(r"\bvc#", leaves.apply(i).output().toString())) for i in range(leaves.size()))
+
+    _, outputs = steps[0](rows, {name: spark.createDataFrame([], schema) for name, schema in revisions.SCHEMAS.items()}, keep)
+    assert {name: reads(df) for name, df in outputs.items()} == {"late": 1, "revisions": 3, "results": 2}
+    assert list(outputs)[0] == "late"  # one read fills the table that the others read
+    for df in kept:
+        df.unpersist()
+
+
+def test_repeated_readings_count_in_results_and_revisions(spark):
+    # Made-up readings, each delivered twice under one seq; the windows go on over several batches.
+    rows = [(1, "a", 1, 5), (2, "a", 14, 6), (3, "b", 18, 2), (4, "a", 2, 9), (5, "b", 20, 3), (6, "a", 3, 4)]
+    df, sink, ck = spark.createDataFrame(rows + rows, "seq bigint, id string, ts bigint, vc int"), new_dir("out"), new_dir("ck")
+    run_in_two(spark, [df], 3, 1, lambda r: start_window_revisions(r, sink, ck, trigger="availableNow"))
+    found = sorted((r.kind, r.id, r.emitted_by or 0, r.n, r.sum_vc) for r in read_window_revisions(spark, sink, ck).collect())
+    assert found == [("late", "a", 6, 1, 4), ("late", "a", 6, 1, 4), ("result", "a", 3, 4, 22), ("result", "b", 0, 4, 10),
+                     ("revision", "a", 4, 5, 31), ("revision", "a", 4, 6, 40)]
+
+
 def test_scans_go_on_from_carried_values(spark):
     df = spark.createDataFrame([(i, "ab"[i % 2], i * 7 % 5) for i in range(40)], "seq bigint, k string, v int")
     scans = [Scan("total", "sum", F.col("v")), Scan("most", "max", F.col("v")), Scan("first", "first", F.col("v")),
