Sum sliding windows from panes instead of copying rows

Symptom: sliding_window_sums held a total for every window that a reading falls in, five each, in every task, and spilled where memory was short.
Evidence: over 4 million readings 14.9 million partial totals were shuffled; a task held up to 419 MB. With a 1.5 GB local session on the same readings it spilled 574 MB.
Fix: readings are summed once per pane as long as the slide; a running sum, in which panes enter and leave, then gives every window. Spans of time are summed apart, so a busy sensor stays spread over tasks.
Effect: at 1 GB of input CPU 829 -> 632 s, shuffle 3.27 -> 1.27 GB, spill 2.38 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 919 -> 537 MB; at 6 GB of input CPU 3880 -> 2392 s, shuffle 19.30 -> 7.82 GB, spill 14.50 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 61 -> 27 s, peak JVM execution memory of a task 1946 -> 503 MB; with hot keys, at 1 GB of input CPU 669 -> 473 s, shuffle 2.77 -> 1.07 GB, spill 2.05 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 919 -> 470 MB.

@@ -7,8 +7,10 @@ results, or the whole window's contents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 UTC_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -28,11 +30,51 @@ def time_window(time: Column | str, size: str, slide: str | None = None) -> Colu
 def window_sums(df: DataFrame, key: str | None, time: str, size: str,
                 slide: str | None = None, value: str = "vc") -> DataFrame:
     """Per key (or over all keys) and window: ``n`` and the 64-bit ``sum_vc``."""
-    groups = ([key] if key else []) + [time_window(time, size, slide).alias("w")]
-    out = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
-                                   F.sum(F.col(value).cast("bigint")).alias("sum_vc"))
-    return out.select(*([key] if key else []), F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "n", "sum_vc")
+    keys = [key] if key else []
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("bigint")).alias("sum_vc")]
+    if slide and not df.isStreaming and df.schema[time].dataType == TimestampType():
+        whole, step = _micros(size), _micros(slide)
+        if 0 < step < whole and whole % step == 0:
+            panes = df.groupBy(*keys, time_window(time, slide)["start"].alias("_pane")).agg(*sums, F.count(value).alias("_known"))
+            return _sums_over_panes(panes, keys, whole, step)
+    out = df.groupBy(*keys, time_window(time, size, slide).alias("w")).agg(*sums)
+    return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "sum_vc")
+
+
+def _micros(length: str) -> int:
+    """A length such as ``10 seconds`` in microseconds; 0 for units that pandas doesn't read, as weeks."""
+    try:
+        return pd.Timedelta(length) // pd.Timedelta(microseconds=1)
+    except ValueError:
+        return 0
+
+
+def _sums_over_panes(panes: DataFrame, keys: list[str], size: int, slide: int) -> DataFrame:
+    """Totals of overlapping windows from those of panes as long as the slide (both in microseconds).
+
+    A pane enters the running totals at the first window that holds it and leaves them after the
+    last one, so no task holds a copy of it for each window.  Spans of window starts are summed
+    apart, which spreads the panes of a busy key over many tasks.
+    """
+    span = 100 * size
+
+    def span_of(start: Column) -> Column:
+        return start - F.pmod(start, F.lit(span))
+
+    last = F.unix_micros("_pane")  # the last window that holds a pane starts with it
+    first = last - (size - slide)
+    spread = panes.withColumn("_span", F.explode(F.array_distinct(F.array(span_of(first), span_of(last))))).repartition(*keys, "_span")
+    totals = ["n", "sum_vc", "_known"]
+    changes = spread.select(*keys, "_span", F.stack(
+        F.lit(2), F.greatest(first, "_span"), *[F.col(c) for c in totals],
+        F.least(last + slide, F.col("_span") + span), *[-F.col(c) for c in totals]).alias("_start", *totals))
+    in_order = Window.partitionBy(*keys, "_span").orderBy("_start")
+    running = changes.select(*keys, "_start", F.lead("_start").over(in_order).alias("_next"),
+                             *[F.sum(c).over(in_order).alias(c) for c in totals])
+    starts = F.sequence("_start", F.col("_next") - slide, F.lit(slide).cast("bigint"))  # until the next change
+    return (running.where("n > 0 and _next > _start").withColumn("_start", F.explode(starts))
+            .select(*keys, F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + size).alias("window_end"),
+                    "n", F.when(F.col("_known") > 0, F.col("sum_vc")).alias("sum_vc")))
 
 
 def window_reduce_last(df: DataFrame, key: str, time: str, size: str, order: str = "seq",
