Match several query vectors at once in exact search

Symptom: op9_exact_top_k spent nearly all its CPU time in Python, on small steps for each query.
Evidence: 29 of 31 task seconds went into the search itself. Of random-looking vectors the pivots rule out only 4 %, so each query took about 130 products of 64 rows, each with a sort.
Fix: the pivots' bounds still decide which vectors are looked at. They are computed for six queries at a time; the likeliest vectors set the score to reach, and all that can reach it are multiplied in one product.
Effect: at 0.6 GB of input CPU 207 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8646 -> 1658 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 203 -> 34 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 177 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -25,27 +25,41 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _bounds(table: np.ndarray, norms: np.ndarray, query_table: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
+    """What each query's inner product with each vector can reach; the tables have a row of distances for each pivot."""
+    apart = np.zeros((len(query_norms), len(norms)))
+    for theirs, own in zip(table, query_table):
+        np.maximum(apart, np.abs(theirs - own[:, None]), out=apart)
+    sizes = norms + query_norms[:, None]
+    return (sizes - apart ** 2) / 2 + SLACK * sizes
+
+
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                  pivots: np.ndarray, k: int, step: int = 64) -> list[tuple[int, int, int]]:
-    """The ``k`` best ``(query_id, id, score)`` of each query in one block of integer vectors."""
-    table, norms = _distances(vectors, pivots), (vectors ** 2).sum(1)
+                  pivots: np.ndarray, k: int, likely: int = 64, group: int = 6) -> list[tuple[int, int, int]]:
+    """The ``k`` best ``(query_id, id, score)`` of each query in one block of integer vectors.
+
+    Queries go ``group`` at a time, so that bounds and products are computed for several at once.
+    """
+    table, norms = _distances(vectors, pivots).T.copy(), (vectors ** 2).sum(1)
+    likely = min(max(likely, k), len(ids))
     out = []
-    for query_id, query, own in zip(query_ids, queries, _distances(queries, pivots)):
-        apart = np.abs(table - own).max(1)
-        size = query @ query
-        bound = (norms + size - apart ** 2) / 2 + SLACK * (norms + size)
-        bound[ids == query_id] = -np.inf
-        order = np.argsort(-bound)
-        found_ids, found = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), step):
-            some = order[at:at + step]
-            if bound[some[0]] == -np.inf or len(found) == k and bound[some[0]] < found[-1]:
-                break
-            some = some[bound[some] > -np.inf]
-            found_ids, found = np.append(found_ids, ids[some]), np.append(found, vectors[some] @ query)
-            best = np.lexsort((found_ids, -found))[:k]
-            found_ids, found = found_ids[best], found[best]
-        out += [(int(query_id), int(i), int(s)) for i, s in zip(found_ids, found)]
+    for at in range(0, len(queries), group):
+        some_ids, some = query_ids[at:at + group], queries[at:at + group]
+        bound = _bounds(table, norms, _distances(some, pivots).T, (some ** 2).sum(1))
+        bound[ids == some_ids[:, None]] = -np.inf
+
+        # The candidates with the highest bounds give a score that the others must be able to reach.
+        first = np.argpartition(bound, -likely)[:, -likely:]
+        found = np.where(np.take_along_axis(bound, first, 1) > -np.inf, np.einsum("qcd,qd->qc", vectors[first], some), -np.inf)
+        least = np.partition(found, -k)[:, -k, None] if likely >= k else -np.inf
+        reaches = (bound >= least) & (bound > -np.inf)
+        rows = np.flatnonzero(reaches.any(0))
+        scores = np.where(reaches[:, rows], some @ vectors[rows].T, -np.inf)
+        for query_id, score in zip(some_ids, scores):
+            last = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+            best = np.flatnonzero((score >= last) & (score > -np.inf))
+            best = best[np.lexsort((ids[rows[best]], -score[best]))[:k]]
+            out += [(int(query_id), int(i), int(s)) for i, s in zip(ids[rows[best]], score[best])]
     return out
 
 

@@ -334,6 +334,30 @@ def test_top_matches_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_best_of_block_with_ties_repeated_ids_and_few_rows():
+    pick = np.random.default_rng(11)
+    for rows in (1, 3, 7, 40):
+        for _ in range(20):
+            vectors, queries = (pick.integers(-3, 4, (n, 3)).astype(float) for n in (rows, 20))
+            ids, query_ids = pick.integers(0, 30, rows), np.arange(20)
+            expected = [(q, int(ids[i]), int(vectors[i] @ queries[q])) for q in range(20)
+                        for i in [i for i in np.lexsort((ids, -vectors @ queries[q])) if ids[i] != q][:5]]
+            assert pivots.best_of_block(ids, vectors, query_ids, queries, vectors[:4], 5, likely=6) == expected
+
+
+def test_queries_share_products():
+    class Counted(np.ndarray):
+        products = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            Counted.products += ufunc is np.matmul
+            return getattr(ufunc, method)(*(x.view(np.ndarray) if isinstance(x, Counted) else x for x in inputs), **options)
+
+    vectors = np.random.default_rng(12).integers(-60, 60, (1000, 64)).astype(float).view(Counted)  # pivots rule out few of these
+    assert len(pivots.best_of_block(np.arange(1000), vectors, np.arange(40), vectors[:40], vectors[:8], 5)) == 200
+    assert Counted.products <= 20
+
+
 def test_packing_places_every_piece_once(spark):
     from tokenizers import Tokenizer
 
